@@ -168,4 +168,9 @@ class Warehouse:
         return f"{self.root}/exports"
 
     def state(self, name: str) -> str:
+        """Folder for job state (checkpoints, routed outputs)."""
         return f"{self.root}/state/{name}"
+
+    def state_table(self, name: str) -> SnapshotTable:
+        """A snapshot table holding maintained state (current orders, change-feed state)."""
+        return SnapshotTable(self.spark, self.state(name))
