@@ -505,3 +505,91 @@ def run_order_sample_for_audit(spark: SparkSession, tables_dir: str) -> DataFram
     current = versions.latest_orders(_src(spark, tables_dir).staged_orders,
                                      ["order_id", "status", "delivery_date"])
     return approx.audit_sample(current, D.SAMPLE_FRACTION, D.SAMPLE_SEED)
+
+
+# --- streams (run to completion on what is available, then read back) -------------------
+
+CATCH_UP = {"availableNow": True}
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_stream_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens import schemas
+    from orderlens.streaming.staging import read_staged_log, stream_to_staging
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_to_staging")
+    _await(stream_to_staging(spark, t.stream_path("src_order_items"), schemas.ORDER_ITEMS,
+                             wh.log_path("order_items"), wh.state("to_staging_checkpoint"),
+                             trigger=CATCH_UP))
+    return read_staged_log(spark, wh.log_path("order_items"), schemas.STAGED_ORDER_ITEMS)
+
+
+def run_stream_latest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens import schemas
+    from orderlens.streaming.staging import read_latest_items, stream_latest_items
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_latest_items")
+    table = wh.state_table("latest_items")
+    _await(stream_latest_items(spark, t.stream_path("staged_order_items"),
+                               schemas.STAGED_ORDER_ITEMS, table,
+                               wh.state("latest_items_checkpoint"), trigger=CATCH_UP))
+    return read_latest_items(spark, table).select(
+        "order_item_id", "order_id", "product_id", "quanity", "updated_at", "extract_timestamp")
+
+
+def run_stream_refresh_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens.streaming.aggregates import read_open_orders, stream_refresh_aggregates
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_refresh_aggregates")
+    open_orders = wh.analytics("open_orders_agg")
+    _await(stream_refresh_aggregates(spark, t.stream_path("staged_orders"), t.src_customers,
+                                     open_orders, wh.analytics("customer_pending_orders_agg"),
+                                     wh.state("aggregates_checkpoint"), trigger=CATCH_UP))
+    return read_open_orders(open_orders)
+
+
+def run_stream_apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens.streaming.change_feed import current_orders_from_changes, stream_apply_change_feed
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_apply_change_feed")
+    changes = wh.state_table("order_changes")
+    _await(stream_apply_change_feed(spark, t.stream_path("order_change_feed"), changes,
+                                    wh.state("change_feed_checkpoint"), trigger=CATCH_UP))
+    return current_orders_from_changes(spark, t.src_orders, changes)
+
+
+def run_stream_dedup_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens import schemas
+    from orderlens.streaming.change_feed import stream_dedup_change_feed
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_dedup_change_feed")
+    out = wh.state("unique_events")
+    _await(stream_dedup_change_feed(spark, t.stream_path("order_change_feed"), out,
+                                    wh.state("dedup_checkpoint"), trigger=CATCH_UP))
+    return spark.read.schema(schemas.ORDER_CHANGE_FEED).parquet(out).select(
+        "seq", "op", "order_id", "commit_ts", "received_at")
+
+
+def run_stream_commits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens.streaming.change_feed import read_commits_per_hour, stream_commits_per_hour
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_commits_per_hour")
+    table = wh.state_table("commits_per_hour")
+    _await(stream_commits_per_hour(spark, t.stream_path("order_change_feed"), table,
+                                   wh.state("commits_checkpoint"), trigger=CATCH_UP))
+    return read_commits_per_hour(table)
+
+
+def run_stream_extract_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens.streaming.aggregates import read_extract_lag, stream_extract_lag
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_extract_lag")
+    table = wh.state_table("extract_lag")
+    _await(stream_extract_lag(spark, t.stream_path("staged_orders"), table,
+                              wh.state("extract_lag_checkpoint"), trigger=CATCH_UP))
+    return read_extract_lag(table)

@@ -144,6 +144,20 @@ class SnapshotTable:
         return path
 
 
+    def write_version(self, df: DataFrame, number: int) -> str:
+        """Write ``df`` as version ``number``, replacing an unfinished or earlier
+        attempt at the same number; used by streaming micro-batches, whose
+        retries must produce the same version rather than a new one."""
+        path = self.version_path(number)
+        df.write.mode("overwrite").parquet(path)
+        return path
+
+    def latest_before(self, number: int) -> str | None:
+        """Path of the newest committed version numbered below ``number``."""
+        older = [n for n in self.versions() if n < number]
+        return self.version_path(older[-1]) if older else None
+
+
 class Warehouse:
     """Folder layout for one deployment: ``staging/``, ``analytics/``, ``exports/``."""
 
