@@ -48,6 +48,6 @@ def frequent_products(current_items: DataFrame, share: float = 0.01) -> DataFram
 def audit_sample(current_orders: DataFrame, fraction: float, seed: int, key: str = "order_id"
                  ) -> DataFrame:
     """Each row kept independently with probability ``fraction``, reproducibly for a seed."""
-    bits = F.xxhash64(F.col(key), F.lit(seed)) & F.lit(0x7FFFFFFFFFFFFFFF)
+    bits = F.xxhash64(F.col(key), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     uniform = bits.cast("double") / F.lit(float(2 ** 63))
     return current_orders.where(uniform < F.lit(fraction))

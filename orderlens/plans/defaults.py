@@ -21,3 +21,7 @@ STATUS = "PENDING"
 # Sampling for the audit sample.
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
+# Last day of history used by the demand forecast.
+FORECAST_AS_OF = "2025-12-31"
+# Moment at which the completion model is trained and applied.
+MODEL_AS_OF = "2026-01-01 00:00:00"

@@ -593,3 +593,18 @@ def run_stream_extract_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     _await(stream_extract_lag(spark, t.stream_path("staged_orders"), table,
                               wh.state("extract_lag_checkpoint"), trigger=CATCH_UP))
     return read_extract_lag(table)
+
+
+# --- models --------------------------------------------------------------------------------
+
+def run_product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens.operators import models
+    t = _src(spark, tables_dir)
+    return models.product_demand_forecast(t.staged_orders, t.staged_order_items,
+                                          D.FORECAST_AS_OF)
+
+
+def run_order_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from orderlens.operators import models
+    t = _src(spark, tables_dir)
+    return models.order_completion_model(t.staged_orders, t.staged_order_items, D.MODEL_AS_OF)

@@ -116,12 +116,15 @@ def stream_commits_per_hour(spark: SparkSession, feed_path: str, table: Snapshot
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Distinct events per commit hour and operation, late arrivals included.
 
-    Redeliveries are dropped by ``seq`` in the state store before counting;
-    each batch's counts are added to the previous version of ``table``.
+    A ``seq`` counts once per (hour, operation): redeliveries are dropped in
+    the state store before counting. The update-mode rows carry each touched
+    group's full count, which replaces the group in the previous version of
+    ``table``.
     """
     stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
-    counted = (stream.dropDuplicates(["seq"])
-               .groupBy(hour_start("commit_ts").alias("window_start"), "op")
+    counted = (stream.withColumn("window_start", hour_start("commit_ts"))
+               .dropDuplicates(["seq", "window_start", "op"])
+               .groupBy("window_start", "op")
                .agg(F.count(F.lit(1)).alias("changes")))
     out_schema = COMMITS_SCHEMA
 
