@@ -150,19 +150,21 @@ def violating_rows(rules) -> DataFrame:
     return out
 
 
-QUARANTINE_REASONS = [
-    ("null_order", F.col("order_id").isNull()),
-    ("null_product", F.col("product_id").isNull()),
-    ("null_quantity", F.col("quanity").isNull()),
-    ("quantity_range", ~F.col("quanity").between(0, 999)),
-    ("no_timestamp", F.col("updated_at").isNull() & F.col("created_at").isNull()),
-]
+def quarantine_reasons() -> list[tuple[str, Column]]:
+    """Reasons a staged item version is invalid, in the order they are checked."""
+    return [
+        ("null_order", F.col("order_id").isNull()),
+        ("null_product", F.col("product_id").isNull()),
+        ("null_quantity", F.col("quanity").isNull()),
+        ("quantity_range", ~F.col("quanity").between(0, 999)),
+        ("no_timestamp", F.col("updated_at").isNull() & F.col("created_at").isNull()),
+    ]
 
 
 def version_reason() -> Column:
     """The first reason a staged item version is invalid, or NULL when it is clean."""
     expr = None
-    for reason, pred in QUARANTINE_REASONS:
+    for reason, pred in quarantine_reasons():
         expr = F.when(pred, F.lit(reason)) if expr is None else expr.when(pred, F.lit(reason))
     return expr.otherwise(F.lit(None).cast("string"))
 

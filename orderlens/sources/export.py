@@ -4,7 +4,7 @@ A report is exported to ``<folder>/<report>_result_<YYYYMMDD_HHMMSS>``: a
 comma-separated file set with a header line and no index column. Spark writes
 a folder of part files so that large reports are written in parallel; small
 reports can ask for one part. NULL is written as an empty field, an empty
-string as ``""``, and blanks are kept (Spark's writer trims them by default).
+string as ``""`` (Spark's default), and blanks are kept (Spark's writer trims them by default).
 An empty report still gets a header-only file.
 """
 
@@ -21,7 +21,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -29,6 +28,12 @@ CSV_OPTIONS = {
 }
 
 
+# Reading back: an unquoted empty field is NULL and a quoted one ("") is the
+# empty string. The parser only tells them apart when the NULL marker differs
+# from the empty string, so reads use a marker that never occurs in text.
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="")
+
+
 def export_name(report: str, now) -> str:
     """``<report>_result_<YYYYMMDD_HHMMSS>`` for the export time ``now``."""
     if isinstance(now, str):
@@ -46,4 +51,4 @@ def export_csv(df: DataFrame, report: str, folder: str, now, single_part: bool =
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back with the report's schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
