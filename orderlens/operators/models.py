@@ -6,8 +6,9 @@
   count as zero) and projects that onto the next ``horizon_days`` days.
 * :func:`order_completion_model`: a logistic regression (Spark ML, trained
   on the cluster) of whether an order completes within ten days of creation,
-  learned from orders old enough for the outcome to be known and applied to
-  current open orders.
+  learned from the states of orders old enough for the outcome to be known
+  (observed at a few ages after creation) and applied to the current state
+  of open orders.
 
 Both build their inputs with joins and aggregations over the current orders
 and items; nothing is collected to the driver.
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.status import is_open
+from orderlens.functions.time import seconds_between
 from orderlens.operators.versions import latest_order_items, latest_orders
 
 
@@ -52,49 +54,67 @@ def product_demand_forecast(staged_orders: DataFrame, staged_items: DataFrame, a
                     F.coalesce(F.col("forecast_units"), F.lit(0.0)).alias("forecast_units")))
 
 
-def _order_features(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
-    """One row per order with creation-time features and its completion time."""
+# Ages (days after creation) at which training orders are observed.
+OBSERVATION_AGES = [0.5, 1.0, 2.0, 4.0, 7.0]
+FEATURES = ["age_days", "versions", "is_pending", "is_processing", "is_reprocessing",
+            "lines", "units"]
+
+
+def _order_facts(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
+    """Per order: creation time, first completion time and basket size."""
     per_order = staged_orders.groupBy("order_id").agg(
         F.min("created_at").alias("created_at"),
-        F.min(F.when(F.col("status") == "COMPLETED", F.col("updated_at"))).alias("completed_at"),
-        F.max_by("customer_id", "extract_timestamp").alias("customer_id"),
-        F.max_by("order_date", "extract_timestamp").alias("order_date"))
-    items = latest_order_items(staged_items, ["order_item_id", "order_id", "product_id", "quanity"])
+        F.min(F.when(F.col("status") == "COMPLETED", F.col("updated_at"))).alias("completed_at"))
+    items = latest_order_items(staged_items, ["order_item_id", "order_id", "quanity"])
     basket = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum("quanity"), F.lit(0)).alias("units"),
-        F.count_distinct("product_id").alias("products"))
-    # Orders per customer are counted first, so the join back sees one row per customer.
-    customer_orders = per_order.where(F.col("customer_id").isNotNull()) \
-        .groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_orders"))
-    return (per_order.join(basket, "order_id", "left")
-            .join(customer_orders, "customer_id", "left")
-            .select("order_id", "created_at", "completed_at",
-                    F.coalesce("lines", F.lit(0)).cast("double").alias("lines"),
-                    F.coalesce("units", F.lit(0)).cast("double").alias("units"),
-                    F.coalesce("products", F.lit(0)).cast("double").alias("products"),
-                    F.log1p(F.coalesce("customer_orders", F.lit(0))).alias("customer_orders"),
-                    F.coalesce(F.dayofweek("order_date"), F.lit(0)).cast("double").alias("weekday"),
-                    F.coalesce(F.month("order_date"), F.lit(0)).cast("double").alias("month")))
-
-
-FEATURES = ["lines", "units", "products", "customer_orders", "weekday", "month"]
+        F.count(F.lit(1)).cast("double").alias("lines"),
+        F.coalesce(F.sum("quanity"), F.lit(0)).cast("double").alias("units"))
+    return per_order.join(basket, "order_id", "left").fillna(0.0, ["lines", "units"])
+
+
+def _state_features(status: F.Column) -> list[F.Column]:
+    return [(status == "PENDING").cast("double").alias("is_pending"),
+            (status == "PROCESSING").cast("double").alias("is_processing"),
+            (status == "REPROCESSING").cast("double").alias("is_reprocessing")]
 
 
 def completion_training_set(staged_orders: DataFrame, staged_items: DataFrame, as_of,
                             within_days: int = 10) -> DataFrame:
-    """Orders created at least ``within_days`` before ``as_of``, labelled 1 when
-    their first COMPLETED version came within ``within_days`` of creation."""
+    """Observations of orders whose outcome is known by ``as_of``.
+
+    Each order created at least ``within_days`` before ``as_of`` is observed
+    at a few ages after creation; an observation keeps the status and number
+    of versions known at that age, and is used only while the order was still
+    open then. The label is 1 when the first COMPLETED version came within
+    ``within_days`` of creation. Each order contributes a fixed, small number
+    of rows, so the expansion is linear in the log.
+    """
     cutoff = _dt.datetime.fromisoformat(str(as_of)) - _dt.timedelta(days=within_days)
-    feats = _order_features(staged_orders, staged_items).where(
-        F.col("created_at").isNotNull() & (F.col("created_at") <= F.lit(str(cutoff)).cast("timestamp_ntz")))
+    facts = _order_facts(staged_orders, staged_items).where(
+        F.col("created_at").isNotNull()
+        & (F.col("created_at") <= F.lit(str(cutoff)).cast("timestamp_ntz")))
+    ages = F.array(*[F.lit(a) for a in OBSERVATION_AGES])
+    observed = facts.select("*", F.explode(ages).alias("age_days")).withColumn(
+        "seen_until", F.col("created_at") + F.make_dt_interval(
+            F.lit(0), F.lit(0), F.lit(0), F.col("age_days") * F.lit(86400)))
+    versions = staged_orders.where(F.col("updated_at").isNotNull()).select(
+        "order_id", "updated_at", "extract_timestamp", "status")
+    known = (observed.select("order_id", "age_days", "seen_until")
+             .join(versions, "order_id")
+             .where(F.col("updated_at") <= F.col("seen_until"))
+             .groupBy("order_id", "age_days")
+             .agg(F.max_by("status", F.struct("updated_at", "extract_timestamp")).alias("status"),
+                  F.count_distinct("updated_at").cast("double").alias("versions")))
     deadline = F.col("created_at") + F.make_dt_interval(F.lit(within_days))
     label = (F.col("completed_at").isNotNull() & (F.col("completed_at") <= deadline)).cast("double")
-    return feats.withColumn("label", label)
+    return (observed.join(known, ["order_id", "age_days"])
+            .where(is_open())
+            .select("order_id", "age_days", "versions", *_state_features(F.col("status")),
+                    "lines", "units", label.alias("label")))
 
 
 def fit_completion_model(training: DataFrame, seed: int = 7):
-    """Fit scaler + logistic regression; returns the fitted pipeline."""
+    """Fit scaler + logistic regression on the cluster; returns the fitted pipeline."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -102,23 +122,32 @@ def fit_completion_model(training: DataFrame, seed: int = 7):
     stages = [VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="skip"),
               StandardScaler(inputCol="raw", outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                                 regParam=0.01)]
+                                 regParam=0.001)]
     return Pipeline(stages=stages).fit(training)
 
 
 def order_completion_model(staged_orders: DataFrame, staged_items: DataFrame, as_of,
                            within_days: int = 10) -> DataFrame:
-    """Score current open orders: probability of completing within ``within_days``.
+    """Score current open orders: probability of completing within ``within_days``
+    of creation, from their status, versions and age at ``as_of``.
 
-    Returns ``order_id, status, created_at, p_complete`` for every current
-    order that is not COMPLETED.
+    Returns ``order_id, status, created_at, p_complete``.
     """
     from pyspark.ml.functions import vector_to_array
 
-    training = completion_training_set(staged_orders, staged_items, as_of, within_days)
-    model = fit_completion_model(training)
+    model = fit_completion_model(
+        completion_training_set(staged_orders, staged_items, as_of, within_days))
+    now = F.lit(str(as_of)).cast("timestamp_ntz")
     current = latest_orders(staged_orders, ["order_id", "status"]).where(is_open())
-    feats = _order_features(staged_orders, staged_items).join(current, "order_id")
-    scored = model.transform(feats)
+    history = (staged_orders.where(F.col("updated_at").isNotNull()).groupBy("order_id")
+               .agg(F.count_distinct("updated_at").cast("double").alias("versions")))
+    facts = _order_facts(staged_orders, staged_items)
+    age = seconds_between(now, F.col("created_at")) / F.lit(86400.0)
+    candidates = (current.join(facts, "order_id").join(history, "order_id", "left")
+                  .where(F.col("created_at").isNotNull())
+                  .select("order_id", "status", "created_at", age.alias("age_days"),
+                          F.coalesce("versions", F.lit(0.0)).alias("versions"),
+                          *_state_features(F.col("status")), "lines", "units"))
+    scored = model.transform(candidates)
     return scored.select("order_id", "status", "created_at",
                          vector_to_array("probability")[1].alias("p_complete"))
