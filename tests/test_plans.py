@@ -12,6 +12,7 @@ def plan(df) -> str:
 
 def test_extract_cursor_is_pushed_to_the_scan(spark, small_dir):
     t = TableSource(spark, small_dir)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     text = plan(changed_since(t.src_orders, "2025-06-01 00:00:00"))
     assert "PushedFilters: [Or(GreaterThan(updated_at" in text
 
@@ -19,10 +20,12 @@ def test_extract_cursor_is_pushed_to_the_scan(spark, small_dir):
 def test_ranking_uses_partial_group_limit_and_prunes_columns(spark, small_dir):
     t = TableSource(spark, small_dir)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     try:
         text = plan(reports.open_orders_agg(t.staged_orders))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "WindowGroupLimit" in text
     assert "ReadSchema: struct<order_id:bigint,delivery_date:date,customer_id:bigint,status:string," \
            "updated_at:timestamp_ntz,extract_timestamp:timestamp_ntz>" in text
