@@ -104,7 +104,7 @@ def quarantine_versions(staged_items: DataFrame, root: str) -> tuple[str, str]:
     return f"{root}/outcome=clean", f"{root}/outcome=quarantined"
 
 
-def run_validation(rules, report: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
+def validate_and_store(rules, report: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
     """Write the rule report and the violating rows; return the stored report."""
     quarantine.write(quality.violating_rows(rules))
     return write_and_read(report, quality.data_quality_report(rules))

@@ -10,9 +10,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import reports, versions
+from orderlens import schemas
+from orderlens.operators import approx, history, merge, models, quality, reports, star, versions
 from orderlens.plans import defaults as D
-from orderlens.sources.tables import TableSource
+from orderlens.plans.maintenance import (
+    apply_change_feed,
+    build_current_state,
+    compact_log,
+    historic_current_union,
+    merge_delta_into_current,
+    quarantine_versions,
+    replay_daily_customer_updates,
+    validate_and_store,
+    write_and_read,
+)
+from orderlens.plans.pipeline import (
+    REPORT_SCHEMAS,
+    export_all_reports,
+    read_report,
+    refresh_aggregates,
+    seed_log,
+    stage_tables,
+    warehouse_with_logs,
+)
+from orderlens.plans.star import (
+    build_star_schema,
+    fact_schema,
+    materialize_views,
+    partition_counts,
+    write_partitioned_fact,
+)
+from orderlens.session import new_run_dir
+from orderlens.sources.export import export_csv, read_csv_export
+from orderlens.sources.extract import (
+    changed_since,
+    high_watermark,
+    high_watermarks,
+    incremental_extract,
+    ingest_time_extract,
+    lookback_extract,
+    stamp_extract_time,
+)
+from orderlens.sources.loads import append_load, full_refresh_load
+from orderlens.sources.tables import TableSource, Warehouse
+from orderlens.streaming.aggregates import (
+    read_extract_lag,
+    read_open_orders,
+    stream_extract_lag,
+    stream_refresh_aggregates,
+)
+from orderlens.streaming.change_feed import (
+    current_orders_from_changes,
+    read_commits_per_hour,
+    stream_apply_change_feed,
+    stream_commits_per_hour,
+    stream_dedup_change_feed,
+)
+from orderlens.streaming.staging import (
+    read_latest_items,
+    read_staged_log,
+    stream_latest_items,
+    stream_to_staging,
+)
+
 
 
 def _src(spark: SparkSession, tables_dir: str) -> TableSource:
@@ -123,8 +183,6 @@ def run_status_versions_by_product(spark: SparkSession, tables_dir: str) -> Data
 # --- extraction and loading --------------------------------------------------------
 
 def _warehouse(spark: SparkSession, label: str):
-    from orderlens.session import new_run_dir
-    from orderlens.sources.tables import Warehouse
     return Warehouse(spark, new_run_dir(spark, label))
 
 
@@ -133,52 +191,41 @@ def run_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_high_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.sources.extract import high_watermarks
     t = _src(spark, tables_dir)
     return high_watermarks({"orders": t.staged_orders, "order_items": t.staged_order_items})
 
 
 def run_incremental_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.sources.extract import incremental_extract
     t = _src(spark, tables_dir)
     return incremental_extract(t.src_orders, t.staged_orders)
 
 
 def run_incremental_extract_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.sources.extract import incremental_extract
     t = _src(spark, tables_dir)
     return incremental_extract(t.src_order_items, t.staged_order_items)
 
 
 def run_lookback_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.sources.extract import lookback_extract
     t = _src(spark, tables_dir)
     return lookback_extract(t.src_orders, t.staged_orders)
 
 
 def run_ingest_time_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.sources.extract import ingest_time_extract
     t = _src(spark, tables_dir)
     return ingest_time_extract(t.src_orders, t.staged_orders, D.NOW)
 
 
 def run_stamp_extract_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.sources.extract import stamp_extract_time
     return stamp_extract_time(_src(spark, tables_dir).src_order_items, D.NOW)
 
 
 def run_full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens import schemas
-    from orderlens.sources.loads import full_refresh_load
     wh = _warehouse(spark, "full_refresh_load")
     full_refresh_load(_src(spark, tables_dir).src_customers, wh.staging("customers"), D.NOW)
     return wh.staging("customers").read(schemas.STAGED_CUSTOMERS)
 
 
 def run_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.pipeline import seed_log
-    from orderlens.sources.extract import changed_since, high_watermark
-    from orderlens.sources.loads import append_load
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "append_load")
     seed_log(t.staged_orders, wh, "orders")
@@ -188,8 +235,6 @@ def run_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.pipeline import stage_tables, warehouse_with_logs
-    from orderlens.session import new_run_dir
     t = _src(spark, tables_dir)
     wh = warehouse_with_logs(spark, new_run_dir(spark, "stage_tables"), t.staged_orders,
                              t.staged_order_items)
@@ -201,7 +246,6 @@ def run_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- publishing ----------------------------------------------------------------------
 
 def _refreshed(spark: SparkSession, tables_dir: str, label: str):
-    from orderlens.plans.pipeline import refresh_aggregates
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, label)
     summary = refresh_aggregates(spark, t.staged_orders, t.staged_order_items, t.src_orders,
@@ -214,7 +258,6 @@ def run_refresh_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.pipeline import read_report
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "read_report")
     wh.analytics("customer_pending_orders_agg").write(
@@ -223,15 +266,12 @@ def run_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.pipeline import REPORT_SCHEMAS
-    from orderlens.sources.export import export_csv, read_csv_export
     wh = _warehouse(spark, "export_csv")
     path = export_csv(run_open_orders_agg(spark, tables_dir), "open_orders", wh.exports(), D.NOW)
     return read_csv_export(spark, path, REPORT_SCHEMAS["open_orders"])
 
 
 def run_export_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.pipeline import export_all_reports
     wh, _ = _refreshed(spark, tables_dir, "export_all_reports")
     return export_all_reports(spark, wh, wh.exports(), D.NOW)
 
@@ -239,22 +279,17 @@ def run_export_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- star schema -------------------------------------------------------------------------
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     t = _src(spark, tables_dir)
     return star.fact_orders(t.staged_orders, t.staged_order_items)
 
 
 def run_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
-    from orderlens.plans.maintenance import write_and_read
     wh = _warehouse(spark, "dim_customers")
     return write_and_read(wh.analytics("dim_customers"),
                           star.dim_customers(_src(spark, tables_dir).src_customers))
 
 
 def run_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
-    from orderlens.plans.maintenance import write_and_read
     wh = _warehouse(spark, "dim_products")
     return write_and_read(wh.analytics("dim_products"),
                           star.dim_products(_src(spark, tables_dir).src_products))
@@ -265,40 +300,33 @@ def run_fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_filter_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     return star.filter_in_flight(_fact(spark, tables_dir)).select(
         "order_id", "delivery_date", "customer_id", "product_id", "status", "quantity")
 
 
 def run_fact_with_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     dim = star.dim_customers(_src(spark, tables_dir).src_customers)
     return star.fact_with_customer(_fact(spark, tables_dir), dim)
 
 
 def run_open_orders_by_date_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     return star.open_orders_by_date_status(_fact(spark, tables_dir))
 
 
 def run_pending_items_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     return star.pending_items_by_product(_fact(spark, tables_dir))
 
 
 def run_top3_delivery_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     return star.top3_delivery_dates(_fact(spark, tables_dir))
 
 
 def run_top3_customers_pending_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
     dim = star.dim_customers(_src(spark, tables_dir).src_customers)
     return star.top3_customers_pending_orders(_fact(spark, tables_dir), dim)
 
 
 def run_partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.star import fact_schema, partition_counts, write_partitioned_fact
     fact = _fact(spark, tables_dir)
     wh = _warehouse(spark, "partitioned_fact_write")
     path = write_partitioned_fact(fact, wh.analytics("fact_orders"))
@@ -306,15 +334,12 @@ def run_partitioned_fact_write(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_materialize_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import star
-    from orderlens.plans.star import materialize_views
     dim = star.dim_customers(_src(spark, tables_dir).src_customers)
     return materialize_views(spark, _fact(spark, tables_dir), dim,
                              _warehouse(spark, "materialize_views"))
 
 
 def run_build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.star import build_star_schema
     t = _src(spark, tables_dir)
     return build_star_schema(spark, t.src_customers, t.src_products, t.staged_orders,
                              t.staged_order_items, _warehouse(spark, "build_star_schema"))
@@ -323,47 +348,39 @@ def run_build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality -----------------------------------------------------------------------------
 
 def run_check_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     t = _src(spark, tables_dir)
     return quality.check_columns(t.src_customers, t.src_products)
 
 
 def run_check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     return quality.check_primary_key(_src(spark, tables_dir).staged_orders)
 
 
 def run_check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     t = _src(spark, tables_dir)
     return quality.check_foreign_key(t.src_order_items, t.src_orders, t.src_products)
 
 
 def run_order_item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     t = _src(spark, tables_dir)
     return quality.order_item_coverage(t.src_orders, t.src_order_items)
 
 
 def run_orders_without_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     t = _src(spark, tables_dir)
     return quality.orders_without_items(t.src_orders, t.src_order_items)
 
 
 def run_data_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
-    from orderlens.plans.maintenance import run_validation
     t = _src(spark, tables_dir)
     rules = quality.validation_rules(t.src_customers, t.src_products, t.src_orders,
                                      t.src_order_items)
     wh = _warehouse(spark, "data_quality_report")
-    return run_validation(rules, wh.analytics("data_quality_report"),
+    return validate_and_store(rules, wh.analytics("data_quality_report"),
                           wh.analytics("quarantine"))
 
 
 def run_quarantine_invalid_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.maintenance import quarantine_versions
     wh = _warehouse(spark, "quarantine_invalid_versions")
     _, bad = quarantine_versions(_src(spark, tables_dir).staged_order_items,
                                  wh.state("order_items_checked"))
@@ -373,26 +390,21 @@ def run_quarantine_invalid_versions(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def run_reconcile_staging_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     t = _src(spark, tables_dir)
     return quality.reconcile_staging_with_source(t.staged_orders, t.src_orders)
 
 
 def run_derive_delivery_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     return quality.derive_delivery_date(_src(spark, tables_dir).src_orders)
 
 
 def run_conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import quality
     return quality.conform_customers(_src(spark, tables_dir).customer_updates, D.NOW)
 
 
 # --- merges and change feeds -------------------------------------------------------------
 
 def run_upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import merge
-    from orderlens.plans.maintenance import write_and_read
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "upsert_customers")
     return write_and_read(wh.staging("customers"),
@@ -400,8 +412,6 @@ def run_upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import merge
-    from orderlens.plans.maintenance import write_and_read
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "upsert_products")
     return write_and_read(wh.staging("products"),
@@ -409,8 +419,6 @@ def run_upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_apply_order_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import merge
-    from orderlens.plans.maintenance import write_and_read
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "apply_order_requests")
     return write_and_read(wh.staging("orders"),
@@ -418,20 +426,17 @@ def run_apply_order_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.maintenance import apply_change_feed
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "apply_change_feed")
     return apply_change_feed(t.src_orders, t.order_change_feed, wh.state_table("current_orders"))
 
 
 def run_dedup_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import merge
     return merge.dedup_change_feed(_src(spark, tables_dir).order_change_feed).select(
         "seq", "op", "order_id", "commit_ts", "received_at")
 
 
 def run_replay_daily_customer_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.maintenance import replay_daily_customer_updates
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "replay_daily_customer_updates")
     out = replay_daily_customer_updates(spark, t.src_customers, t.customer_updates,
@@ -441,7 +446,6 @@ def run_replay_daily_customer_updates(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_merge_delta_into_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.maintenance import build_current_state, merge_delta_into_current
     log = _src(spark, tables_dir).staged_orders
     wh = _warehouse(spark, "merge_delta_into_current")
     state = wh.state_table("current_orders")
@@ -451,7 +455,6 @@ def run_merge_delta_into_current(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_historic_current_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.maintenance import historic_current_union
     wh = _warehouse(spark, "historic_current_union")
     out = historic_current_union(_src(spark, tables_dir).staged_orders, D.AS_OF,
                                  wh.state_table("orders_history"))
@@ -459,7 +462,6 @@ def run_historic_current_union(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_compact_version_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.plans.maintenance import compact_log
     wh = _warehouse(spark, "compact_version_log")
     return compact_log(_src(spark, tables_dir).staged_orders, wh.staging("orders_compacted"))
 
@@ -467,41 +469,34 @@ def run_compact_version_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- history, approximations, samples ----------------------------------------------------
 
 def run_daily_open_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import history
     return history.daily_open_orders_history(spark, _src(spark, tables_dir).staged_orders,
                                              D.FIRST_DAY, D.LAST_DAY)
 
 
 def run_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import history
     return history.status_transitions(_src(spark, tables_dir).staged_orders)
 
 
 def run_order_fulfilment_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import history
     return history.order_fulfilment_time(_src(spark, tables_dir).staged_orders)
 
 
 def run_fulfilment_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import history
     return history.fulfilment_time_quantiles(
         history.order_fulfilment_time(_src(spark, tables_dir).staged_orders))
 
 
 def run_approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import approx
     return approx.distinct_customers_by_month(_src(spark, tables_dir).staged_orders)
 
 
 def run_approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import approx
     items = versions.latest_order_items(_src(spark, tables_dir).staged_order_items,
                                         ["order_item_id", "product_id"])
     return approx.frequent_products(items)
 
 
 def run_order_sample_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import approx
     current = versions.latest_orders(_src(spark, tables_dir).staged_orders,
                                      ["order_id", "status", "delivery_date"])
     return approx.audit_sample(current, D.SAMPLE_FRACTION, D.SAMPLE_SEED)
@@ -519,8 +514,6 @@ def _await(query) -> None:
 
 
 def run_stream_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens import schemas
-    from orderlens.streaming.staging import read_staged_log, stream_to_staging
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_to_staging")
     _await(stream_to_staging(spark, t.stream_path("src_order_items"), schemas.ORDER_ITEMS,
@@ -530,8 +523,6 @@ def run_stream_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_latest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens import schemas
-    from orderlens.streaming.staging import read_latest_items, stream_latest_items
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_latest_items")
     table = wh.state_table("latest_items")
@@ -543,7 +534,6 @@ def run_stream_latest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_refresh_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.streaming.aggregates import read_open_orders, stream_refresh_aggregates
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_refresh_aggregates")
     open_orders = wh.analytics("open_orders_agg")
@@ -554,7 +544,6 @@ def run_stream_refresh_aggregates(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_stream_apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.streaming.change_feed import current_orders_from_changes, stream_apply_change_feed
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_apply_change_feed")
     changes = wh.state_table("order_changes")
@@ -564,8 +553,6 @@ def run_stream_apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_stream_dedup_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens import schemas
-    from orderlens.streaming.change_feed import stream_dedup_change_feed
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_dedup_change_feed")
     out = wh.state("unique_events")
@@ -576,7 +563,6 @@ def run_stream_dedup_change_feed(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_stream_commits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.streaming.change_feed import read_commits_per_hour, stream_commits_per_hour
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_commits_per_hour")
     table = wh.state_table("commits_per_hour")
@@ -586,7 +572,6 @@ def run_stream_commits_per_hour(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_stream_extract_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.streaming.aggregates import read_extract_lag, stream_extract_lag
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_extract_lag")
     table = wh.state_table("extract_lag")
@@ -598,13 +583,11 @@ def run_stream_extract_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- models --------------------------------------------------------------------------------
 
 def run_product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import models
     t = _src(spark, tables_dir)
     return models.product_demand_forecast(t.staged_orders, t.staged_order_items,
                                           D.FORECAST_AS_OF)
 
 
 def run_order_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from orderlens.operators import models
     t = _src(spark, tables_dir)
     return models.order_completion_model(t.staged_orders, t.staged_order_items, D.MODEL_AS_OF)
