@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.time import hours_between, month_start
-from orderlens.functions.versions import ORDER_VERSION_ORDER, newest_first
-from orderlens.operators.versions import latest_version
+from orderlens.functions.versions import ORDER_VERSION_ORDER
+from orderlens.operators.versions import newest_per_key
 
 
 def calendar(spark: SparkSession, first_day, last_day) -> DataFrame:
@@ -41,8 +41,7 @@ def daily_open_orders_history(spark: SparkSession, staged_orders: DataFrame,
     versions = (staged_orders.where(F.col("updated_at").isNotNull())
                 .select("order_id", "updated_at", "extract_timestamp", "status", "delivery_date",
                         "customer_id", F.to_date("updated_at").alias("day")))
-    day_end = latest_version(versions, ["order_id", "day"],
-                             newest_first("updated_at", ORDER_VERSION_ORDER, versions.columns))
+    day_end = newest_per_key(versions, ["order_id", "day"], "updated_at", ORDER_VERSION_ORDER)
     states = day_end.select(
         "day",
         F.lead("day").over(Window.partitionBy("order_id").orderBy("day")).alias("until"),

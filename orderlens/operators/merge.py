@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.status import is_open
-from orderlens.operators.versions import latest_version
+from orderlens.operators.versions import latest_version, newest_per_key
 
 CUSTOMER_COLUMNS = [f.name for f in schemas.CUSTOMERS.fields]
 PRODUCT_COLUMNS = [f.name for f in schemas.PRODUCTS.fields]
@@ -189,8 +189,8 @@ def fold_changes(state: DataFrame, feed: DataFrame) -> DataFrame:
     their ``seq``, so a smaller-``seq`` update arriving later cannot revive the
     row. Folding is associative, so the feed may be applied in batches.
     """
-    return latest_version(state.unionByName(feed_state(feed)), "order_id",
-                          [F.col("seq").desc_nulls_last(), F.col("deleted").desc()])
+    return newest_per_key(state.unionByName(feed_state(feed)), "order_id", "seq", ["deleted"],
+                          undated_newest=False)
 
 
 def live_rows(state: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import status as st
-from orderlens.functions.versions import newest_first
-from orderlens.operators.versions import latest_order_items, latest_orders, latest_version
+from orderlens.functions.versions import ITEM_VERSION_ORDER
+from orderlens.operators.versions import latest_order_items, latest_orders, newest_per_key
 
 ORDER_COLS = ["order_id", "delivery_date", "customer_id", "status", "updated_at"]
 
@@ -135,10 +135,8 @@ def items_of_pending_orders(staged_items: DataFrame, live_orders: DataFrame) ->
 
 def latest_pending_items(staged_items: DataFrame, live_orders: DataFrame) -> DataFrame:
     """Newest version per item among the versions that point at a pending order (W2)."""
-    from orderlens.functions.versions import ITEM_VERSION_ORDER
     joined = items_of_pending_orders(staged_items, live_orders)
-    return latest_version(joined, "order_item_id",
-                          newest_first("updated_at", ITEM_VERSION_ORDER, joined.columns))
+    return newest_per_key(joined, "order_item_id", "updated_at", ITEM_VERSION_ORDER)
 
 
 def order_items_pending_agg(staged_items: DataFrame, live_orders: DataFrame) -> DataFrame:
@@ -152,8 +150,7 @@ def order_items_pending_agg(staged_items: DataFrame, live_orders: DataFrame) ->
     slim = staged_items.select("order_item_id", "order_id", "product_id",
                                "updated_at", "extract_timestamp")
     joined = slim.join(pending_order_ids(live_orders), "order_id", "left_semi")
-    newest = latest_version(joined, "order_item_id",
-                            newest_first("updated_at", ["extract_timestamp", "product_id"]))
+    newest = newest_per_key(joined, "order_item_id", "updated_at", ["extract_timestamp", "product_id"])
     return newest.groupBy("product_id").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.time import ntz
-from orderlens.functions.versions import ORDER_VERSION_ORDER, newest_first
 from orderlens.operators import merge, quality
 from orderlens.operators.versions import compact_version_log, latest_orders, merge_current, split_at
 from orderlens.sources.tables import SnapshotTable
@@ -71,8 +70,7 @@ def merge_delta_into_current(staged_orders: DataFrame, cut, table: SnapshotTable
     """
     state = table.read(schemas.STAGED_ORDERS)
     delta = staged_orders.where(F.col("extract_timestamp") >= ntz(cut))
-    order = newest_first("updated_at", ORDER_VERSION_ORDER)
-    return write_and_read(table, merge_current(state, delta, "order_id", order))
+    return write_and_read(table, merge_current(state, delta))
 
 
 def historic_current_union(staged_orders: DataFrame, as_of, history: SnapshotTable) -> DataFrame:
@@ -83,8 +81,7 @@ def historic_current_union(staged_orders: DataFrame, as_of, history: SnapshotTab
     """
     before, after = split_at(staged_orders, ntz(as_of))
     stored = write_and_read(history, latest_orders(before))
-    order = newest_first("updated_at", ORDER_VERSION_ORDER)
-    return merge_current(stored, after, "order_id", order)
+    return merge_current(stored, after)
 
 
 def compact_log(staged_orders: DataFrame, table: SnapshotTable) -> DataFrame:

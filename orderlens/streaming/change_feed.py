@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from orderlens import schemas
 from orderlens.functions.time import hour_start
 from orderlens.operators import merge
+from orderlens.operators.versions import newest_per_key
 from orderlens.sources.tables import SnapshotTable
 from orderlens.streaming.common import file_stream, previous_version, read_latest, start
 
@@ -106,8 +107,8 @@ def current_orders_from_changes(spark: SparkSession, snapshot: DataFrame,
     state = merge.snapshot_state(snapshot)
     if paths:
         stored = spark.read.parquet(*paths).select(*merge.STATE_COLUMNS)
-        state = merge.latest_version(state.unionByName(stored), "order_id",
-                                     [F.col("seq").desc_nulls_last(), F.col("deleted").desc()])
+        state = newest_per_key(state.unionByName(stored), "order_id", "seq", ["deleted"],
+                               undated_newest=False)
     return merge.live_rows(state)
 
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderlens.functions.versions import ITEM_VERSION_ORDER, newest_first
-from orderlens.operators.versions import latest_version
+from orderlens.functions.versions import ITEM_VERSION_ORDER
+from orderlens.operators.versions import newest_per_key
 from orderlens.sources.tables import SnapshotTable
 from orderlens.streaming.common import file_stream, start
 
@@ -78,5 +78,4 @@ def read_latest_items(spark: SparkSession, table: SnapshotTable) -> DataFrame:
     if not paths:
         raise FileNotFoundError(f"no batches under {table.root}")
     changed = spark.read.parquet(*paths)
-    return latest_version(changed, "order_item_id",
-                          newest_first("updated_at", ITEM_VERSION_ORDER, changed.columns))
+    return newest_per_key(changed, "order_item_id", "updated_at", ITEM_VERSION_ORDER)

@@ -17,7 +17,7 @@ def test_extract_cursor_is_pushed_to_the_scan(spark, small_dir):
     assert "PushedFilters: [Or(GreaterThan(updated_at" in text
 
 
-def test_ranking_uses_partial_group_limit_and_prunes_columns(spark, small_dir):
+def test_newest_version_is_reduced_before_the_shuffle_and_prunes_columns(spark, small_dir):
     t = TableSource(spark, small_dir)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -26,7 +26,9 @@ def test_ranking_uses_partial_group_limit_and_prunes_columns(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.maxMetadataStringLength")
-    assert "WindowGroupLimit" in text
+    partial = text.index("partial_max(struct(")
+    exchange = text.index("Exchange hashpartitioning(order_id")
+    assert exchange < partial  # the partial aggregate sits below (after, in text) the exchange
     assert "ReadSchema: struct<order_id:bigint,delivery_date:date,customer_id:bigint,status:string," \
            "updated_at:timestamp_ntz,extract_timestamp:timestamp_ntz>" in text
 

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.functions.versions import ORDER_VERSION_ORDER, newest_first
 from orderlens.operators.history import daily_open_orders_history
 from orderlens.operators.versions import (
     compact_version_log,
@@ -46,9 +45,8 @@ def test_history_union_and_incremental_merge_equal_latest(spark, staged, scratch
 
 
 def test_merge_in_any_grouping(staged):
-    order = newest_first("updated_at", ORDER_VERSION_ORDER)
     a, b = staged.randomSplit([0.5, 0.5], seed=5)
-    merged = merge_current(latest_orders(a), b, "order_id", order)
+    merged = merge_current(latest_orders(a), b)
     assert same_rows(rows(merged), rows(latest_orders(staged)))
 
 
