@@ -20,7 +20,7 @@ from orderlens.operators.versions import latest_orders
 from orderlens.sources.export import export_csv
 from orderlens.sources.extract import changed_since, high_watermark
 from orderlens.sources.loads import append_load, full_refresh_load
-from orderlens.sources.tables import Warehouse
+from orderlens.sources.tables import VersionLog, Warehouse
 
 # Stored aggregate table for each report name.
 REPORT_TABLES = {
@@ -47,31 +47,26 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def seed_log(log: DataFrame, warehouse: Warehouse, name: str) -> str:
-    """Start a warehouse version log from an existing staged log (a one-time copy)."""
-    path = warehouse.log_path(name)
-    log.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse,
-                 now) -> DataFrame:
+                 now, logs: dict[str, VersionLog] | None = None) -> DataFrame:
     """One extract cycle (S8): products, customers, orders, then order items.
 
     ``sources`` maps ``products``, ``customers``, ``orders`` and
-    ``order_items`` to the live tables, read with their declared schemas.
+    ``order_items`` to the live tables, read with their declared schemas;
+    ``logs`` may name the order and item logs (default: the warehouse's).
     Snapshots are fully refreshed (an empty source keeps the old snapshot);
     logs get the rows changed or created after their cursor, stamped with
     ``now``. Returns ``(table_name, load_mode, rows_loaded)``.
     """
+    logs = logs or {name: warehouse.log(name) for name in ("orders", "order_items")}
     rows = []
     for name in ("products", "customers"):
         loaded = full_refresh_load(sources[name], warehouse.staging(name), now)
         rows.append((name, "full", loaded))
     for name in ("orders", "order_items"):
-        log = warehouse.read_log(name)
-        delta = changed_since(sources[name], high_watermark(log))
-        rows.append((name, "append", append_load(delta, warehouse.log_path(name), now)))
+        log = logs[name]
+        delta = changed_since(sources[name], high_watermark(log.read()))
+        rows.append((name, "append", append_load(delta, log, now)))
     return _summary(spark, rows, "table_name string, load_mode string, rows_loaded bigint")
 
 
@@ -147,13 +142,3 @@ def export_all_reports(spark: SparkSession, warehouse: Warehouse, folder: str, n
                    single_part=(report == "top_dates"))
         rows.append((report, int(obs.get.get("rows", 0))))
     return _summary(spark, rows, "report string, rows bigint")
-
-
-def warehouse_with_logs(spark: SparkSession, root: str, staged_orders: DataFrame,
-                        staged_items: DataFrame) -> Warehouse:
-    """A warehouse whose order and item logs start as the given staged logs."""
-    warehouse = Warehouse(spark, root)
-    seed_log(staged_orders, warehouse, "orders")
-    seed_log(staged_items, warehouse, "order_items")
-    return warehouse
-

@@ -29,9 +29,7 @@ from orderlens.plans.pipeline import (
     export_all_reports,
     read_report,
     refresh_aggregates,
-    seed_log,
     stage_tables,
-    warehouse_with_logs,
 )
 from orderlens.plans.star import (
     build_star_schema,
@@ -227,20 +225,20 @@ def run_full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _src(spark, tables_dir)
-    wh = _warehouse(spark, "append_load")
-    seed_log(t.staged_orders, wh, "orders")
-    delta = changed_since(t.src_orders, high_watermark(wh.read_log("orders")))
-    append_load(delta, wh.log_path("orders"), D.NOW)
-    return wh.read_log("orders")
+    log = _warehouse(spark, "append_load").log("orders", segments=[t.path("staged_orders")])
+    delta = changed_since(t.src_orders, high_watermark(log.read()))
+    append_load(delta, log, D.NOW)
+    return log.read()
 
 
 def run_stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _src(spark, tables_dir)
-    wh = warehouse_with_logs(spark, new_run_dir(spark, "stage_tables"), t.staged_orders,
-                             t.staged_order_items)
+    wh = _warehouse(spark, "stage_tables")
+    logs = {"orders": wh.log("orders", segments=[t.path("staged_orders")]),
+            "order_items": wh.log("order_items", segments=[t.path("staged_order_items")])}
     sources = {"products": t.src_products, "customers": t.src_customers,
                "orders": t.src_orders, "order_items": t.src_order_items}
-    return stage_tables(spark, sources, wh, D.NOW)
+    return stage_tables(spark, sources, wh, D.NOW, logs)
 
 
 # --- publishing ----------------------------------------------------------------------

@@ -1,9 +1,11 @@
 """Star-schema jobs: load the dimensions, write the partitioned fact, refresh the views.
 
 The fact is stored partitioned by delivery year (``delivery_year=2022`` ...
-``delivery_year=2025``, everything else in ``delivery_year=default``) and
-sorted within partitions by status and delivery date, so Parquet row-group
-statistics serve the views' status and date filters.
+``delivery_year=2025``, everything else in ``delivery_year=default``). Rows are
+range-partitioned on (year, delivery date, order id) before writing, so a busy
+year or date is split over many tasks, and sorted within each task by status
+and delivery date, so Parquet row-group statistics serve the views' status
+and date filters.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ def write_partitioned_fact(fact: DataFrame, table: SnapshotTable,
                            first_year: int = 2022, last_year: int = 2025) -> str:
     """Write the fact partitioned by delivery year with a 'default' partition (S13)."""
     routed = fact.withColumn(PARTITION, star.delivery_partition("delivery_date", first_year, last_year))
-    return table.write(routed, partition_by=[PARTITION], sort_within=["status", "delivery_date"])
+    return table.write(routed, partition_by=[PARTITION], cluster_by=["delivery_date", "order_id"],
+                       sort_within=["status", "delivery_date"])
 
 
 def read_fact(spark: SparkSession, path: str, schema: StructType, years: list[str] | None = None
@@ -94,9 +97,11 @@ def build_star_schema(spark: SparkSession, customers: DataFrame, products: DataF
                                               "dim_products")))
     fact = star.fact_orders(staged_orders, staged_items)
     fact_table = warehouse.analytics("fact_orders")
-    rows.append(("fact_orders", _count_write(
-        fact, lambda df: write_partitioned_fact(df, fact_table), "fact_orders")))
-    stored_fact = read_fact(spark, fact_table.current_path(), fact_schema(fact)).drop(PARTITION)
+    # Range partitioning samples its input in a separate job, so rows are
+    # counted from the stored files (Parquet footers) rather than observed.
+    path = write_partitioned_fact(fact, fact_table)
+    stored_fact = read_fact(spark, path, fact_schema(fact)).drop(PARTITION)
+    rows.append(("fact_orders", stored_fact.count()))
     stored_dim = warehouse.analytics("dim_customers").read()
     materialize_views(spark, stored_fact, stored_dim, warehouse)
     return spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlens.sources.extract import stamp_extract_time
-from orderlens.sources.tables import SnapshotTable
+from orderlens.sources.tables import SnapshotTable, VersionLog
 
 
 def _write_counted(df: DataFrame, write) -> int:
@@ -31,12 +31,9 @@ def full_refresh_load(source: DataFrame, target: SnapshotTable, now) -> int:
     return _write_counted(stamp_extract_time(source, now), target.write)
 
 
-def append_load(delta: DataFrame, log_path: str, now) -> int:
-    """Append a stamped delta to a version log, without merging or deduplicating (S7).
-
-    An empty delta writes nothing at all.
-    """
+def append_load(delta: DataFrame, log: VersionLog, now) -> int:
+    """Append a stamped delta to a version log as one new batch folder, without
+    merging or deduplicating (S7). An empty delta writes nothing at all."""
     if delta.isEmpty():
         return 0
-    return _write_counted(stamp_extract_time(delta, now),
-                          lambda df: df.write.mode("append").parquet(log_path))
+    return _write_counted(stamp_extract_time(delta, now), log.append)

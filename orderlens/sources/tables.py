@@ -40,7 +40,7 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_declared(spark: SparkSession, path: str, schema: StructType,
+def read_declared(spark: SparkSession, path: str | list[str], schema: StructType,
                   fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``, rejecting files whose column types differ.
 
@@ -48,9 +48,10 @@ def read_declared(spark: SparkSession, path: str, schema: StructType,
     with, say, ``int`` ids fails loudly instead of being widened or cast.
     Only the declared columns are returned, in declared order.
     """
-    found = spark.read.format(fmt).load(path).schema
-    check_schema(found, schema, path)
-    return spark.read.format(fmt).schema(schema).load(path).select(
+    paths = [path] if isinstance(path, str) else list(path)
+    for p in paths:
+        check_schema(spark.read.format(fmt).load(p).schema, schema, p)
+    return spark.read.format(fmt).schema(schema).load(paths).select(
         *[F.col(f.name) for f in schema.fields])
 
 
@@ -124,26 +125,28 @@ class SnapshotTable:
         return reader.parquet(path)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None) -> str:
+              sort_within: list[str] | None = None, cluster_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version and return its path.
 
-        The new version becomes visible to readers only once Spark has
-        committed it, so readers switch atomically from the old version.
+        With ``partition_by`` the rows are range-partitioned on the partition
+        columns followed by ``cluster_by``, so a partition value holding many
+        rows is still spread over many write tasks, and each task writes into
+        few partition folders. The new version becomes visible to readers only
+        once Spark has committed it.
         """
         existing = self._numbers(committed_only=False)
         path = self.version_path((existing[-1] if existing else 0) + 1)
         out = df
         if partition_by:
-            out = out.repartition(*[F.col(c) for c in partition_by])
+            out = out.repartitionByRange(*[F.col(c) for c in partition_by + (cluster_by or [])])
         if sort_within:
-            out = out.sortWithinPartitions(*sort_within)
+            out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
-
     def write_version(self, df: DataFrame, number: int) -> str:
         """Write ``df`` as version ``number``, replacing an unfinished or earlier
         attempt at the same number; used by streaming micro-batches, whose
@@ -158,6 +161,37 @@ class SnapshotTable:
         return self.version_path(older[-1]) if older else None
 
 
+class VersionLog:
+    """An append-only version log: optional existing segments plus batch folders.
+
+    Each load appends one immutable folder (``batch-000001``, ...) under
+    ``root``; readers see the existing segments and every committed batch.
+    An existing log elsewhere is used in place as the first segment, never
+    copied.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 segments: list[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.segments = list(segments or [])
+        self._batches = SnapshotTable(spark, self.root)
+
+    def batch_paths(self) -> list[str]:
+        return [self._batches.version_path(n) for n in self._batches.versions()]
+
+    def read(self) -> DataFrame:
+        paths = self.segments + self.batch_paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return read_declared(self.spark, paths, self.schema)
+
+    def append(self, df: DataFrame) -> str:
+        """Write ``df`` as the next batch folder and return its path."""
+        return self._batches.write(df)
+
+
 class Warehouse:
     """Folder layout for one deployment: ``staging/``, ``analytics/``, ``exports/``."""
 
@@ -175,8 +209,11 @@ class Warehouse:
         """Folder of an append-only staged version log."""
         return f"{self.root}/staging/{name}_log"
 
-    def read_log(self, name: str) -> DataFrame:
-        return read_declared(self.spark, self.log_path(name), schemas.DECLARED[f"staged_{name}"])
+    def log(self, name: str, segments: list[str] | None = None) -> VersionLog:
+        """The staged version log ``name`` (``orders`` or ``order_items``);
+        ``segments`` are existing log files read in place before its batches."""
+        return VersionLog(self.spark, self.log_path(name), schemas.DECLARED[f"staged_{name}"],
+                          segments)
 
     def exports(self) -> str:
         return f"{self.root}/exports"

@@ -27,27 +27,31 @@ def test_full_refresh_keeps_old_snapshot_for_empty_source(spark, scratch, small_
 
 
 def test_empty_delta_writes_nothing(spark, scratch):
-    path = f"{scratch}/log"
-    assert append_load(make(spark, schemas.ORDERS, []), path, NOW) == 0
-    assert not os.path.exists(path)
+    log = Warehouse(spark, scratch).log("orders")
+    assert append_load(make(spark, schemas.ORDERS, []), log, NOW) == 0
+    assert not os.path.exists(log.root)
+    assert log.read().count() == 0
 
 
 def test_two_extract_cycles_then_nothing_new(spark, scratch, small_dir):
     t = TableSource(spark, small_dir)
-    wh = pipeline.warehouse_with_logs(spark, scratch, t.staged_orders, t.staged_order_items)
+    wh = Warehouse(spark, scratch)
+    logs = {"orders": wh.log("orders", [t.path("staged_orders")]),
+            "order_items": wh.log("order_items", [t.path("staged_order_items")])}
     sources = {"products": t.src_products, "customers": t.src_customers,
                "orders": t.src_orders, "order_items": t.src_order_items}
     first = {r["table_name"]: r["rows_loaded"]
-             for r in pipeline.stage_tables(spark, sources, wh, NOW).collect()}
+             for r in pipeline.stage_tables(spark, sources, wh, NOW, logs).collect()}
     assert first["products"] == t.src_products.count()
-    log_after_first = wh.read_log("orders").count()
+    log_after_first = logs["orders"].read().count()
     assert log_after_first == t.staged_orders.count() + first["orders"]
     second = {r["table_name"]: r["rows_loaded"]
-              for r in pipeline.stage_tables(spark, sources, wh, "2026-01-02 00:00:30").collect()}
+              for r in pipeline.stage_tables(spark, sources, wh, "2026-01-02 00:00:30", logs).collect()}
     assert second["customers"] == first["customers"]
     # A row whose created_at exceeds every staged updated_at is read again each cycle;
     # anything else has been staged already.
-    cursor = wh.read_log("orders").agg(F.max("updated_at")).first()[0]
+    cursor = logs["orders"].read().agg(F.max("updated_at")).first()[0]
+    assert len(logs["orders"].batch_paths()) == (1 if first["orders"] else 0) + (1 if second["orders"] else 0)
     again = t.src_orders.where((F.col("updated_at") > cursor) | (F.col("created_at") > cursor))
     assert second["orders"] == again.count()
 
