@@ -2,9 +2,10 @@
 
 Counts can go *down*: when an order's current version changes, the order
 leaves its old (delivery date, status) group and joins a new one. The state
-store keeps each order's current version (a small per-order state updated by
-``applyInPandasWithState``); whenever a newer version arrives the step emits
-``-1`` for the old group and ``+1`` for the new one. Each micro-batch adds its
+store keeps each order's current version (a map state keyed by order inside
+hash buckets of orders, updated by ``transformWithStateInPandas``); whenever
+a newer version arrives the step emits ``-1`` for the old group and ``+1``
+for the new one. Each micro-batch adds its
 deltas to the previous version of the stored aggregates, drops groups that
 reach zero, and writes the result as the version numbered by the batch, so a
 retried batch recomputes the same version. Orders never expire from state:
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -36,15 +37,20 @@ from orderlens.sources.tables import SnapshotTable
 from orderlens.streaming.common import file_stream, previous_version, read_latest, start
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Version fields in tie-break order. Timestamps and dates travel as their
 # ISO text (fraction digits without trailing zeros), whose text order is their
 # time order and which does not depend on the session time zone.
 VERSION_FIELDS = ["updated_at", "extract_timestamp", "status", "delivery_date", "customer_id",
                   "order_date", "updated_by", "created_at", "created_by"]
-STATE_SCHEMA = ("updated_at string, extract_timestamp string, status string, delivery_date string, "
-                "customer_id long, order_date string, updated_by long, created_at string, "
-                "created_by long")
+ORDER_KEY_SCHEMA = StructType([StructField("order_id", LongType())])
+VERSION_STATE_SCHEMA = StructType([
+    StructField("updated_at", StringType()), StructField("extract_timestamp", StringType()),
+    StructField("status", StringType()), StructField("delivery_date", StringType()),
+    StructField("customer_id", LongType()), StructField("order_date", StringType()),
+    StructField("updated_by", LongType()), StructField("created_at", StringType()),
+    StructField("created_by", LongType())])
 DELTA_SCHEMA = "delivery_date string, status string, customer_id long, delta int"
 
 OPEN_SCHEMA = StructType([
@@ -73,30 +79,57 @@ def _clean(value):
     return int(value) if isinstance(value, float) else value
 
 
-def _track_current(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    best, best_key = None, None
-    for batch in batches:
-        for values in batch[VERSION_FIELDS].itertuples(index=False, name=None):
-            k = _version_key(values)
-            if best_key is None or k > best_key:
-                best, best_key = values, k
-    if best is None:
-        return
-    old = tuple(state.get) if state.exists else None
-    if old is not None and _version_key(old) >= best_key:
-        return
-    best = tuple(_clean(v) for v in best)
-    rows = []
-    if old is not None:
-        rows.append((old[3], old[2], old[4], -1))
-    rows.append((best[3], best[2], best[4], 1))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["delivery_date", "status", "customer_id", "delta"])
-
-
-def order_group_deltas(stream: DataFrame) -> DataFrame:
-    """+1/-1 group changes as order versions stream in (stateful per order)."""
+def _newest_per_order(batch: pd.DataFrame) -> pd.DataFrame:
+    """The newest version of each order within one batch (vectorized)."""
+    ordered = batch.assign(__undated=batch["updated_at"].isna()).sort_values(
+        ["order_id", "__undated"] + VERSION_FIELDS, na_position="first", kind="mergesort")
+    return ordered.drop_duplicates("order_id", keep="last")[["order_id"] + VERSION_FIELDS]
+
+
+class CurrentVersionTracker(StatefulProcessor):
+    """Keeps each order's current version in a map state per hash bucket.
+
+    Grouping by bucket lets one call handle all of a bucket's new versions
+    with vectorized pandas; the map state is read and written per changed
+    order only, so a batch costs in proportion to its size, not to the state.
+    Emits -1 for the group an order leaves and +1 for the group it joins.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getMapState("current", ORDER_KEY_SCHEMA, VERSION_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        newest = _newest_per_order(pd.concat(frames, ignore_index=True))
+        known = self.current.exists()
+        out = []
+        for record in newest.itertuples(index=False, name=None):
+            order_id, new = (int(record[0]),), record[1:]
+            old = None
+            if known and self.current.containsKey(order_id):
+                old = tuple(self.current.getValue(order_id))
+                if _version_key(old) >= _version_key(new):
+                    continue
+                out.append((old[3], old[2], old[4], -1))
+            new = tuple(_clean(v) for v in new)
+            out.append((new[3], new[2], new[4], 1))
+            self.current.updateValue(order_id, new)
+        if out:
+            yield pd.DataFrame(out, columns=["delivery_date", "status", "customer_id", "delta"])
+
+    def close(self) -> None:
+        pass
+
+
+def order_group_deltas(stream: DataFrame, buckets: int = 256) -> DataFrame:
+    """+1/-1 group changes as order versions stream in (state kept per order).
+
+    ``buckets`` hash buckets of orders are the grouping keys: each call
+    handles a bucket's share of a micro-batch. The number is part of the
+    checkpointed plan and must not change for an existing checkpoint.
+    """
     text = {
         "updated_at": F.col("updated_at").cast("string"),
         "extract_timestamp": F.col("extract_timestamp").cast("string"),
@@ -104,9 +137,12 @@ def order_group_deltas(stream: DataFrame) -> DataFrame:
         "order_date": F.col("order_date").cast("string"),
         "created_at": F.col("created_at").cast("string"),
     }
-    prepared = stream.select("order_id", *[text.get(c, F.col(c)).alias(c) for c in VERSION_FIELDS])
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        _track_current, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    prepared = stream.select(
+        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"), "order_id",
+        *[text.get(c, F.col(c)).alias(c) for c in VERSION_FIELDS])
+    return prepared.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=CurrentVersionTracker(), outputStructType=DELTA_SCHEMA,
+        outputMode="Append", timeMode="None")
 
 
 def apply_open_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
@@ -139,6 +175,8 @@ def stream_refresh_aggregates(spark: SparkSession, staged_path: str, customers:
                               checkpoint: str, trigger: dict = EVERY_MINUTE,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``open_orders_agg`` and ``customer_pending_orders_agg`` current (R2)."""
+    # The per-order state lives in a map state, which needs the RocksDB store.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = file_stream(spark, staged_path, schemas.STAGED_ORDERS, max_files_per_trigger)
     deltas = order_group_deltas(stream)
 

@@ -1,8 +1,8 @@
 """Streaming consumers of the order change feed.
 
 * :func:`stream_dedup_change_feed` passes events through once per ``seq``:
-  the first copy seen is remembered in the state store, later copies are
-  dropped however late they come.
+  the earliest-received copy is kept and its ``seq`` remembered in a map
+  state, so later copies are dropped however late they come.
 * :func:`stream_apply_change_feed` keeps the latest event per order
   (greatest ``seq``, delete markers included) in the state store and writes
   the orders each batch touched; the current table is the starting snapshot
@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlens import schemas
@@ -40,25 +40,55 @@ EVENT_SCHEMA = ("seq long, op string, order_id long, commit_ts timestamp_ntz, "
                 "received_at timestamp_ntz, before_json string, after_json string")
 
 
-def _first_copy(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-                ) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-received copy of a ``seq`` the first time it is seen."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    copies = pd.concat(frames, ignore_index=True)
-    first = copies.sort_values(["received_at", "commit_ts", "op", "order_id"],
-                               na_position="last", kind="mergesort").head(1)
-    state.update((True,))
-    yield first
+SEQ_KEY_SCHEMA = StructType([StructField("seq", LongType())])
+SEEN_SCHEMA = StructType([StructField("received_at", StringType())])
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def deduplicated_events(stream: DataFrame) -> DataFrame:
-    """Change events once per ``seq``, images carried as JSON through the state step."""
-    flat = stream.select(*EVENT_COLUMNS, F.to_json("before").alias("before_json"),
+class FirstCopyFilter(StatefulProcessor):
+    """Passes each ``seq`` once: the earliest-received copy in the batch where
+    it first appears; later copies, however late, find it in the map state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getMapState("seen", SEQ_KEY_SCHEMA, SEEN_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
+        copies = pd.concat(frames, ignore_index=True)
+        first = copies.sort_values(["seq", "received_at", "commit_ts", "op", "order_id"],
+                                   na_position="last", kind="mergesort").drop_duplicates("seq")
+        known = self.seen.exists()
+        keep = []
+        for i, (seq, received) in enumerate(first[["seq", "received_at"]].itertuples(index=False,
+                                                                                     name=None)):
+            if known and self.seen.containsKey((int(seq),)):
+                continue
+            self.seen.updateValue((int(seq),), (str(received),))
+            keep.append(i)
+        if keep:
+            yield first.iloc[keep][list(EVENT_FIELDS)]
+
+    def close(self) -> None:
+        pass
+
+
+EVENT_FIELDS = ["seq", "op", "order_id", "commit_ts", "received_at", "before_json", "after_json"]
+
+
+def deduplicated_events(stream: DataFrame, buckets: int = 256) -> DataFrame:
+    """Change events once per ``seq``, images carried as JSON through the state step.
+
+    Grouping is by hash bucket of ``seq`` (fixed for a checkpoint), so one
+    call handles a bucket's share of the micro-batch.
+    """
+    flat = stream.select(F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("bucket"),
+                         *EVENT_COLUMNS, F.to_json("before").alias("before_json"),
                          F.to_json("after").alias("after_json"))
-    unique = flat.groupBy("seq").applyInPandasWithState(
-        _first_copy, EVENT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    unique = flat.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=FirstCopyFilter(), outputStructType=EVENT_SCHEMA,
+        outputMode="Append", timeMode="None")
     image = schemas.ORDER_IMAGE
     return unique.select(*EVENT_COLUMNS,
                          F.from_json("before_json", image).alias("before"),
@@ -69,6 +99,8 @@ def stream_dedup_change_feed(spark: SparkSession, feed_path: str, out_path: str,
                              trigger: dict = EVERY_MINUTE,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append each distinct event once to ``out_path`` (exactly once via the file sink)."""
+    # The seen sequence numbers live in a map state, which needs the RocksDB store.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
     writer = (deduplicated_events(stream).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
