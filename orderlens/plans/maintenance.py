@@ -16,6 +16,7 @@ from orderlens import schemas
 from orderlens.functions.time import ntz
 from orderlens.operators import merge, quality
 from orderlens.operators.versions import compact_version_log, latest_orders, merge_current, split_at
+from orderlens.plans.concurrency import run_together
 from orderlens.sources.tables import SnapshotTable
 
 
@@ -102,6 +103,7 @@ def quarantine_versions(staged_items: DataFrame, root: str) -> tuple[str, str]:
 
 
 def validate_and_store(rules, report: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
-    """Write the rule report and the violating rows; return the stored report."""
-    quarantine.write(quality.violating_rows(rules))
-    return write_and_read(report, quality.data_quality_report(rules))
+    """Write the rule report and the violating rows together; return the stored report."""
+    run_together([lambda: quarantine.write(quality.violating_rows(rules)),
+                  lambda: report.write(quality.data_quality_report(rules))])
+    return report.read()

@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from orderlens.operators import reports
 from orderlens.operators.versions import latest_orders
+from orderlens.plans.concurrency import run_together
 from orderlens.sources.export import export_csv
 from orderlens.sources.extract import changed_since, high_watermark
 from orderlens.sources.loads import append_load, full_refresh_load
@@ -77,7 +78,7 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
 
     The current orders are computed once and kept (memory, spilling to disk)
     for both order-based aggregates; a lost block is recomputed from lineage.
-    Returns ``(table_name, rows_written)``.
+    The three writes are submitted together. Returns ``(table_name, rows_written)``.
     """
     current = latest_orders(staged_orders, ["order_id", "delivery_date", "customer_id", "status"])
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
@@ -91,11 +92,14 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
             "customer_pending_orders_agg": pending_counts.join(names, "customer_id", "left")
             .select("customer_id", "customer_name", "count"),
         }
-        rows = []
-        for table, df in built.items():
-            obs = Observation(table)
-            warehouse.analytics(table).write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-            rows.append((table, int(obs.get.get("rows", 0))))
+        def write(table: str, df: DataFrame):
+            def task():
+                obs = Observation(table)
+                warehouse.analytics(table).write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+                return table, int(obs.get.get("rows", 0))
+            return task
+
+        rows = run_together([write(table, df) for table, df in built.items()])
     finally:
         current.unpersist()
     return _summary(spark, rows, "table_name string, rows_written bigint")
@@ -134,11 +138,16 @@ def export_all_reports(spark: SparkSession, warehouse: Warehouse, folder: str, n
     Returns ``(report, rows)``: data rows written per file, counted while writing.
     """
     pinned = stored_aggregates(warehouse)
-    rows = []
-    for report in ("open_orders", "top_dates", "pending_items", "top_customers"):
-        df = read_report(spark, warehouse, report, pinned)
-        obs = Observation(report)
-        export_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), report, folder, now,
-                   single_part=(report == "top_dates"))
-        rows.append((report, int(obs.get.get("rows", 0))))
+
+    def export(report: str):
+        def task():
+            df = read_report(spark, warehouse, report, pinned)
+            obs = Observation(report)
+            export_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), report, folder, now,
+                       single_part=(report == "top_dates"))
+            return report, int(obs.get.get("rows", 0))
+        return task
+
+    rows = run_together([export(r) for r in ("open_orders", "top_dates", "pending_items",
+                                             "top_customers")])
     return _summary(spark, rows, "report string, rows bigint")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.operators import star
+from orderlens.plans.concurrency import run_together
 from orderlens.sources.tables import SnapshotTable, Warehouse
 
 PARTITION = "delivery_year"
@@ -62,19 +63,22 @@ def materialize_views(spark: SparkSession, fact: DataFrame, customers_dim: DataF
                       warehouse: Warehouse) -> DataFrame:
     """Compute and store the four views from one fact (S14); returns ``(view_name, rows)``.
 
-    Each view is written as a new version of its table, so a rebuild replaces
-    it and never appends.
+    The fact is cached once and the four writes are submitted together. Each
+    view is written as a new version of its table, so a rebuild replaces it
+    and never appends.
     """
     fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        fact.count()  # fill the cache once before the four views read it together
         built = {
             "open_orders_by_date_status": star.open_orders_by_date_status(fact),
             "top3_delivery_dates": star.top3_delivery_dates(fact),
             "pending_items_by_product": star.pending_items_by_product(fact),
             "top3_customers_pending_orders": star.top3_customers_pending_orders(fact, customers_dim),
         }
-        rows = [(name, _count_write(df, warehouse.analytics(name).write, name))
-                for name, df in built.items()]
+        rows = run_together([
+            (lambda name=name, df=df: (name, _count_write(df, warehouse.analytics(name).write, name)))
+            for name, df in built.items()])
     finally:
         fact.unpersist()
     return spark.createDataFrame(rows, "view_name string, rows bigint")
@@ -88,20 +92,25 @@ def build_star_schema(spark: SparkSession, customers: DataFrame, products: DataF
     The views are computed from the fact as written (read back), so they
     always match the stored fact. Returns ``(table_name, rows)``.
     """
-    rows = []
     dim_c = star.dim_customers(customers)
-    rows.append(("dim_customers", _count_write(dim_c, warehouse.analytics("dim_customers").write,
-                                               "dim_customers")))
     dim_p = star.dim_products(products)
-    rows.append(("dim_products", _count_write(dim_p, warehouse.analytics("dim_products").write,
-                                              "dim_products")))
     fact = star.fact_orders(staged_orders, staged_items)
     fact_table = warehouse.analytics("fact_orders")
-    # Range partitioning samples its input in a separate job, so rows are
-    # counted from the stored files (Parquet footers) rather than observed.
-    path = write_partitioned_fact(fact, fact_table)
-    stored_fact = read_fact(spark, path, fact_schema(fact)).drop(PARTITION)
-    rows.append(("fact_orders", stored_fact.count()))
+
+    def write_fact():
+        # Range partitioning samples its input in a separate job, so rows are
+        # counted from the stored files (Parquet footers) rather than observed.
+        path = write_partitioned_fact(fact, fact_table)
+        return "fact_orders", read_fact(spark, path, fact_schema(fact)).count()
+
+    rows = run_together([
+        lambda: ("dim_customers", _count_write(dim_c, warehouse.analytics("dim_customers").write,
+                                               "dim_customers")),
+        lambda: ("dim_products", _count_write(dim_p, warehouse.analytics("dim_products").write,
+                                              "dim_products")),
+        write_fact,
+    ])
+    stored_fact = read_fact(spark, fact_table.current_path(), fact_schema(fact)).drop(PARTITION)
     stored_dim = warehouse.analytics("dim_customers").read()
     materialize_views(spark, stored_fact, stored_dim, warehouse)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
