@@ -106,3 +106,48 @@ def fulfilment_time_quantiles(fulfilment: DataFrame, accuracy: int = 10000) -> D
             .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
             .select("month", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+# Age buckets of open orders, in days since creation: (label, lowest age).
+AGE_BUCKETS = [("0-2", 0), ("3-6", 3), ("7-13", 7), ("14-29", 14), ("30+", 30)]
+
+
+def order_aging(current_orders: DataFrame, as_of_date) -> DataFrame:
+    """Open current orders per age bucket (days from creation to ``as_of_date``) and status.
+
+    Orders created after ``as_of_date`` are left out; a NULL creation time
+    falls in the ``unknown`` bucket.
+    """
+    day = F.lit(str(as_of_date)).cast("date")
+    age = F.datediff(day, F.to_date("created_at"))
+    bucket = F.lit("unknown")
+    for label, low in AGE_BUCKETS:
+        bucket = F.when(age >= low, F.lit(label)).otherwise(bucket)
+    return (current_orders.where((F.col("status") != "COMPLETED")
+                                 & (F.col("created_at").isNull() | (age >= 0)))
+            .groupBy(F.when(F.col("created_at").isNull(), F.lit("unknown")).otherwise(bucket)
+                     .alias("age_bucket"), "status")
+            .agg(F.count(F.lit(1)).alias("order_count")))
+
+
+def status_durations(staged_orders: DataFrame) -> DataFrame:
+    """Hours orders spend in each status, from consecutive distinct versions.
+
+    Per order the distinct (``updated_at``, status) pairs are ordered as in
+    :func:`status_transitions`; each pair's status accrues the time until the
+    next pair. The last state of an order is still running and does not
+    count. One row per status: orders that spent time in it, total and
+    average hours per such order.
+    """
+    pairs = (staged_orders.where(F.col("updated_at").isNotNull())
+             .select("order_id", "updated_at", "status").distinct())
+    w = Window.partitionBy("order_id").orderBy(F.col("updated_at").asc(),
+                                               F.col("status").asc_nulls_first())
+    spans = (pairs.select("order_id", "status", "updated_at",
+                          F.lead("updated_at").over(w).alias("until"))
+             .where(F.col("until").isNotNull())
+             .select("order_id", "status", hours_between("until", "updated_at").alias("hours")))
+    per_order = spans.groupBy("status", "order_id").agg(F.sum("hours").alias("hours"))
+    return (per_order.groupBy("status")
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum("hours").alias("total_hours"))
+            .withColumn("avg_hours", F.col("total_hours") / F.col("orders")))

@@ -217,3 +217,25 @@ def conform_customers(changes: DataFrame, now) -> DataFrame:
         ntz(now).alias("created_at"),
         F.lit(None).cast("bigint").alias("created_by"),
     )
+
+
+def late_versions_by_day(logs: dict[str, DataFrame], late_after_seconds: float = 300.0) -> DataFrame:
+    """Per staged log and load day: versions loaded, how many arrived more than
+    ``late_after_seconds`` after their ``updated_at``, and the largest lag.
+
+    Used to size the look-back window of the extract. Versions with a NULL
+    ``updated_at`` are counted but have no lag.
+    """
+    from orderlens.functions.time import seconds_between
+    out = None
+    for name, log in logs.items():
+        lag = seconds_between("extract_timestamp", "updated_at")
+        part = (log.select(F.to_date("extract_timestamp").alias("load_day"), lag.alias("lag"))
+                .groupBy("load_day")
+                .agg(F.count(F.lit(1)).alias("versions"),
+                     F.count_if(F.col("lag") > late_after_seconds).alias("late_versions"),
+                     F.max("lag").alias("max_lag_seconds"))
+                .select(F.lit(name).alias("table_name"), "load_day", "versions", "late_versions",
+                        "max_lag_seconds"))
+        out = part if out is None else out.unionByName(part)
+    return out

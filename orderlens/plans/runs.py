@@ -589,3 +589,21 @@ def run_product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFra
 def run_order_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _src(spark, tables_dir)
     return models.order_completion_model(t.staged_orders, t.staged_order_items, D.MODEL_AS_OF)
+
+
+# --- operational reports -------------------------------------------------------------------
+
+def run_order_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = versions.latest_orders(_src(spark, tables_dir).staged_orders,
+                                     ["order_id", "status", "created_at"])
+    return history.order_aging(current, D.AS_OF_DATE)
+
+
+def run_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.status_durations(_src(spark, tables_dir).staged_orders)
+
+
+def run_late_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _src(spark, tables_dir)
+    return quality.late_versions_by_day({"orders": t.staged_orders,
+                                         "order_items": t.staged_order_items})
