@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +34,14 @@ def distinct_customers_by_month(staged_orders: DataFrame, lg_k: int = 12) -> Dat
 def frequent_products(current_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of the current item lines, with their line counts.
 
-    Counts per product are combined map-side and kept (one row per product);
-    the total is one scalar read from them, then used as a literal filter.
+    Counts per product are combined map-side and checkpointed to the shared
+    checkpoint folder (one row per product), so the total and the filter
+    read them without recomputing the ranking; the total is one scalar,
+    then used as a literal filter.
     """
     counts = (current_items.where(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .checkpoint(eager=True))
     total = counts.agg(F.sum("lines").alias("n")).first()["n"] or 0
     return counts.where(F.col("lines") >= F.lit(share * total))
 

@@ -17,12 +17,19 @@ from pyspark.sql import SparkSession
 
 # Settings the library relies on: adaptive execution (runtime coalescing,
 # skew-join splitting and broadcast decisions from measured sizes) and a
-# fixed session time zone so NTZ arithmetic never shifts.
+# fixed session time zone so NTZ arithmetic never shifts. On a large cluster
+# set spark.sql.shuffle.partitions high (a few times the total cores, e.g.
+# 4000-20000 for 100 TB of logs) and let adaptive execution coalesce small
+# partitions toward the advisory size; scans split files at
+# spark.sql.files.maxPartitionBytes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
