@@ -11,7 +11,7 @@ skipped.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -94,9 +94,8 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
         }
         def write(table: str, df: DataFrame):
             def task():
-                obs = Observation(table)
-                warehouse.analytics(table).write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-                return table, int(obs.get.get("rows", 0))
+                path = warehouse.analytics(table).write(df)
+                return table, spark.read.parquet(path).count()
             return task
 
         rows = run_together([write(table, df) for table, df in built.items()])
@@ -135,17 +134,17 @@ def read_report(spark: SparkSession, warehouse: Warehouse, report: str,
 def export_all_reports(spark: SparkSession, warehouse: Warehouse, folder: str, now) -> DataFrame:
     """Export the four reports as CSV from one pinned set of stored aggregates (S12).
 
-    Returns ``(report, rows)``: data rows written per file, counted while writing.
+    Returns ``(report, rows)``: data rows written per report.
     """
     pinned = stored_aggregates(warehouse)
 
     def export(report: str):
         def task():
+            # The exported rows are the stored report's rows; they are counted
+            # from the pinned Parquet version rather than by re-reading the CSV.
             df = read_report(spark, warehouse, report, pinned)
-            obs = Observation(report)
-            export_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), report, folder, now,
-                       single_part=(report == "top_dates"))
-            return report, int(obs.get.get("rows", 0))
+            export_csv(df, report, folder, now, single_part=(report == "top_dates"))
+            return report, df.count()
         return task
 
     rows = run_together([export(r) for r in ("open_orders", "top_dates", "pending_items",

@@ -11,7 +11,7 @@ and date filters.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,9 +26,12 @@ VIEWS = ["open_orders_by_date_status", "top3_delivery_dates", "pending_items_by_
 
 
 def _count_write(df: DataFrame, write, name: str) -> int:
-    obs = Observation(name)
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get.get("rows", 0))
+    """Run ``write(df)`` (which returns the written folder) and count the stored
+    rows from the Parquet footers; ``name`` labels the table in errors."""
+    path = write(df)
+    if path is None:
+        raise RuntimeError(f"writing {name} returned no path")
+    return df.sparkSession.read.parquet(path).count()
 
 
 def fact_schema(fact: DataFrame) -> StructType:
@@ -98,8 +101,6 @@ def build_star_schema(spark: SparkSession, customers: DataFrame, products: DataF
     fact_table = warehouse.analytics("fact_orders")
 
     def write_fact():
-        # Range partitioning samples its input in a separate job, so rows are
-        # counted from the stored files (Parquet footers) rather than observed.
         path = write_partitioned_fact(fact, fact_table)
         return "fact_orders", read_fact(spark, path, fact_schema(fact)).count()
 

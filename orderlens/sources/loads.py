@@ -1,24 +1,23 @@
 """Loading batches into the staging layer.
 
 Snapshots (customers, products) are replaced as a whole; version logs
-(orders, order items) only ever grow. Row counts are collected with
-``DataFrame.observe`` while writing, so no second pass over the batch is made.
+(orders, order items) only ever grow. Rows loaded are counted from the
+written Parquet files, whose footers hold the row counts, so counting does
+not re-read the data or re-run the extract.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from orderlens.sources.extract import stamp_extract_time
 from orderlens.sources.tables import SnapshotTable, VersionLog
 
 
 def _write_counted(df: DataFrame, write) -> int:
-    obs = Observation("load")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write(observed)
-    return int(obs.get.get("rows", 0))
+    """Run ``write(df)`` (which returns the written folder) and count the stored rows."""
+    path = write(df)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def full_refresh_load(source: DataFrame, target: SnapshotTable, now) -> int:
