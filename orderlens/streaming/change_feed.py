@@ -27,7 +27,13 @@ from orderlens.functions.time import hour_start
 from orderlens.operators import merge
 from orderlens.operators.versions import newest_per_key
 from orderlens.sources.tables import SnapshotTable
-from orderlens.streaming.common import file_stream, previous_version, read_latest, start
+from orderlens.streaming.common import (
+    ChangeBatches,
+    file_stream,
+    previous_version,
+    read_latest,
+    start,
+)
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 
@@ -107,14 +113,21 @@ def stream_dedup_change_feed(spark: SparkSession, feed_path: str, out_path: str,
     return start(writer, trigger)
 
 
+def _latest_state(rows: DataFrame) -> DataFrame:
+    return newest_per_key(rows.select(*merge.STATE_COLUMNS), "order_id", "seq", ["deleted"],
+                          undated_newest=False)
+
+
 def stream_apply_change_feed(spark: SparkSession, feed_path: str, changes: SnapshotTable,
                              checkpoint: str, trigger: dict = EVERY_MINUTE,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             compact_every: int = 100) -> StreamingQuery:
     """Keep the latest event per order in state; write touched orders per batch.
 
     The aggregate is a ``max_by`` on ``seq`` per order, so redelivered events
     change nothing and a smaller ``seq`` arriving late never replaces a
-    greater one, including a delete.
+    greater one, including a delete. Every ``compact_every`` batches the
+    written batches are folded into one compacted version.
     """
     stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
     latest = (stream.groupBy("order_id")
@@ -126,6 +139,10 @@ def stream_apply_change_feed(spark: SparkSession, feed_path: str, changes: Snaps
             *[F.when(F.col("e.op") != "D", F.col(f"e.after.{c}")).alias(c)
               for c in merge.IMAGE_COLUMNS if c != "order_id"])
         changes.write_version(state_rows, batch_id + 1)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            batches.compact(batch_id + 1)
+
+    batches = ChangeBatches(changes, _latest_state)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -135,12 +152,10 @@ def stream_apply_change_feed(spark: SparkSession, feed_path: str, changes: Snaps
 def current_orders_from_changes(spark: SparkSession, snapshot: DataFrame,
                                 changes: SnapshotTable) -> DataFrame:
     """The snapshot with every committed change batch folded in; deletes hidden."""
-    paths = [changes.version_path(n) for n in changes.versions()]
     state = merge.snapshot_state(snapshot)
-    if paths:
-        stored = spark.read.parquet(*paths).select(*merge.STATE_COLUMNS)
-        state = newest_per_key(state.unionByName(stored), "order_id", "seq", ["deleted"],
-                               undated_newest=False)
+    stored = ChangeBatches(changes, _latest_state).read()
+    if stored is not None:
+        state = _latest_state(state.unionByName(stored))
     return merge.live_rows(state)
 
 

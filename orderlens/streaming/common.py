@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderlens.sources import fs
 from orderlens.sources.tables import SnapshotTable
 
 
@@ -38,3 +42,55 @@ def read_latest(table: SnapshotTable, schema: StructType) -> DataFrame:
     if path is None:
         return table.spark.createDataFrame([], schema)
     return table.spark.read.schema(schema).parquet(path)
+
+
+_COMPACTED = re.compile(r"^compacted-(\d{6,})$")
+
+
+class ChangeBatches:
+    """Per-batch change folders of a stream, read by folding them per key.
+
+    Each micro-batch writes the keys it changed as version ``batch_id + 1`` of
+    ``table``. Readers fold the newest compaction (``compacted-<n>``, all
+    batches up to ``n`` folded into one row per key) with the batches after
+    it, so reads stay bounded as long as the stream compacts now and then.
+    ``fold`` picks one row per key from any set of such rows.
+    """
+
+    def __init__(self, table: SnapshotTable, fold: Callable[[DataFrame], DataFrame]):
+        self.table = table
+        self.fold = fold
+
+    def _compaction_path(self, number: int) -> str:
+        return f"{self.table.root}/compacted-{number:06d}"
+
+    def compactions(self) -> list[int]:
+        found = []
+        for name in fs.list_names(self.table.spark, self.table.root):
+            match = _COMPACTED.match(name)
+            if match and fs.exists(self.table.spark, f"{self.table.root}/{name}/_SUCCESS"):
+                found.append(int(match.group(1)))
+        return sorted(found)
+
+    def _paths(self, upto: int | None = None) -> list[str]:
+        done = [n for n in self.compactions() if upto is None or n <= upto]
+        base = done[-1] if done else 0
+        paths = [self._compaction_path(base)] if base else []
+        paths += [self.table.version_path(n) for n in self.table.versions()
+                  if n > base and (upto is None or n <= upto)]
+        return paths
+
+    def read(self) -> DataFrame | None:
+        """One row per key over everything committed so far (None if nothing yet)."""
+        paths = self._paths()
+        if not paths:
+            return None
+        return self.fold(self.table.spark.read.parquet(*paths))
+
+    def compact(self, upto: int) -> str:
+        """Fold the batches up to ``upto`` into ``compacted-<upto>``; rerunning
+        with the same ``upto`` rewrites the same folder."""
+        path = self._compaction_path(upto)
+        self.fold(self.table.spark.read.parquet(*self._paths(upto))) \
+            .write.mode("overwrite").parquet(path)
+        return path

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions.versions import ITEM_VERSION_ORDER
 from orderlens.operators.versions import newest_per_key
 from orderlens.sources.tables import SnapshotTable
-from orderlens.streaming.common import file_stream, start
+from orderlens.streaming.common import ChangeBatches, file_stream, start
 
 EVERY_30_SECONDS = {"processingTime": "30 seconds"}
 
@@ -49,23 +49,34 @@ def _item_version(columns: list[str]) -> F.Column:
                     *[F.col(c) for c in ties])
 
 
+def _newest_items(rows: DataFrame) -> DataFrame:
+    return newest_per_key(rows, "order_item_id", "updated_at", ITEM_VERSION_ORDER)
+
+
 def stream_latest_items(spark: SparkSession, source_path: str, schema: StructType,
                         table: SnapshotTable, checkpoint: str,
                         trigger: dict = EVERY_30_SECONDS,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        compact_every: int = 100) -> StreamingQuery:
     """Maintain the current version per order item from a staged item log stream.
 
     The state store holds one struct per item; an older version arriving
     after a newer one cannot win the ``max``. Each batch writes the items it
-    touched as version ``batch_id + 1`` of ``table`` (rewritten on retry).
+    touched as version ``batch_id + 1`` of ``table`` (rewritten on retry), and
+    every ``compact_every`` batches the batches so far are folded into one
+    compacted version so that reads stay bounded.
     """
     stream = file_stream(spark, source_path, schema, max_files_per_trigger)
     newest = (stream.groupBy("order_item_id")
               .agg(F.max(_item_version(stream.columns)).alias("v"))
               .select("order_item_id", "v.*").drop("__undated"))
 
+    changes = ChangeBatches(table, _newest_items)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.write_version(batch, batch_id + 1)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            changes.compact(batch_id + 1)
 
     writer = (newest.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -73,9 +84,8 @@ def stream_latest_items(spark: SparkSession, source_path: str, schema: StructTyp
 
 
 def read_latest_items(spark: SparkSession, table: SnapshotTable) -> DataFrame:
-    """Current items: the newest version per item over all committed batches."""
-    paths = [table.version_path(n) for n in table.versions()]
-    if not paths:
+    """Current items: the newest version per item over the compaction and later batches."""
+    current = ChangeBatches(table, _newest_items).read()
+    if current is None:
         raise FileNotFoundError(f"no batches under {table.root}")
-    changed = spark.read.parquet(*paths)
-    return newest_per_key(changed, "order_item_id", "updated_at", ITEM_VERSION_ORDER)
+    return current
