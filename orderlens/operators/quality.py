@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.functions.time import ntz, seconds_between
 from orderlens.operators.versions import latest_orders
 
 RULE_REPORT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
@@ -206,7 +207,6 @@ def conform_customers(changes: DataFrame, now) -> DataFrame:
     Columns the batch omits take their table defaults (timestamps = ``now``,
     ``*_by`` NULL); explicit NULLs stay NULL; text is neither trimmed nor recased.
     """
-    from orderlens.functions.time import ntz
     return changes.select(
         F.col("new_customer_id").cast("bigint").alias("customer_id"),
         F.col("customer_name").cast("string"),
@@ -226,7 +226,6 @@ def late_versions_by_day(logs: dict[str, DataFrame], late_after_seconds: float =
     Used to size the look-back window of the extract. Versions with a NULL
     ``updated_at`` are counted but have no lag.
     """
-    from orderlens.functions.time import seconds_between
     out = None
     for name, log in logs.items():
         lag = seconds_between("extract_timestamp", "updated_at")
