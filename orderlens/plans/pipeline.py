@@ -19,7 +19,7 @@ from orderlens.operators import reports
 from orderlens.operators.versions import latest_orders
 from orderlens.plans.concurrency import run_together
 from orderlens.sources.export import export_csv
-from orderlens.sources.extract import changed_since, high_watermark
+from orderlens.sources.extract import changed_since
 from orderlens.sources.loads import append_load, full_refresh_load
 from orderlens.sources.tables import VersionLog, Warehouse
 
@@ -57,7 +57,8 @@ def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], warehouse:
     ``logs`` may name the order and item logs (default: the warehouse's).
     Snapshots are fully refreshed (an empty source keeps the old snapshot);
     logs get the rows changed or created after their cursor, stamped with
-    ``now``. Returns ``(table_name, load_mode, rows_loaded)``.
+    ``now``. The cursor comes from the logs' per-batch cursor files, so a
+    cycle reads only the live tables' changed rows, not the whole log. Returns ``(table_name, load_mode, rows_loaded)``.
     """
     logs = logs or {name: warehouse.log(name) for name in ("orders", "order_items")}
     rows = []
@@ -66,7 +67,7 @@ def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], warehouse:
         rows.append((name, "full", loaded))
     for name in ("orders", "order_items"):
         log = logs[name]
-        delta = changed_since(sources[name], high_watermark(log.read()))
+        delta = changed_since(sources[name], log.watermark())
         rows.append((name, "append", append_load(delta, log, now)))
     return _summary(spark, rows, "table_name string, load_mode string, rows_loaded bigint")
 

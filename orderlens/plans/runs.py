@@ -42,7 +42,6 @@ from orderlens.session import new_run_dir
 from orderlens.sources.export import export_csv, read_csv_export
 from orderlens.sources.extract import (
     changed_since,
-    high_watermark,
     high_watermarks,
     incremental_extract,
     ingest_time_extract,
@@ -226,7 +225,7 @@ def run_full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _src(spark, tables_dir)
     log = _warehouse(spark, "append_load").log("orders", segments=[t.path("staged_orders")])
-    delta = changed_since(t.src_orders, high_watermark(log.read()))
+    delta = changed_since(t.src_orders, log.watermark())
     append_load(delta, log, D.NOW)
     return log.read()
 

@@ -9,16 +9,21 @@ failed write leaves the previous version in place.
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from orderlens import schemas
 from orderlens.sources import fs
 
 
+# Cursor of a log that holds no dated version.
+EPOCH = "1970-01-01 00:00:00"
+
+
 class SchemaMismatch(ValueError):
     """A stored table's column types differ from its declaration."""
 
@@ -164,19 +169,28 @@ class SnapshotTable:
 class VersionLog:
     """An append-only version log: optional existing segments plus batch folders.
 
-    Each load appends one immutable folder (``batch-000001``, ...) under
-    ``root``; readers see the existing segments and every committed batch.
+    Each load appends one immutable, numbered folder under ``root/batches``;
+    readers see the existing segments and every committed batch.
     An existing log elsewhere is used in place as the first segment, never
     copied.
+
+    The extract cursor (largest ``updated_at``) is kept incrementally: each
+    batch gets a one-row cursor file holding its own maximum, and the
+    existing segments get one computed once. The log's cursor is the maximum
+    over these small files, so an extract cycle never rescans the whole log.
+    A cursor file missing after a crash is recomputed from its batch.
     """
 
+    CURSOR_SCHEMA = StructType([StructField("max_updated_at", TimestampNTZType()),
+                                StructField("source", StringType())])
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  segments: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.segments = list(segments or [])
-        self._batches = SnapshotTable(spark, self.root)
+        self._batches = SnapshotTable(spark, f"{self.root}/batches")
 
     def batch_paths(self) -> list[str]:
         return [self._batches.version_path(n) for n in self._batches.versions()]
@@ -188,8 +202,43 @@ class VersionLog:
         return read_declared(self.spark, paths, self.schema)
 
     def append(self, df: DataFrame) -> str:
-        """Write ``df`` as the next batch folder and return its path."""
-        return self._batches.write(df)
+        """Write ``df`` as the next batch folder (and its cursor); return the batch path."""
+        path = self._batches.write(df)
+        self._write_cursor(path)
+        return path
+
+    def _cursor_path(self, source: str) -> str:
+        name = source.rstrip("/").rsplit("/", 1)[-1] if source != "segments" else "segments"
+        return f"{self.root}/cursors/{name}"
+
+    def _write_cursor(self, source: str) -> None:
+        paths = self.segments if source == "segments" else [source]
+        data = self.spark.read.schema(self.schema).parquet(*paths)
+        (data.agg(F.max("updated_at").alias("max_updated_at"))
+         .withColumn("source", F.lit("|".join(paths)))
+         .coalesce(1).write.mode("overwrite").parquet(self._cursor_path(source)))
+
+    def _cursor_ready(self, source: str) -> bool:
+        path = self._cursor_path(source)
+        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+            return False
+        if source != "segments":
+            return True
+        recorded = self.spark.read.schema(self.CURSOR_SCHEMA).parquet(path).first()
+        return recorded is not None and recorded["source"] == "|".join(self.segments)
+
+    def watermark(self, default=EPOCH):
+        """Largest non-NULL ``updated_at`` in the log (``default`` if none), from the cursor files."""
+        sources = (["segments"] if self.segments else []) + self.batch_paths()
+        for source in sources:
+            if not self._cursor_ready(source):
+                self._write_cursor(source)
+        if not sources:
+            return _dt.datetime.fromisoformat(default)
+        value = (self.spark.read.schema(self.CURSOR_SCHEMA)
+                 .parquet(*[self._cursor_path(s) for s in sources])
+                 .agg(F.max("max_updated_at")).first()[0])
+        return value if value is not None else _dt.datetime.fromisoformat(default)
 
 
 class Warehouse:

@@ -83,3 +83,19 @@ def test_newest_per_key_breaks_every_tie_the_same_way(spark):
     assert got == [(1, None, "b"), (2, 7, "a"), (3, 1, "a")]
     shuffled = df.repartition(3).orderBy(F.rand(1))
     assert sorted(rows(newest_per_key(shuffled, "k", "v", ["s"]))) == got
+
+
+def test_log_cursor_is_kept_per_batch(spark, scratch, small_dir):
+    import datetime as dt
+    base = f"{small_dir}/staged_orders.parquet"
+    log = VersionLog(spark, f"{scratch}/log", schemas.STAGED_ORDERS, [base])
+    expected = spark.read.parquet(base).agg(F.max("updated_at")).first()[0]
+    assert log.watermark() == expected
+    later = log.read().limit(1).withColumn("updated_at", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
+    batch = log.append(later)
+    assert log.watermark() == dt.datetime(2030, 1, 1)
+    # A cursor file lost between the batch and its cursor is rebuilt from the batch.
+    import shutil
+    shutil.rmtree(log._cursor_path(batch))
+    assert log.watermark() == dt.datetime(2030, 1, 1)
+    assert VersionLog(spark, f"{scratch}/none", schemas.STAGED_ORDERS).watermark() == dt.datetime(1970, 1, 1)
