@@ -34,7 +34,13 @@ from pyspark.sql.types import (
 from orderlens import schemas
 from orderlens.functions.time import hour_start, seconds_between
 from orderlens.sources.tables import SnapshotTable
-from orderlens.streaming.common import file_stream, previous_version, read_latest, start
+from orderlens.streaming.common import (
+    file_stream,
+    previous_version,
+    read_latest,
+    start,
+    state_buckets,
+)
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -123,12 +129,13 @@ class CurrentVersionTracker(StatefulProcessor):
         pass
 
 
-def order_group_deltas(stream: DataFrame, buckets: int = 256) -> DataFrame:
+def order_group_deltas(stream: DataFrame, buckets: int) -> DataFrame:
     """+1/-1 group changes as order versions stream in (state kept per order).
 
     ``buckets`` hash buckets of orders are the grouping keys: each call
-    handles a bucket's share of a micro-batch. The number is part of the
-    checkpointed plan and must not change for an existing checkpoint.
+    handles a bucket's share of a micro-batch. The streaming job takes the
+    number from :func:`~orderlens.streaming.common.state_buckets`, which keeps
+    it fixed for a checkpoint.
     """
     text = {
         "updated_at": F.col("updated_at").cast("string"),
@@ -173,12 +180,13 @@ def apply_pending_deltas(previous: DataFrame | None, deltas: DataFrame,
 def stream_refresh_aggregates(spark: SparkSession, staged_path: str, customers: DataFrame,
                               open_orders: SnapshotTable, top_customers: SnapshotTable,
                               checkpoint: str, trigger: dict = EVERY_MINUTE,
-                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+                              max_files_per_trigger: int | None = None,
+                              buckets: int | None = None) -> StreamingQuery:
     """Keep ``open_orders_agg`` and ``customer_pending_orders_agg`` current (R2)."""
     # The per-order state lives in a map state, which needs the RocksDB store.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = file_stream(spark, staged_path, schemas.STAGED_ORDERS, max_files_per_trigger)
-    deltas = order_group_deltas(stream)
+    deltas = order_group_deltas(stream, state_buckets(spark, checkpoint, buckets))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

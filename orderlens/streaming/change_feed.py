@@ -33,6 +33,7 @@ from orderlens.streaming.common import (
     previous_version,
     read_latest,
     start,
+    state_buckets,
 )
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
@@ -83,7 +84,7 @@ class FirstCopyFilter(StatefulProcessor):
 EVENT_FIELDS = ["seq", "op", "order_id", "commit_ts", "received_at", "before_json", "after_json"]
 
 
-def deduplicated_events(stream: DataFrame, buckets: int = 256) -> DataFrame:
+def deduplicated_events(stream: DataFrame, buckets: int) -> DataFrame:
     """Change events once per ``seq``, images carried as JSON through the state step.
 
     Grouping is by hash bucket of ``seq`` (fixed for a checkpoint), so one
@@ -103,12 +104,14 @@ def deduplicated_events(stream: DataFrame, buckets: int = 256) -> DataFrame:
 
 def stream_dedup_change_feed(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
                              trigger: dict = EVERY_MINUTE,
-                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None,
+                             buckets: int | None = None) -> StreamingQuery:
     """Append each distinct event once to ``out_path`` (exactly once via the file sink)."""
     # The seen sequence numbers live in a map state, which needs the RocksDB store.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
-    writer = (deduplicated_events(stream).writeStream.format("parquet").outputMode("append")
+    unique = deduplicated_events(stream, state_buckets(spark, checkpoint, buckets))
+    writer = (unique.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     return start(writer, trigger)
 

@@ -94,3 +94,19 @@ class ChangeBatches:
         self.fold(self.table.spark.read.parquet(*self._paths(upto))) \
             .write.mode("overwrite").parquet(path)
         return path
+
+
+def state_buckets(spark: SparkSession, checkpoint: str, requested: int | None = None) -> int:
+    """Number of hash buckets grouping per-key stream state, fixed per checkpoint.
+
+    On the first start it is ``requested`` or four per shuffle partition (so
+    every state partition gets work at cluster scale); it is recorded in the
+    checkpoint folder and reused on every restart, because regrouping keys
+    would separate them from their stored state.
+    """
+    marker = f"{checkpoint.rstrip('/')}/orderlens_state_buckets"
+    if fs.exists(spark, marker):
+        return int(fs.read_text(spark, marker).strip())
+    count = requested or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fs.write_text(spark, marker, str(count))
+    return count

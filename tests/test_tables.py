@@ -99,3 +99,16 @@ def test_log_cursor_is_kept_per_batch(spark, scratch, small_dir):
     shutil.rmtree(log._cursor_path(batch))
     assert log.watermark() == dt.datetime(2030, 1, 1)
     assert VersionLog(spark, f"{scratch}/none", schemas.STAGED_ORDERS).watermark() == dt.datetime(1970, 1, 1)
+
+
+def test_state_buckets_are_fixed_by_the_first_start(spark, scratch):
+    from orderlens.streaming.common import state_buckets
+    ckpt = f"{scratch}/ckpt"
+    first = state_buckets(spark, ckpt)
+    assert first == 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert state_buckets(spark, ckpt) == first
+        assert state_buckets(spark, ckpt, requested=7) == first
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
