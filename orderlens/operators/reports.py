@@ -243,15 +243,14 @@ def status_versions_by_product(staged_items: DataFrame, staged_orders: DataFrame
                                status: str = st.PENDING) -> DataFrame:
     """Pairs of item versions and order versions with ``status``, per product.
 
-    The pair count is computed without building the pairs: both sides are
-    first counted per ``order_id`` (and product), then the counts are joined
-    and multiplied, so an order with many versions on both sides adds one row
-    to the join instead of their product.
+    The pairs are counted without being built: order versions are first
+    counted per ``order_id`` (one row per order), each item version is joined
+    to its order's count, and the counts are summed per product. The item
+    side is shuffled once, as slim (order, product) rows.
     """
     order_side = (staged_orders.where(st.has_status(status) & F.col("order_id").isNotNull())
                   .groupBy("order_id").agg(F.count(F.lit(1)).alias("order_versions")))
-    item_side = (staged_items.where(F.col("order_id").isNotNull())
-                 .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("item_versions")))
+    item_side = staged_items.where(F.col("order_id").isNotNull()).select("order_id", "product_id")
     return (item_side.join(order_side, "order_id")
             .groupBy("product_id")
-            .agg(F.sum(F.col("item_versions") * F.col("order_versions")).alias("pending_count")))
+            .agg(F.sum("order_versions").alias("pending_count")))

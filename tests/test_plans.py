@@ -45,3 +45,31 @@ def test_report_plans_stay_in_the_jvm(spark, small_dir):
 def test_top_k_uses_take_ordered(spark, small_dir):
     t = TableSource(spark, small_dir)
     assert "TakeOrderedAndProject" in plan(reports.top_dates(reports.open_orders_agg(t.staged_orders)))
+
+
+def _sort_merge_plan(spark, df) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_customer_counts_are_aggregated_before_the_name_join(spark, small_dir):
+    t = TableSource(spark, small_dir)
+    text = _sort_merge_plan(spark, reports.customer_pending_orders_agg(t.staged_orders,
+                                                                       t.src_customers))
+    join = text.index("SortMergeJoin")
+    assert text.index("HashAggregate(keys=[customer_id", join) > join
+    assert "Exchange hashpartitioning(customer_id" in text
+
+
+def test_pairs_are_counted_per_key_before_joining(spark, small_dir):
+    t = TableSource(spark, small_dir)
+    text = _sort_merge_plan(spark, reports.status_versions_by_product(t.staged_order_items,
+                                                                      t.staged_orders))
+    join = text.index("SortMergeJoin")
+    assert text.index("HashAggregate(keys=[order_id", join) > join
+    assert text.count("Exchange hashpartitioning(order_id") == 2
