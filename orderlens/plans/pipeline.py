@@ -84,6 +84,7 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
     current = latest_orders(staged_orders, ["order_id", "delivery_date", "customer_id", "status"])
     current = current.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        current.count()  # fill the cache once before the writes read it together
         names = customers.select("customer_id", "customer_name")
         pending_counts = (current.where(F.col("status") == "PENDING")
                           .groupBy("customer_id").agg(F.count(F.lit(1)).alias("count")))
