@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from orderlens.functions.time import month_start
 
 
-def distinct_customers_by_month(staged_orders: DataFrame, lg_k: int = 12) -> DataFrame:
+def distinct_customers_by_month(staged_orders: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers per order month.
 
     The sketch stores exact hash coupons while a month is small, so small
-    months come out exact; large ones are within a few percent for ``lg_k=12``.
+    months come out exact. With ``lg_k=14`` (about 8 KB per month) the
+    relative standard error is about 0.8%, so a 5% error bound lies beyond
+    six standard errors.
     """
     return (staged_orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
             .groupBy(month_start("order_date").alias("month"))
