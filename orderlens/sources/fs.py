@@ -58,9 +58,9 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small UTF-8 text file."""
+    """Create a small UTF-8 text file; an existing file is an error, never replaced."""
     fs, hpath = _path(spark, path)
-    stream = fs.create(hpath, True)
+    stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,33 +86,48 @@ class TableSource:
         raise AttributeError(name)
 
 
-_VERSION = re.compile(r"^version-(\d{6,})$")
+_VERSION = re.compile(r"^version-(\d{6,})(?:-([0-9a-f]{8,}))?$")
 
 
 class SnapshotTable:
-    """A replaceable table stored as numbered, immutable versions."""
+    """A replaceable table stored as numbered, immutable versions.
+
+    Nothing is ever overwritten or deleted. A version written again under
+    the same number (a retried streaming micro-batch) goes to a new attempt
+    folder ``version-<n>-<id>``; readers take one committed attempt per
+    number, and since a retry recomputes the same rows from the same inputs,
+    any committed attempt is the version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _numbers(self, committed_only: bool) -> list[int]:
-        numbers = []
+    def _folders(self, committed_only: bool) -> dict[int, str]:
+        """Version number -> folder name (the greatest committed attempt)."""
+        chosen: dict[int, str] = {}
         for name in fs.list_names(self.spark, self.root):
             match = _VERSION.match(name)
             if not match:
                 continue
             if committed_only and not fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
                 continue
-            numbers.append(int(match.group(1)))
-        return sorted(numbers)
+            number = int(match.group(1))
+            if number not in chosen or name > chosen[number]:
+                chosen[number] = name
+        return chosen
+
+    def _numbers(self, committed_only: bool) -> list[int]:
+        return sorted(self._folders(committed_only))
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
         return self._numbers(committed_only=True)
 
     def version_path(self, number: int) -> str:
-        return f"{self.root}/version-{number:06d}"
+        """Folder of committed version ``number`` (or where a first write of it goes)."""
+        name = self._folders(committed_only=True).get(number, f"version-{number:06d}")
+        return f"{self.root}/{name}"
 
     def current_path(self) -> str | None:
         versions = self.versions()
@@ -140,7 +156,7 @@ class SnapshotTable:
         once Spark has committed it.
         """
         existing = self._numbers(committed_only=False)
-        path = self.version_path((existing[-1] if existing else 0) + 1)
+        path = f"{self.root}/version-{(existing[-1] if existing else 0) + 1:06d}"
         out = df
         if partition_by:
             out = out.repartitionByRange(*[F.col(c) for c in partition_by + (cluster_by or [])])
@@ -153,11 +169,11 @@ class SnapshotTable:
         return path
 
     def write_version(self, df: DataFrame, number: int) -> str:
-        """Write ``df`` as version ``number``, replacing an unfinished or earlier
-        attempt at the same number; used by streaming micro-batches, whose
-        retries must produce the same version rather than a new one."""
-        path = self.version_path(number)
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as version ``number`` in a new attempt folder; used by
+        streaming micro-batches, whose retries must give the same version
+        rather than a new one. Earlier attempts are left as they are."""
+        path = f"{self.root}/version-{number:06d}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def latest_before(self, number: int) -> str | None:
@@ -175,10 +191,11 @@ class VersionLog:
     copied.
 
     The extract cursor (largest ``updated_at``) is kept incrementally: each
-    batch gets a one-row cursor file holding its own maximum, and the
-    existing segments get one computed once. The log's cursor is the maximum
-    over these small files, so an extract cycle never rescans the whole log.
-    A cursor file missing after a crash is recomputed from its batch.
+    batch gets a one-row cursor table holding its own maximum, and the
+    existing segments get one computed once (again if the segments change).
+    The log's cursor is the maximum over these small tables, so an extract
+    cycle never rescans the whole log. A cursor missing after a crash is
+    recomputed from its batch.
     """
 
     CURSOR_SCHEMA = StructType([StructField("max_updated_at", TimestampNTZType()),
@@ -207,20 +224,22 @@ class VersionLog:
         self._write_cursor(path)
         return path
 
-    def _cursor_path(self, source: str) -> str:
+    def _cursors(self, source: str) -> SnapshotTable:
         name = source.rstrip("/").rsplit("/", 1)[-1] if source != "segments" else "segments"
-        return f"{self.root}/cursors/{name}"
+        return SnapshotTable(self.spark, f"{self.root}/cursors/{name}")
+
+    def _cursor_path(self, source: str) -> str:
+        return self._cursors(source).current_path()
 
     def _write_cursor(self, source: str) -> None:
         paths = self.segments if source == "segments" else [source]
         data = self.spark.read.schema(self.schema).parquet(*paths)
-        (data.agg(F.max("updated_at").alias("max_updated_at"))
-         .withColumn("source", F.lit("|".join(paths)))
-         .coalesce(1).write.mode("overwrite").parquet(self._cursor_path(source)))
+        self._cursors(source).write(data.agg(F.max("updated_at").alias("max_updated_at"))
+                                    .withColumn("source", F.lit("|".join(paths))).coalesce(1))
 
     def _cursor_ready(self, source: str) -> bool:
         path = self._cursor_path(source)
-        if not fs.exists(self.spark, f"{path}/_SUCCESS"):
+        if path is None:
             return False
         if source != "segments":
             return True

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def read_latest(table: SnapshotTable, schema: StructType) -> DataFrame:
     return table.spark.read.schema(schema).parquet(path)
 
 
-_COMPACTED = re.compile(r"^compacted-(\d{6,})$")
+_COMPACTED = re.compile(r"^compacted-(\d{6,})(?:-([0-9a-f]{8,}))?$")
 
 
 class ChangeBatches:
@@ -61,16 +62,21 @@ class ChangeBatches:
         self.table = table
         self.fold = fold
 
-    def _compaction_path(self, number: int) -> str:
-        return f"{self.table.root}/compacted-{number:06d}"
-
-    def compactions(self) -> list[int]:
-        found = []
+    def _committed(self) -> dict[int, str]:
+        chosen: dict[int, str] = {}
         for name in fs.list_names(self.table.spark, self.table.root):
             match = _COMPACTED.match(name)
             if match and fs.exists(self.table.spark, f"{self.table.root}/{name}/_SUCCESS"):
-                found.append(int(match.group(1)))
-        return sorted(found)
+                number = int(match.group(1))
+                if number not in chosen or name > chosen[number]:
+                    chosen[number] = name
+        return chosen
+
+    def _compaction_path(self, number: int) -> str:
+        return f"{self.table.root}/{self._committed()[number]}"
+
+    def compactions(self) -> list[int]:
+        return sorted(self._committed())
 
     def _paths(self, upto: int | None = None) -> list[str]:
         done = [n for n in self.compactions() if upto is None or n <= upto]
@@ -88,11 +94,11 @@ class ChangeBatches:
         return self.fold(self.table.spark.read.parquet(*paths))
 
     def compact(self, upto: int) -> str:
-        """Fold the batches up to ``upto`` into ``compacted-<upto>``; rerunning
-        with the same ``upto`` rewrites the same folder."""
-        path = self._compaction_path(upto)
+        """Fold the batches up to ``upto`` into a new ``compacted-<upto>-<id>``
+        folder; a rerun for the same ``upto`` writes an equal second attempt."""
+        path = f"{self.table.root}/compacted-{upto:06d}-{uuid.uuid4().hex[:12]}"
         self.fold(self.table.spark.read.parquet(*self._paths(upto))) \
-            .write.mode("overwrite").parquet(path)
+            .write.mode("errorifexists").parquet(path)
         return path
 
 

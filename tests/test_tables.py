@@ -34,12 +34,13 @@ def test_unfinished_version_is_invisible(spark, scratch):
     assert table.write(spark.createDataFrame([(5,)], "x long")).endswith("version-000003")
 
 
-def test_write_version_is_idempotent(spark, scratch):
+def test_write_version_retries_add_attempts_without_overwriting(spark, scratch):
     table = SnapshotTable(spark, f"{scratch}/t")
-    table.write_version(spark.createDataFrame([(1,)], "x long"), 4)
-    table.write_version(spark.createDataFrame([(2,)], "x long"), 4)
-    assert table.versions() == [4] and rows(table.read()) == [(2,)]
-    assert table.latest_before(4) is None and table.latest_before(5).endswith("version-000004")
+    first = table.write_version(spark.createDataFrame([(1,)], "x long"), 4)
+    second = table.write_version(spark.createDataFrame([(1,)], "x long"), 4)
+    assert first != second and os.path.exists(first) and os.path.exists(second)
+    assert table.versions() == [4] and rows(table.read()) == [(1,)]
+    assert table.latest_before(4) is None and "version-000004" in table.latest_before(5)
 
 
 def test_version_log_reads_segments_in_place_and_appends_batches(spark, scratch, small_dir):
@@ -94,10 +95,12 @@ def test_log_cursor_is_kept_per_batch(spark, scratch, small_dir):
     later = log.read().limit(1).withColumn("updated_at", F.lit("2030-01-01 00:00:00").cast("timestamp_ntz"))
     batch = log.append(later)
     assert log.watermark() == dt.datetime(2030, 1, 1)
-    # A cursor file lost between the batch and its cursor is rebuilt from the batch.
-    import shutil
-    shutil.rmtree(log._cursor_path(batch))
-    assert log.watermark() == dt.datetime(2030, 1, 1)
+    # A batch whose cursor was never written (a crash in between) gets one on demand.
+    lost = log._batches.write(later.withColumn("updated_at", F.lit("2031-01-01 00:00:00")
+                                               .cast("timestamp_ntz")))
+    assert log._cursor_path(lost) is None
+    assert log.watermark() == dt.datetime(2031, 1, 1)
+    assert batch in log.batch_paths()
     assert VersionLog(spark, f"{scratch}/none", schemas.STAGED_ORDERS).watermark() == dt.datetime(1970, 1, 1)
 
 
