@@ -188,9 +188,17 @@ def fold_changes(state: DataFrame, feed: DataFrame) -> DataFrame:
     (same ``seq``) are the same event. Delete markers stay in the state with
     their ``seq``, so a smaller-``seq`` update arriving later cannot revive the
     row. Folding is associative, so the feed may be applied in batches.
+
+    Only orders the feed touches are re-ranked: the rest of the state passes
+    through an anti-join (map-side when the touched ids are small enough for
+    Spark to broadcast), so a small feed never re-aggregates a large state.
     """
-    return newest_per_key(state.unionByName(feed_state(feed)), "order_id", "seq", ["deleted"],
-                          undated_newest=False)
+    events = feed_state(feed)
+    touched = events.select("order_id")
+    untouched = state.join(touched, "order_id", "left_anti")
+    affected = state.join(touched, "order_id", "left_semi").unionByName(events)
+    changed = newest_per_key(affected, "order_id", "seq", ["deleted"], undated_newest=False)
+    return untouched.unionByName(changed.select(*state.columns))
 
 
 def live_rows(state: DataFrame) -> DataFrame:
