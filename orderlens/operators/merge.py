@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.status import is_open
-from orderlens.operators.versions import latest_version, newest_per_key
+from orderlens.operators.versions import latest_version, overlay_newest
 
 CUSTOMER_COLUMNS = [f.name for f in schemas.CUSTOMERS.fields]
 PRODUCT_COLUMNS = [f.name for f in schemas.PRODUCTS.fields]
@@ -193,12 +193,8 @@ def fold_changes(state: DataFrame, feed: DataFrame) -> DataFrame:
     through an anti-join (map-side when the touched ids are small enough for
     Spark to broadcast), so a small feed never re-aggregates a large state.
     """
-    events = feed_state(feed)
-    touched = events.select("order_id")
-    untouched = state.join(touched, "order_id", "left_anti")
-    affected = state.join(touched, "order_id", "left_semi").unionByName(events)
-    changed = newest_per_key(affected, "order_id", "seq", ["deleted"], undated_newest=False)
-    return untouched.unionByName(changed.select(*state.columns))
+    return overlay_newest(state, feed_state(feed), "order_id", "seq", ["deleted"],
+                          undated_newest=False)
 
 
 def live_rows(state: DataFrame) -> DataFrame:

@@ -114,12 +114,27 @@ def split_at(staged_orders: DataFrame, as_of: Column) -> tuple[DataFrame, DataFr
     return before, after
 
 
+def overlay_newest(state: DataFrame, delta: DataFrame, key: str, version: str,
+                   ties: list[str], undated_newest: bool = True) -> DataFrame:
+    """Newest row per ``key`` over a state (one row per key) plus new rows.
+
+    Only keys present in ``delta`` are re-ranked; the rest of the state passes
+    through an anti-join, which Spark runs map-side when the delta's keys are
+    small enough to broadcast. Choosing the newest row is associative, so the
+    result equals ranking the state and the delta together.
+    """
+    keys = delta.select(key)
+    untouched = state.join(keys, key, "left_anti")
+    affected = state.join(keys, key, "left_semi").unionByName(delta)
+    changed = newest_per_key(affected, key, version, ties, undated_newest)
+    return untouched.unionByName(changed.select(*state.columns))
+
+
 def merge_current(state: DataFrame, delta: DataFrame, key: str = "order_id",
                   ties: list[str] = ORDER_VERSION_ORDER) -> DataFrame:
     """Fold new versions into a stored current state.
 
-    Choosing the newest version is associative, so the newest of (current
-    state + delta) equals the newest over the whole history; only the state
-    and the delta are read, never the full log.
+    Only the state and the delta are read, never the full log, and only the
+    keys the delta touches are re-ranked.
     """
-    return newest_per_key(state.unionByName(delta), key, "updated_at", ties)
+    return overlay_newest(state, delta, key, "updated_at", ties)

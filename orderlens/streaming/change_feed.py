@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from orderlens import schemas
 from orderlens.functions.time import hour_start
 from orderlens.operators import merge
-from orderlens.operators.versions import newest_per_key
+from orderlens.operators.versions import newest_per_key, overlay_newest
 from orderlens.sources.tables import SnapshotTable
 from orderlens.streaming.common import (
     ChangeBatches,
@@ -158,7 +158,8 @@ def current_orders_from_changes(spark: SparkSession, snapshot: DataFrame,
     state = merge.snapshot_state(snapshot)
     stored = ChangeBatches(changes, _latest_state).read()
     if stored is not None:
-        state = _latest_state(state.unionByName(stored))
+        state = overlay_newest(state, stored.select(*merge.STATE_COLUMNS), "order_id", "seq",
+                               ["deleted"], undated_newest=False)
     return merge.live_rows(state)
 
 
