@@ -151,3 +151,24 @@ def status_durations(staged_orders: DataFrame) -> DataFrame:
     return (per_order.groupBy("status")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("hours").alias("total_hours"))
             .withColumn("avg_hours", F.col("total_hours") / F.col("orders")))
+
+
+def customer_reorder_interval(current_orders: DataFrame) -> DataFrame:
+    """Per customer: orders, distinct order days, mean days between consecutive
+    order days, and the last order day.
+
+    Orders are first reduced to distinct (customer, day) pairs, so the
+    per-customer window holds at most one row per calendar day, however many
+    orders a large customer places. Customers with one order day have a NULL
+    mean; NULL customers and dates are left out.
+    """
+    known = current_orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_day = known.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = per_day.select("customer_id", "order_date", "n",
+                          F.datediff("order_date", F.lag("order_date").over(w)).alias("gap"))
+    return gaps.groupBy("customer_id").agg(
+        F.sum("n").alias("orders"),
+        F.count(F.lit(1)).alias("order_days"),
+        F.avg("gap").alias("mean_days_between"),
+        F.max("order_date").alias("last_order_date"))

@@ -692,3 +692,10 @@ def run_late_version_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _src(spark, tables_dir)
     return quality.late_versions_by_day({"orders": t.staged_orders,
                                          "order_items": t.staged_order_items})
+
+
+def run_customer_reorder_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, order days, mean days between order days, last order day."""
+    current = versions.latest_orders(_src(spark, tables_dir).staged_orders,
+                                     ["order_id", "customer_id", "order_date"])
+    return history.customer_reorder_interval(current)
