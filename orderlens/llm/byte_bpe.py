@@ -25,6 +25,7 @@ _SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SLOTS = 1 << 16
+_WORD_SLOTS = 1 << 16
 _NO_RANK = 2147483647
 
 
@@ -107,12 +108,10 @@ class ByteBpe:
         least = as_many.where(F.col("so_far") <= dictionary).agg(F.min("n")).first()[0]
         known = (counts.where(F.col("n") >= F.lit(least)).repartition("word")
                  .select("word", self.word_ids(F.col("word")).alias("ids")))
-        slot = F.crc32("word").bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
-        found = _table(stored(known, "word-ids").withColumn("slot", slot))
+        found = _table(stored(known, "word-ids"))
 
         def ids(word: Column) -> Column:
-            slot = F.crc32(word).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
-            return F.coalesce(found[slot][word], self.word_ids(word))
+            return F.coalesce(found[_word_slot(word)][word], self.word_ids(word))
 
         return documents.withColumn("ids", F.flatten(F.transform(words, ids)))
 
@@ -122,13 +121,17 @@ class ByteBpe:
         return F.encode(F.array_join(pieces, ""), "ISO-8859-1")
 
 
+def _word_slot(word: Column) -> Column:
+    return F.hash(word).bitwiseAND(F.lit(_WORD_SLOTS - 1))
+
+
 def _table(entries: DataFrame) -> Column:
-    """A literal array of maps from `word` to `ids`, indexed by `slot`."""
+    """A literal array of maps from `word` to `ids`, indexed by the word's slot."""
     spark = entries.sparkSession
     view, name = f"entries_{uuid.uuid4().hex}", f"dictionary_{uuid.uuid4().hex}"
-    slots = entries.groupBy("slot").agg(
+    slots = entries.groupBy(_word_slot(F.col("word")).alias("slot")).agg(
         F.collect_list(F.struct("word", "ids")).alias("entries"))
-    (spark.range(_SLOTS).select(F.col("id").cast("int").alias("slot")).join(slots, "slot", "left")
+    (spark.range(_WORD_SLOTS).select(F.col("id").cast("int").alias("slot")).join(slots, "slot", "left")
      .agg(F.transform(F.sort_array(F.collect_list(F.struct("slot", "entries"))),
                       lambda s: F.map_from_entries(s["entries"])).alias("value"))
      .createOrReplaceTempView(view))
