@@ -30,6 +30,8 @@ OWN_UNIT = 1 / 8192
 ENDINGS = 1024
 #: Counts of words with at least this share are sent to all tasks; others are joined.
 SHARED = 1 / (1 << 22)
+#: Words whose counts a task gathers before it passes them on, and texts taken at a time.
+HELD_WORDS, SLICE = 1 << 20, 1000
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -40,16 +42,36 @@ def _ending_unit(ending: np.ndarray) -> np.ndarray:
     return (mix(ending.astype(np.uint64)) % np.uint64(ENDINGS)).astype(np.int64)
 
 
+def _summed(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row for each word of several counts."""
+    words, endings, n = (np.concatenate(column) for column in zip(*parts))
+    words, at, own = np.unique(words, return_index=True, return_inverse=True)
+    return words, endings[at], np.bincount(own, n).astype(np.int64)
+
+
+def _counted(words: np.ndarray, endings: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(_signed(words)), pa.array(endings), pa.array(n)],
+                                      names=["word", "ending", "n"])
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """`word` (hash), `ending` (its unit if rare) and `n`, over all rows of `texts`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            found = [word_hashes(d, o) for _, _, d, o in text_blocks(batch.column("text"), 1 << 23)]
-            for hashes, _, endings in found:
-                words, at, n = np.unique(hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_signed(words)), pa.array(_ending_unit(endings[at])), pa.array(n)],
-                    names=["word", "ending", "n"])
+            for _, _, data, offsets in text_blocks(batch.column("text")):
+                words, _, endings = word_hashes(data, offsets)
+                words, at, n = np.unique(words, return_index=True, return_counts=True)
+                parts.append((words, _ending_unit(endings[at]), n))
+                held += len(words)
+                if held > HELD_WORDS:
+                    parts = [_summed(parts)]
+                    held = len(parts[0][0])
+                    if held > HELD_WORDS // 2:
+                        yield _counted(*parts.pop())
+                        held = 0
+        if parts:
+            yield _counted(*_summed(parts))
 
     return (texts.select("text").mapInArrow(count, "word long, ending long, n long")
             .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
@@ -88,8 +110,7 @@ def exchange(classes: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.n
 def _chains(units: pa.ListArray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """Units of all texts one after another, and the unit before each (`end` at a start)."""
     values = units.flatten().to_numpy(zero_copy_only=False)
-    previous = np.concatenate([[end], values[:-1]])
-    return values, np.where(previous == end, end, previous)
+    return values, np.concatenate([[end], values])[:-1]
 
 
 def _contexts(texts: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +121,11 @@ def _contexts(texts: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.nda
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * size * CLASSES, np.int64)
         for batch in batches:
-            now, previous = _chains(batch.column("units"), end)
-            total += np.bincount(np.concatenate([
-                previous * CLASSES + shared.value[now],
-                (size + now) * CLASSES + shared.value[previous]]), minlength=len(total))
+            for first in range(0, len(batch), SLICE):
+                now, previous = _chains(batch.column("units").slice(first, SLICE), end)
+                total += np.bincount(previous * CLASSES + shared.value[now], minlength=len(total))
+                total += np.bincount((size + now) * CLASSES + shared.value[previous],
+                                     minlength=len(total))
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
@@ -197,10 +219,14 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     @F.arrow_udf("double")
     def chain_score(units: pa.Array) -> pa.Array:
         classes, step, emission = model.value
-        now, previous = _chains(units, end)
-        text = np.repeat(np.arange(len(units)), np.diff(units.offsets.to_numpy()))
-        value = step[classes[previous], classes[now]] + emission[now]
-        return pa.array(np.bincount(text, value, minlength=len(units)))
+        scores = [np.empty(0)]
+        for first in range(0, len(units), SLICE):
+            part = units.slice(first, SLICE)
+            now, previous = _chains(part, end)
+            text = np.repeat(np.arange(len(part)), np.diff(part.offsets.to_numpy()))
+            value = step[classes[previous], classes[now]] + emission[now]
+            scores.append(np.bincount(text, value, minlength=len(part)))
+        return pa.array(np.concatenate(scores))
 
     others = (encoded.select("row", F.explode("missing").alias("word"))
               .join(vocabulary.where(F.col("n") < SHARED * tokens).select("word", "n"), "word")

@@ -90,7 +90,7 @@ def _mixture(likely: np.ndarray, text: np.ndarray, starts: np.ndarray, allowed:
 def fit(data: np.ndarray, offsets: np.ndarray, models: np.ndarray) -> np.ndarray:
     """Share of each language in each text (rows of zeros for texts without words)."""
     shares = np.zeros((len(offsets) - 1, models.shape[1]), np.float32)
-    if not len(data):
+    if not len(data) or not models.shape[1]:
         return shares
     letters = _LOWER[data] != 32
     new = np.zeros(len(data), bool)

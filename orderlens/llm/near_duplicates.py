@@ -9,8 +9,8 @@ at the time by which nearly all registers are filled; texts with a gap draw on.
 Texts that agree in all registers of a band are candidates. In each band value the
 text with the most candidates leads: the others are compared with it by exact Jaccard
 similarity, and those unlike it get new leaders among themselves until none is left
-uncompared. So a group of thousands of copies costs one comparison for each. Linked
-texts form classes.
+uncompared. So a group of thousands of copies costs about one comparison for each.
+Linked texts form classes.
 """
 
 from __future__ import annotations
@@ -181,26 +181,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(texts.join(first, ["node", "id"], "left_semi")
                   .select("node", _shingle_set("text").alias("set")).dropDuplicates(["node"]), "shingles")
 
-    links, leaders = None, 1
+    links, leaders = left.select("node", F.col("node").alias("leader")).limit(0), 1
     while not left.isEmpty():
         order = Window.partitionBy("band").orderBy(F.desc("fame"), "node")
         leading = stored(left.withColumn("rank", F.row_number().over(order))
                          .where(F.col("rank") <= leaders)
                          .select("band", F.col("node").alias("leader")), "leaders")
-        pairs = stored(left.join(leading, "band").where("node <> leader").select("band", "node", "leader"),
-                       "pairs")
+        pairs = stored(left.join(leading, "band").where("node <> leader")
+                       .select("band", "node", "leader"), "pairs")
         alike = stored(_similar(pairs.select("node", "leader").distinct(), sets), "alike")
-        links = alike if links is None else links.union(alike)
-        done = (pairs.join(alike, ["node", "leader"], "left_semi").select("band", "node")
-                .union(leading.select("band", F.col("leader").alias("node"))))
-        rest = stored(left.join(done.distinct(), ["band", "node"], "left_anti"), "candidates")
-        more = rest.groupBy("band").count().where("count > 1").select("band")
+        links = links.union(alike)
+        # Settled in a band: its leaders, and all that are like one of them.
+        settled = (pairs.join(alike, ["node", "leader"], "left_semi").select("band", "node")
+                   .union(leading.select("band", "leader")).distinct())
+        rest = stored(left.join(settled, ["band", "node"], "left_anti"), "candidates")
+        more = rest.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
         left = stored(rest.join(stored(more, "open-bands"), "band", "left_semi"), "candidates")
-        leaders *= 4
-    if links is None:
-        links = left.select("node", F.col("node").alias("leader"))
-    links = stored(links.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
-                   .distinct(), "links")
+        leaders *= 2
+    links = stored(links.select(F.greatest("node", "leader").alias("a"),
+                                F.least("node", "leader").alias("b")).distinct(), "links")
     degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
               .groupBy("node").agg(F.count("*").alias("links")))
     roots = stored(connected(links).join(degree, "node", "left"), "classes")

@@ -20,7 +20,7 @@ ANCHORS = ("a an and are as at be by for from in is it of on or that the this to
 
 
 def spot_hashes(text: Column, anchors: list[str] = ANCHORS) -> Column:
-    """Sorted distinct chain hashes of a text, as an array of 8 hex digits each.
+    """Sorted distinct chain hashes of a text, an array of numbers below 2^32.
 
     Letter case and signs don't count. A text without a chain (short, empty or null)
     has one hash of the whole text, so equal texts always have equal fingerprints.
@@ -31,10 +31,14 @@ def spot_hashes(text: Column, anchors: list[str] = ANCHORS) -> Column:
     marked = F.regexp_replace(words, f" (?:{'|'.join(anchors)})(?= )", "\x01")
     chains = F.regexp_extract_all(
         marked, F.lit("\x01(?=(\x01* [^ \x01]+\x01* [^ \x01]+))"), 1)
-    hashes = F.array_sort(F.array_distinct(F.transform(
-        chains, lambda c: F.lower(F.lpad(F.hex(F.crc32(F.translate(c, "\x01", ""))), 8, "0")))))
-    whole = F.array(F.substring(F.sha2(text, 256), 1, 8))
-    return let(hashes, lambda h: F.when(F.size(h) > 0, h).otherwise(whole))
+    hashes = F.array_sort(F.array_distinct(
+        F.transform(chains, lambda c: F.crc32(F.translate(c, "\x01", "")))))
+    return let(hashes, lambda h: F.when(F.size(h) > 0, h).otherwise(F.array(F.crc32(text))))
+
+
+def as_text(hashes: Column) -> Column:
+    """A fingerprint as a string: 8 hex digits for each hash."""
+    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
 
 
 def likeness(left: Column, right: Column) -> Column:

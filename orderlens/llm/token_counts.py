@@ -76,7 +76,7 @@ def count_tokens(documents: DataFrame, pieces: list[tuple[str, float]]) -> DataF
     """`documents` with `n_tokens`, the number of tokens of every whole text.
 
     A text is cut at spaces, and each word, with a mark for the space before it, is
-    split by itself; the first word has the mark too. Null and empty texts have no
+    split by itself; a text that starts without a space is read as if it had one. Null and empty texts have no
     tokens. A column `n_tokens` is replaced; other columns stay and are not read.
     """
     shared = documents.sparkSession.sparkContext.broadcast(pieces)
@@ -89,7 +89,7 @@ def count_tokens(documents: DataFrame, pieces: list[tuple[str, float]]) -> DataF
             totals = []
             for text in batch.to_pylist():
                 total = 0
-                for word in text.split(" ") if text else ():
+                for word in text.removeprefix(" ").split(" ") if text else ():
                     pieces = known.get(word)
                     if pieces is None:
                         if len(known) >= KEPT_WORDS:

@@ -44,7 +44,7 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(texts: pa.Array,
-                size: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+                size: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut an array of texts into blocks of about `size` bytes of text, whole texts each.
 
     Yields first row, row after the last, the bytes and the offset of each text in
