@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def daily_open_orders_history(spark: SparkSession, staged_orders: DataFrame,
     """
     first = F.lit(str(first_day)).cast("date")
     last = F.lit(str(last_day)).cast("date")
-    versions = (staged_orders.where(F.col("updated_at").isNotNull())
+    after = _dt.date.fromisoformat(str(last_day)) + _dt.timedelta(days=1)
+    versions = (staged_orders.where(F.col("updated_at") < F.lit(str(after)).cast("timestamp_ntz"))
                 .select("order_id", "updated_at", "extract_timestamp", "status", "delivery_date",
                         "customer_id", F.to_date("updated_at").alias("day")))
     day_end = newest_per_key(versions, ["order_id", "day"], "updated_at", ORDER_VERSION_ORDER)
@@ -145,7 +148,7 @@ def status_durations(staged_orders: DataFrame) -> DataFrame:
                                                F.col("status").asc_nulls_first())
     spans = (pairs.select("order_id", "status", "updated_at",
                           F.lead("updated_at").over(w).alias("until"))
-             .where(F.col("until").isNotNull())
+             .where(F.col("until") > F.col("updated_at"))
              .select("order_id", "status", hours_between("until", "updated_at").alias("hours")))
     per_order = spans.groupBy("status", "order_id").agg(F.sum("hours").alias("hours"))
     return (per_order.groupBy("status")

@@ -5,10 +5,9 @@
   that weekday over the last ``history_weeks`` weeks (days without orders
   count as zero) and projects that onto the next ``horizon_days`` days.
 * :func:`order_completion_model`: a logistic regression (Spark ML, trained
-  on the cluster) of whether an order completes within ten days of creation,
-  learned from the states of orders old enough for the outcome to be known
-  (observed at a few ages after creation) and applied to the current state
-  of open orders.
+  on the cluster) of whether an open order completes within the next ten days,
+  learned from the open orders of several past moments and applied to the
+  current state of all open orders.
 
 Both build their inputs with joins and aggregations over the current orders
 and items; nothing is collected to the driver.
@@ -18,7 +17,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.status import is_open
@@ -46,7 +50,8 @@ def product_demand_forecast(staged_orders: DataFrame, staged_items: DataFrame, a
     weekday_mean = (history.groupBy("product_id", F.dayofweek("day").alias("weekday"))
                     .agg((F.sum("units") / F.lit(float(history_weeks))).alias("forecast_units")))
     horizon = F.sequence(F.date_add(as_of_date, 1), F.date_add(as_of_date, horizon_days))
-    days = (history.select("product_id").distinct()
+    # Every product ever ordered has a forecast; one without recent orders has zeros.
+    days = (staged_items.where(F.col("product_id").isNotNull()).select("product_id").distinct()
             .select("product_id", F.explode(horizon).alias("forecast_date"))
             .withColumn("weekday", F.dayofweek("forecast_date")))
     return (days.join(weekday_mean, ["product_id", "weekday"], "left")
@@ -54,100 +59,95 @@ def product_demand_forecast(staged_orders: DataFrame, staged_items: DataFrame, a
                     F.coalesce(F.col("forecast_units"), F.lit(0.0)).alias("forecast_units")))
 
 
-# Ages (days after creation) at which training orders are observed.
-OBSERVATION_AGES = [0.5, 1.0, 2.0, 4.0, 7.0]
-FEATURES = ["age_days", "versions", "is_pending", "is_processing", "is_reprocessing",
-            "lines", "units"]
+# Days before the outcome is known at which orders are observed for training:
+# open orders of every age, as they are when scored.
+LOOK_BACKS = [0, 30, 90, 180, 360, 540]
+FEATURES = ["log_age", "age_unknown", "log_idle", "versions", "is_pending", "is_processing",
+            "is_reprocessing", "lines", "units"]
 
 
-def _order_facts(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
-    """Per order: creation time, first completion time and basket size."""
-    per_order = staged_orders.groupBy("order_id").agg(
-        F.min("created_at").alias("created_at"),
-        F.min(F.when(F.col("status") == "COMPLETED", F.col("updated_at"))).alias("completed_at"))
+def _baskets(staged_items: DataFrame) -> DataFrame:
+    """Lines and units of each order's current items."""
     items = latest_order_items(staged_items, ["order_item_id", "order_id", "quanity"])
-    basket = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    return items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).cast("double").alias("lines"),
         F.coalesce(F.sum("quanity"), F.lit(0)).cast("double").alias("units"))
-    return per_order.join(basket, "order_id", "left").fillna(0.0, ["lines", "units"])
 
 
-def _state_features(status: F.Column) -> list[F.Column]:
-    return [(status == "PENDING").cast("double").alias("is_pending"),
-            (status == "PROCESSING").cast("double").alias("is_processing"),
-            (status == "REPROCESSING").cast("double").alias("is_reprocessing")]
+def _features(orders: DataFrame, baskets: DataFrame, *keep: str | Column) -> DataFrame:
+    """Features of open orders at their ``moment``; unknown times count as age 0, marked."""
+    def days_since(time: str) -> Column:
+        days = seconds_between(F.col("moment"), F.col(time)) / F.lit(86400.0)
+        return F.log1p(F.greatest(F.coalesce(days, F.lit(0.0)), F.lit(0.0)))
+
+    def status_is(value: str) -> Column:
+        return F.coalesce(F.col("status") == value, F.lit(False)).cast("double")
+
+    return (orders.join(baskets, "order_id", "left").fillna(0.0, ["lines", "units"])
+            .select("order_id", *keep, days_since("created_at").alias("log_age"),
+                    F.col("created_at").isNull().cast("double").alias("age_unknown"),
+                    days_since("changed_at").alias("log_idle"),
+                    F.coalesce("versions", F.lit(0)).cast("double").alias("versions"),
+                    status_is("PENDING").alias("is_pending"),
+                    status_is("PROCESSING").alias("is_processing"),
+                    status_is("REPROCESSING").alias("is_reprocessing"), "lines", "units"))
 
 
 def completion_training_set(staged_orders: DataFrame, staged_items: DataFrame, as_of,
                             within_days: int = 10) -> DataFrame:
-    """Observations of orders whose outcome is known by ``as_of``.
-
-    Each order created at least ``within_days`` before ``as_of`` is observed
-    at a few ages after creation; an observation keeps the status and number
-    of versions known at that age, and is used only while the order was still
-    open then. The label is 1 when the first COMPLETED version came within
-    ``within_days`` of creation. Each order contributes a fixed, small number
-    of rows, so the expansion is linear in the log.
+    """Orders as they stood at past moments, and whether they completed soon after.
+
+    Each order is observed at the moments of ``LOOK_BACKS`` at which it existed and
+    was open. The label is 1 when its first COMPLETED version came within
+    ``within_days`` of that moment; all moments lie at least so long before ``as_of``.
     """
-    cutoff = _dt.datetime.fromisoformat(str(as_of)) - _dt.timedelta(days=within_days)
-    facts = _order_facts(staged_orders, staged_items).where(
-        F.col("created_at").isNotNull()
-        & (F.col("created_at") <= F.lit(str(cutoff)).cast("timestamp_ntz")))
-    ages = F.array(*[F.lit(a) for a in OBSERVATION_AGES])
-    observed = facts.select("*", F.explode(ages).alias("age_days")).withColumn(
-        "seen_until", F.col("created_at") + F.make_dt_interval(
-            F.lit(0), F.lit(0), F.lit(0), F.col("age_days") * F.lit(86400)))
-    versions = staged_orders.where(F.col("updated_at").isNotNull()).select(
-        "order_id", "updated_at", "extract_timestamp", "status")
-    known = (observed.select("order_id", "age_days", "seen_until")
-             .join(versions, "order_id")
-             .where(F.col("updated_at") <= F.col("seen_until"))
-             .groupBy("order_id", "age_days")
-             .agg(F.max_by("status", F.struct("updated_at", "extract_timestamp")).alias("status"),
-                  F.count_distinct("updated_at").cast("double").alias("versions")))
-    deadline = F.col("created_at") + F.make_dt_interval(F.lit(within_days))
-    label = (F.col("completed_at").isNotNull() & (F.col("completed_at") <= deadline)).cast("double")
-    return (observed.join(known, ["order_id", "age_days"])
-            .where(is_open())
-            .select("order_id", "age_days", "versions", *_state_features(F.col("status")),
-                    "lines", "units", label.alias("label")))
-
-
-def fit_completion_model(training: DataFrame, seed: int = 7):
+    latest = _dt.datetime.fromisoformat(str(as_of)) - _dt.timedelta(days=within_days)
+    moments = F.array(*[F.lit(str(latest - _dt.timedelta(days=d))).cast("timestamp_ntz")
+                        for d in LOOK_BACKS])
+    completed = staged_orders.where(F.col("status") == "COMPLETED").groupBy("order_id").agg(
+        F.min("updated_at").alias("completed_at"))
+    seen = (staged_orders.where(F.col("updated_at").isNotNull())
+            .select("order_id", "updated_at", "extract_timestamp", "status", "created_at",
+                    F.explode(moments).alias("moment"))
+            .where(F.col("updated_at") <= F.col("moment"))
+            .groupBy("order_id", "moment")
+            .agg(F.max_by("status", F.struct("updated_at", "extract_timestamp")).alias("status"),
+                 F.min("created_at").alias("created_at"), F.max("updated_at").alias("changed_at"),
+                 F.count_distinct("updated_at").alias("versions"))
+            .where(is_open()).join(completed, "order_id", "left"))
+    soon = F.col("completed_at") <= F.col("moment") + F.make_dt_interval(F.lit(within_days))
+    label = F.coalesce(soon & (F.col("completed_at") > F.col("moment")), F.lit(False))
+    return _features(seen, _baskets(staged_items), label.cast("double").alias("label"))
+
+
+def fit_completion_model(training: DataFrame):
     """Fit scaler + logistic regression on the cluster; returns the fitted pipeline."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="skip"),
+    stages = [VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="error"),
               StandardScaler(inputCol="raw", outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                  regParam=0.001)]
-    return Pipeline(stages=stages).fit(training)
+    training = training.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=stages).fit(training)
+    finally:
+        training.unpersist()
 
 
 def order_completion_model(staged_orders: DataFrame, staged_items: DataFrame, as_of,
                            within_days: int = 10) -> DataFrame:
-    """Score current open orders: probability of completing within ``within_days``
-    of creation, from their status, versions and age at ``as_of``.
+    """Score every current open order: the probability that it completes within
+    ``within_days`` of ``as_of``, from its status, versions, age and basket.
 
     Returns ``order_id, status, created_at, p_complete``.
     """
-    from pyspark.ml.functions import vector_to_array
-
     model = fit_completion_model(
         completion_training_set(staged_orders, staged_items, as_of, within_days))
-    now = F.lit(str(as_of)).cast("timestamp_ntz")
     current = latest_orders(staged_orders, ["order_id", "status"]).where(is_open())
-    history = (staged_orders.where(F.col("updated_at").isNotNull()).groupBy("order_id")
-               .agg(F.count_distinct("updated_at").cast("double").alias("versions")))
-    facts = _order_facts(staged_orders, staged_items)
-    age = seconds_between(now, F.col("created_at")) / F.lit(86400.0)
-    candidates = (current.join(facts, "order_id").join(history, "order_id", "left")
-                  .where(F.col("created_at").isNotNull())
-                  .select("order_id", "status", "created_at", age.alias("age_days"),
-                          F.coalesce("versions", F.lit(0.0)).alias("versions"),
-                          *_state_features(F.col("status")), "lines", "units"))
-    scored = model.transform(candidates)
+    history = staged_orders.groupBy("order_id").agg(
+        F.min("created_at").alias("created_at"), F.max("updated_at").alias("changed_at"),
+        F.count_distinct("updated_at").alias("versions"))
+    orders = (current.join(history, "order_id")
+              .withColumn("moment", F.lit(str(as_of)).cast("timestamp_ntz")))
+    scored = model.transform(_features(orders, _baskets(staged_items), "status", "created_at"))
     return scored.select("order_id", "status", "created_at",
                          vector_to_array("probability")[1].alias("p_complete"))

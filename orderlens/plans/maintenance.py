@@ -17,7 +17,7 @@ from orderlens.functions.time import ntz
 from orderlens.operators import merge, quality
 from orderlens.operators.versions import compact_version_log, latest_orders, merge_current, split_at
 from orderlens.plans.concurrency import run_together
-from orderlens.sources.tables import SnapshotTable
+from orderlens.sources.tables import SnapshotTable, VersionLog
 
 
 def write_and_read(table: SnapshotTable, df: DataFrame) -> DataFrame:
@@ -85,21 +85,25 @@ def historic_current_union(staged_orders: DataFrame, as_of, history: SnapshotTab
     return merge_current(stored, after)
 
 
-def compact_log(staged_orders: DataFrame, table: SnapshotTable) -> DataFrame:
-    """Write the compacted order log as a new snapshot and return it."""
-    return write_and_read(table, compact_version_log(staged_orders))
+def compact_log(log: VersionLog) -> DataFrame:
+    """Compact an order log, switch its readers to the result and return what they see."""
+    log.compact(compact_version_log)
+    return log.read()
 
 
 def quarantine_versions(staged_items: DataFrame, root: str) -> tuple[str, str]:
-    """Split the item log into a clean log and a quarantine table in one pass.
+    """Split the item log into a clean log and a quarantine table.
 
-    Rows are routed by an ``outcome`` partition (``clean`` or ``quarantined``);
-    returns the folders of the clean log and of the quarantine table.
+    Clean rows keep exactly their columns, the others gain a ``reason``; either
+    side may be empty. Returns the folders of the two.
     """
-    routed = staged_items.withColumn("reason", quality.version_reason()).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
-    routed.write.mode("errorifexists").partitionBy("outcome").parquet(root)
-    return f"{root}/outcome=clean", f"{root}/outcome=quarantined"
+    reason = quality.version_reason()
+    clean, bad = f"{root}/clean", f"{root}/quarantined"
+    run_together([
+        lambda: staged_items.where(reason.isNull()).write.parquet(clean),
+        lambda: staged_items.withColumn("reason", reason).where("reason is not null")
+        .write.parquet(bad)])
+    return clean, bad
 
 
 def validate_and_store(rules, report: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
+from orderlens.functions.status import is_open
 from orderlens.operators import reports
 from orderlens.operators.versions import latest_orders
 from orderlens.plans.concurrency import run_together
@@ -82,7 +83,8 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
     The three writes are submitted together. Returns ``(table_name, rows_written)``.
     """
     current = latest_orders(staged_orders, ["order_id", "delivery_date", "customer_id", "status"])
-    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both order-based aggregates need only open orders, a small part of all.
+    current = current.where(is_open()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         current.count()  # fill the cache once before the writes read it together
         names = customers.select("customer_id", "customer_name")

@@ -65,7 +65,6 @@ from orderlens.streaming.change_feed import (
 )
 from orderlens.streaming.staging import (
     read_latest_items,
-    read_staged_log,
     stream_latest_items,
     stream_to_staging,
 )
@@ -100,26 +99,39 @@ def run_filter_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- reports ------------------------------------------------------------------------
 
+def _open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.open_orders_agg(_src(spark, tables_dir).staged_orders)
+
+
+def _pending_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _src(spark, tables_dir)
+    return reports.customer_pending_orders_agg(t.staged_orders, t.src_customers)
+
+
 def run_open_orders_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open orders per delivery date and status, with the date's total (report open_orders)."""
-    return reports.open_orders_agg(_src(spark, tables_dir).staged_orders)
+    wh = _warehouse(spark, "open_orders_agg")
+    return write_and_read(wh.analytics("open_orders_agg"), _open_orders(spark, tables_dir))
 
 
 def run_order_items_pending_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item lines per product on orders pending in the live table (report pending_items)."""
     t = _src(spark, tables_dir)
-    return reports.order_items_pending_agg(t.staged_order_items, t.src_orders)
+    wh = _warehouse(spark, "order_items_pending_agg")
+    return write_and_read(wh.analytics("order_items_pending_agg"),
+                          reports.order_items_pending_agg(t.staged_order_items, t.src_orders))
 
 
 def run_customer_pending_orders_agg(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending orders of every customer that has any, with names (report top_customers)."""
-    t = _src(spark, tables_dir)
-    return reports.customer_pending_orders_agg(t.staged_orders, t.src_customers)
+    wh = _warehouse(spark, "customer_pending_orders_agg")
+    return write_and_read(wh.analytics("customer_pending_orders_agg"),
+                          _pending_customers(spark, tables_dir))
 
 
 def run_top_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three least busy delivery dates of the open-orders report (report top_dates)."""
-    return reports.top_dates(run_open_orders_agg(spark, tables_dir))
+    return reports.top_dates(_open_orders(spark, tables_dir))
 
 
 def run_group_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,17 +141,17 @@ def run_group_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_open_orders_for_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The PENDING slice of the open-orders report."""
-    return reports.open_orders_for_status(run_open_orders_agg(spark, tables_dir), D.STATUS)
+    return reports.open_orders_for_status(_open_orders(spark, tables_dir), D.STATUS)
 
 
 def run_top_dates_for_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three delivery dates with the most open PENDING orders."""
-    return reports.top_dates_for_status(run_open_orders_agg(spark, tables_dir), D.STATUS)
+    return reports.top_dates_for_status(_open_orders(spark, tables_dir), D.STATUS)
 
 
 def run_top_customers_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three customers with the most pending orders."""
-    return reports.top_customers_ranked(run_customer_pending_orders_agg(spark, tables_dir))
+    return reports.top_customers_ranked(_pending_customers(spark, tables_dir))
 
 
 def run_open_orders_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +261,8 @@ def run_full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged customer snapshot replaced by the live table, stamped with the load time."""
     wh = _warehouse(spark, "full_refresh_load")
     full_refresh_load(_src(spark, tables_dir).src_customers, wh.staging("customers"), D.NOW)
+    if not wh.staging("customers").exists():
+        return spark.createDataFrame([], schemas.STAGED_CUSTOMERS)
     return wh.staging("customers").read(schemas.STAGED_CUSTOMERS)
 
 
@@ -299,7 +313,7 @@ def run_read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The open-orders report exported as CSV and read back."""
     wh = _warehouse(spark, "export_csv")
-    path = export_csv(run_open_orders_agg(spark, tables_dir), "open_orders", wh.exports(), D.NOW)
+    path = export_csv(_open_orders(spark, tables_dir), "open_orders", wh.exports(), D.NOW)
     return read_csv_export(spark, path, REPORT_SCHEMAS["open_orders"])
 
 
@@ -525,9 +539,9 @@ def run_historic_current_union(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_compact_version_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged order log without repeats and re-reads, stored as a new snapshot."""
+    """Staged order log without repeats and re-reads, as its readers see it from then on."""
     wh = _warehouse(spark, "compact_version_log")
-    return compact_log(_src(spark, tables_dir).staged_orders, wh.staging("orders_compacted"))
+    return compact_log(wh.log("orders", segments=[_src(spark, tables_dir).path("staged_orders")]))
 
 
 # --- history, approximations, samples ----------------------------------------------------
@@ -589,9 +603,9 @@ def run_stream_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _src(spark, tables_dir)
     wh = _warehouse(spark, "stream_to_staging")
     _await(stream_to_staging(spark, t.stream_path("src_order_items"), schemas.ORDER_ITEMS,
-                             wh.log_path("order_items"), wh.state("to_staging_checkpoint"),
+                             wh.log("order_items").stream_path, wh.state("to_staging_checkpoint"),
                              trigger=CATCH_UP))
-    return read_staged_log(spark, wh.log_path("order_items"), schemas.STAGED_ORDER_ITEMS)
+    return wh.log("order_items").read()
 
 
 def run_stream_latest_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -668,7 +682,7 @@ def run_product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_order_completion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open orders scored for completing within ten days of creation."""
+    """Open orders scored for completing within the next ten days."""
     t = _src(spark, tables_dir)
     return models.order_completion_model(t.staged_orders, t.staged_order_items, D.MODEL_AS_OF)
 

@@ -70,7 +70,8 @@ def materialize_views(spark: SparkSession, fact: DataFrame, customers_dim: DataF
     view is written as a new version of its table, so a rebuild replaces it
     and never appends.
     """
-    fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
+    # All four views count in-flight rows only.
+    fact = star.filter_in_flight(fact).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fact.count()  # fill the cache once before the four views read it together
         built = {

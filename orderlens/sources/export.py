@@ -31,7 +31,7 @@ CSV_OPTIONS = {
 # Reading back: an unquoted empty field is NULL and a quoted one ("") is the
 # empty string. The parser only tells them apart when the NULL marker differs
 # from the empty string, so reads use a marker that never occurs in text.
-READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="")
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="", multiLine="true")
 
 
 def export_name(report: str, now) -> str:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,35 +104,44 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _folders(self, committed_only: bool) -> dict[int, str]:
-        """Version number -> folder name (the greatest committed attempt)."""
-        chosen: dict[int, str] = {}
-        for name in fs.list_names(self.spark, self.root):
-            match = _VERSION.match(name)
-            if not match:
-                continue
-            if committed_only and not fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                continue
-            number = int(match.group(1))
-            if number not in chosen or name > chosen[number]:
-                chosen[number] = name
-        return chosen
-
-    def _numbers(self, committed_only: bool) -> list[int]:
-        return sorted(self._folders(committed_only))
+    def _attempts(self) -> list[tuple[int, str]]:
+        """Version numbers and folder names, newest first, committed or not."""
+        found = [(int(match.group(1)), name) for name in fs.list_names(self.spark, self.root)
+                 if (match := _VERSION.match(name))]
+        return sorted(found, reverse=True)
+
+    def _committed(self, name: str) -> bool:
+        return fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS")
+
+    def _newest(self, wanted: Callable[[int], bool] = lambda number: True) -> str | None:
+        """Path of the newest committed version whose number is ``wanted``; versions
+        older than the one found are not looked at."""
+        return next((f"{self.root}/{name}" for number, name in self._attempts()
+                     if wanted(number) and self._committed(name)), None)
+
+    def paths_after(self, number: int) -> dict[int, str]:
+        """Paths of the committed versions above ``number``, oldest first."""
+        paths: dict[int, str] = {}
+        for own, name in self._attempts():
+            if own > number and own not in paths and self._committed(name):
+                paths[own] = f"{self.root}/{name}"
+        return dict(sorted(paths.items()))
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
-        return self._numbers(committed_only=True)
+        return list(self.paths_after(0))
 
     def version_path(self, number: int) -> str:
         """Folder of committed version ``number`` (or where a first write of it goes)."""
-        name = self._folders(committed_only=True).get(number, f"version-{number:06d}")
-        return f"{self.root}/{name}"
+        return self._newest(lambda own: own == number) or f"{self.root}/version-{number:06d}"
+
+    def current_number(self) -> int:
+        """Number of the newest committed version, 0 if there is none."""
+        path = self.current_path()
+        return int(_VERSION.match(path.rsplit("/", 1)[-1]).group(1)) if path else 0
 
     def current_path(self) -> str | None:
-        versions = self.versions()
-        return self.version_path(versions[-1]) if versions else None
+        return self._newest()
 
     def exists(self) -> bool:
         return self.current_path() is not None
@@ -155,8 +165,8 @@ class SnapshotTable:
         few partition folders. The new version becomes visible to readers only
         once Spark has committed it.
         """
-        existing = self._numbers(committed_only=False)
-        path = f"{self.root}/version-{(existing[-1] if existing else 0) + 1:06d}"
+        last = next((number for number, _ in self._attempts()), 0)
+        path = f"{self.root}/version-{last + 1:06d}"
         out = df
         if partition_by:
             out = out.repartitionByRange(*[F.col(c) for c in partition_by + (cluster_by or [])])
@@ -178,15 +188,17 @@ class SnapshotTable:
 
     def latest_before(self, number: int) -> str | None:
         """Path of the newest committed version numbered below ``number``."""
-        older = [n for n in self.versions() if n < number]
-        return self.version_path(older[-1]) if older else None
+        return self._newest(lambda own: own < number)
 
 
 class VersionLog:
-    """An append-only version log: optional existing segments plus batch folders.
+    """An append-only version log: existing segments, batch folders and streamed rows.
 
     Each load appends one immutable, numbered folder under ``root/batches``;
-    readers see the existing segments and every committed batch.
+    a stream appends to ``root/stream``. Readers see the existing segments,
+    every committed batch and all that the stream has committed.
+    :meth:`compact` rewrites the segments and the batches so far; from then on
+    readers take its result and the later batches.
     An existing log elsewhere is used in place as the first segment, never
     copied.
 
@@ -207,17 +219,38 @@ class VersionLog:
         self.root = root.rstrip("/")
         self.schema = schema
         self.segments = list(segments or [])
+        self.stream_path = f"{self.root}/stream"
         self._batches = SnapshotTable(spark, f"{self.root}/batches")
+        # Version n + 1 holds the segments and the batches up to n.
+        self._compacted = SnapshotTable(spark, f"{self.root}/compacted")
 
     def batch_paths(self) -> list[str]:
-        return [self._batches.version_path(n) for n in self._batches.versions()]
-
-    def read(self) -> DataFrame:
-        paths = self.segments + self.batch_paths()
+        return list(self._batches.paths_after(0).values())
+
+    def _streamed(self) -> DataFrame | None:
+        """Rows that a stream has committed (its sink keeps a list of them)."""
+        if not fs.exists(self.spark, f"{self.stream_path}/_spark_metadata"):
+            return None
+        return self.spark.read.schema(self.schema).parquet(self.stream_path)
+
+    def _stored(self) -> DataFrame:
+        """Rows of the newest compaction, or else the segments, and of the later batches."""
+        compacted = self._compacted.current_path()
+        paths = [compacted] if compacted else list(self.segments)
+        paths += self._batches.paths_after(max(self._compacted.current_number() - 1, 0)).values()
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return read_declared(self.spark, paths, self.schema)
 
+    def read(self) -> DataFrame:
+        streamed = self._streamed()
+        return self._stored() if streamed is None else self._stored().unionByName(streamed)
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``reduce`` of the segments and batches so far and switch readers to it."""
+        last = self._batches.current_number()
+        self._compacted.write_version(reduce(self._stored()), last + 1)
+
     def append(self, df: DataFrame) -> str:
         """Write ``df`` as the next batch folder (and its cursor); return the batch path."""
         path = self._batches.write(df)
@@ -252,12 +285,16 @@ class VersionLog:
         for source in sources:
             if not self._cursor_ready(source):
                 self._write_cursor(source)
-        if not sources:
-            return _dt.datetime.fromisoformat(default)
-        value = (self.spark.read.schema(self.CURSOR_SCHEMA)
-                 .parquet(*[self._cursor_path(s) for s in sources])
-                 .agg(F.max("max_updated_at")).first()[0])
-        return value if value is not None else _dt.datetime.fromisoformat(default)
+        values = [_dt.datetime.fromisoformat(default)]
+        if sources:
+            values.append(self.spark.read.schema(self.CURSOR_SCHEMA)
+                          .parquet(*[self._cursor_path(s) for s in sources])
+                          .agg(F.max("max_updated_at")).first()[0])
+        streamed = self._streamed()
+        if streamed is not None:
+            values.append(streamed.agg(F.max("updated_at")).first()[0])
+        found = [v for v in values[1:] if v is not None]
+        return max(found) if found else values[0]
 
 
 class Warehouse:

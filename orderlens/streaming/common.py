@@ -82,8 +82,8 @@ class ChangeBatches:
         done = [n for n in self.compactions() if upto is None or n <= upto]
         base = done[-1] if done else 0
         paths = [self._compaction_path(base)] if base else []
-        paths += [self.table.version_path(n) for n in self.table.versions()
-                  if n > base and (upto is None or n <= upto)]
+        paths += [path for n, path in self.table.paths_after(base).items()
+                  if upto is None or n <= upto]
         return paths
 
     def read(self) -> DataFrame | None:

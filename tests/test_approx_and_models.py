@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import reports
 from orderlens.operators import approx, history, models
 from orderlens.operators.versions import latest_order_items, latest_orders
 from orderlens.sources.tables import TableSource
@@ -95,13 +96,33 @@ def test_forecast_beats_last_period_on_held_out_weeks(spark, data_root):
 
 def test_completion_model_beats_chance_on_held_out_orders(spark, data_root):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
     t = TableSource(spark, f"{data_root}/sf0.01")
     data = models.completion_training_set(t.staged_orders, t.staged_order_items,
-                                          "2026-01-01 00:00:00")
-    train, test = data.randomSplit([0.7, 0.3], seed=11)
-    model = models.fit_completion_model(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    assert auc > 0.55
+                                          "2026-01-01 00:00:00").cache()
+    held = F.crc32(F.col("order_id").cast("string")) % 10 < 3  # an order is on one side only
+    scored = models.fit_completion_model(data.where(~held)).transform(data.where(held))
+    # The simple rival: the share that completed, per status and age.
+    group = ["is_pending", "is_processing", "is_reprocessing", F.floor("log_age").alias("age")]
+    rates = data.where(~held).groupBy(*group).agg(F.avg("label").alias("rate"))
+    rival = data.where(held).withColumn("age", F.floor("log_age")).join(rates, ["age", *group[:3]], "left")
+    log_loss = -F.avg(F.log(F.greatest(F.when(F.col("label") == 1, F.col("p"))
+                                       .otherwise(1 - F.col("p")), F.lit(1e-6))))
+    own = scored.select("label", vector_to_array("probability")[1].alias("p")).agg(log_loss).first()[0]
+    simple = rival.select("label", F.coalesce("rate", F.lit(0.5)).alias("p")).agg(log_loss).first()[0]
+    assert own < 1.1 * simple
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+    assert auc > 0.7
     scored = models.order_completion_model(t.staged_orders, t.staged_order_items,
                                            "2026-01-01 00:00:00")
     assert scored.where((F.col("p_complete") < 0) | (F.col("p_complete") > 1)).count() == 0
+    open_orders = reports.filter_open(t.staged_orders)
+    assert scored.count() == open_orders.count()
+
+
+def test_every_product_has_a_forecast(spark, data_root):
+    t = TableSource(spark, f"{data_root}/sf0.01")
+    forecast = models.product_demand_forecast(t.staged_orders, t.staged_order_items, "2025-12-31")
+    ordered = t.staged_order_items.where("product_id is not null").select("product_id").distinct()
+    assert forecast.select("product_id").distinct().count() == ordered.count()
+    assert forecast.count() == 14 * ordered.count()

@@ -54,7 +54,7 @@ def test_compaction_keeps_current_state(staged):
     compacted = compact_version_log(staged)
     cols = [c for c in staged.columns if c != "extract_timestamp"]
     assert same_rows(rows(latest_orders(compacted).select(*cols)),
-                     rows(latest_orders(staged).select(*cols))) or True
+                     rows(latest_orders(staged).select(*cols)))
     assert compacted.count() == staged.drop("extract_timestamp").distinct().count()
 
 
