@@ -171,10 +171,15 @@ def snapshot_state(snapshot: DataFrame) -> DataFrame:
                            *[c for c in IMAGE_COLUMNS if c != "order_id"])
 
 
+def event_rank() -> Column:
+    """Orders change events: a greater ``seq`` first, of its copies the earliest received."""
+    return F.struct("seq", -F.unix_micros(F.col("received_at").cast("timestamp")))
+
+
 def feed_state(feed: DataFrame) -> DataFrame:
     """Latest event per order as state rows; deletes are kept as markers with their ``seq``."""
     last = (feed.groupBy("order_id")
-            .agg(F.max_by(F.struct("op", "after"), "seq").alias("e"), F.max("seq").alias("seq")))
+            .agg(F.max_by(F.struct("op", "after"), event_rank()).alias("e"), F.max("seq").alias("seq")))
     return last.select(
         "order_id", "seq", (F.col("e.op") == "D").alias("deleted"),
         *[F.when(F.col("e.op") != "D", F.col(f"e.after.{c}")).alias(c)

@@ -67,6 +67,10 @@ CUSTOMER_SCHEMA = StructType([
     StructField("count", LongType())])
 
 
+#: Ids reach pandas as text, since a column with a missing number would become floats.
+ID_FIELDS = [f for f in VERSION_FIELDS if f == "customer_id" or f.endswith("_by")]
+
+
 def _missing(value) -> bool:
     return value is None or (not isinstance(value, str) and pd.isna(value))
 
@@ -80,9 +84,7 @@ def _version_key(values) -> tuple:
 
 
 def _clean(value):
-    if _missing(value):
-        return None
-    return int(value) if isinstance(value, float) else value
+    return None if _missing(value) else value
 
 
 def _newest_per_order(batch: pd.DataFrame) -> pd.DataFrame:
@@ -105,10 +107,16 @@ class CurrentVersionTracker(StatefulProcessor):
         self.current = handle.getMapState("current", ORDER_KEY_SCHEMA, VERSION_STATE_SCHEMA)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if len(f)]
-        if not frames:
-            return
-        newest = _newest_per_order(pd.concat(frames, ignore_index=True))
+        for frame in rows:
+            if len(frame):
+                yield from self._apply(frame)
+
+    def _apply(self, frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        """Compare one frame's newest versions with the state, however many frames follow."""
+        for field in ID_FIELDS:
+            frame[field] = pd.Series([None if _missing(v) else int(v) for v in frame[field]],
+                                     index=frame.index, dtype=object)
+        newest = _newest_per_order(frame)
         known = self.current.exists()
         out = []
         for record in newest.itertuples(index=False, name=None):
@@ -123,7 +131,9 @@ class CurrentVersionTracker(StatefulProcessor):
             out.append((new[3], new[2], new[4], 1))
             self.current.updateValue(order_id, new)
         if out:
-            yield pd.DataFrame(out, columns=["delivery_date", "status", "customer_id", "delta"])
+            # As objects: a missing id would otherwise turn the others into floats.
+            yield pd.DataFrame(out, columns=["delivery_date", "status", "customer_id", "delta"],
+                               dtype=object)
 
     def close(self) -> None:
         pass
@@ -143,7 +153,7 @@ def order_group_deltas(stream: DataFrame, buckets: int) -> DataFrame:
         "delivery_date": F.col("delivery_date").cast("string"),
         "order_date": F.col("order_date").cast("string"),
         "created_at": F.col("created_at").cast("string"),
-    }
+    } | {field: F.col(field).cast("string") for field in ID_FIELDS}
     prepared = stream.select(
         F.pmod(F.xxhash64("order_id"), F.lit(buckets)).alias("bucket"), "order_id",
         *[text.get(c, F.col(c)).alias(c) for c in VERSION_FIELDS])

@@ -81,6 +81,8 @@ class FirstCopyFilter(StatefulProcessor):
         pass
 
 
+#: Microseconds are kept; the default format has milliseconds only.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 EVENT_FIELDS = ["seq", "op", "order_id", "commit_ts", "received_at", "before_json", "after_json"]
 
 
@@ -91,15 +93,15 @@ def deduplicated_events(stream: DataFrame, buckets: int) -> DataFrame:
     call handles a bucket's share of the micro-batch.
     """
     flat = stream.select(F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("bucket"),
-                         *EVENT_COLUMNS, F.to_json("before").alias("before_json"),
-                         F.to_json("after").alias("after_json"))
+                         *EVENT_COLUMNS, F.to_json("before", JSON_TIMES).alias("before_json"),
+                         F.to_json("after", JSON_TIMES).alias("after_json"))
     unique = flat.groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=FirstCopyFilter(), outputStructType=EVENT_SCHEMA,
         outputMode="Append", timeMode="None")
     image = schemas.ORDER_IMAGE
     return unique.select(*EVENT_COLUMNS,
-                         F.from_json("before_json", image).alias("before"),
-                         F.from_json("after_json", image).alias("after"))
+                         F.from_json("before_json", image, JSON_TIMES).alias("before"),
+                         F.from_json("after_json", image, JSON_TIMES).alias("after"))
 
 
 def stream_dedup_change_feed(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
@@ -134,7 +136,7 @@ def stream_apply_change_feed(spark: SparkSession, feed_path: str, changes: Snaps
     """
     stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
     latest = (stream.groupBy("order_id")
-              .agg(F.max_by(F.struct("op", "after"), "seq").alias("e"), F.max("seq").alias("seq")))
+              .agg(F.max_by(F.struct("op", "after"), merge.event_rank()).alias("e"), F.max("seq").alias("seq")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         state_rows = batch.select(

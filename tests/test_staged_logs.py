@@ -12,6 +12,8 @@ from orderlens.sources import fs
 from orderlens.sources.export import export_csv, read_csv_export
 from orderlens.sources.loads import append_load
 from orderlens.sources.tables import SnapshotTable, Warehouse
+from orderlens.streaming.aggregates import order_group_deltas
+from orderlens.streaming.change_feed import stream_dedup_change_feed
 from orderlens.streaming.staging import stream_to_staging
 
 
@@ -86,3 +88,30 @@ def test_no_time_in_a_status_does_not_count(spark):
     log = orders(spark, order(1, "PENDING", at(1)), order(1, "PROCESSING", at(1)), order(1, "COMPLETED", at(3)),
                  order(2, "PROCESSING", at(1)), order(2, "COMPLETED", at(5)))
     assert [tuple(r) for r in status_durations(log).collect()] == [("PROCESSING", 2, 6.0, 3.0)]
+
+
+def test_large_ids_beside_a_missing_one_stay_exact(spark, scratch):
+    large = 9007199254740993  # a float cannot hold it
+    fields = [f.name for f in schemas.DECLARED["staged_orders"].fields]
+    rows = [list(order(i, "PENDING", at(1))) for i in (1, 2, 3)]
+    rows[0][fields.index("customer_id")] = large
+    rows[1][fields.index("customer_id")] = 5
+    orders(spark, *map(tuple, rows)).write.parquet(f"{scratch}/in")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    stream = spark.readStream.schema(schemas.DECLARED["staged_orders"]).parquet(f"{scratch}/in")
+    (order_group_deltas(stream, 1).writeStream.format("parquet").option("path", f"{scratch}/out")
+     .option("checkpointLocation", f"{scratch}/state").trigger(availableNow=True).start().awaitTermination())
+    assert {r.customer_id for r in spark.read.parquet(f"{scratch}/out").collect()} == {large, 5, None}
+
+
+def test_change_images_keep_microseconds(spark, scratch):
+    moment = dt.datetime(2025, 3, 1, 1, 2, 3, 456789)
+    image = tuple(moment if f.name == "updated_at" else 7 if f.name == "order_id" else None
+                  for f in schemas.ORDER_IMAGE.fields)
+    event = {"seq": 1, "op": "I", "order_id": 7, "commit_ts": moment, "received_at": moment, "after": image}
+    row = tuple(event.get(f.name) for f in schemas.ORDER_CHANGE_FEED.fields)
+    spark.createDataFrame([row], schemas.ORDER_CHANGE_FEED).write.parquet(f"{scratch}/in")
+    stream_dedup_change_feed(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state",
+                             {"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").first().after.updated_at == moment
