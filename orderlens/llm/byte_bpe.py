@@ -93,7 +93,7 @@ class ByteBpe:
         steps = F.sequence(F.lit(1), F.size(pieces))
         return F.aggregate(steps, start, merge, lambda state: state["p"])
 
-    def encode(self, documents: DataFrame, dictionary: int = 1 << 19) -> DataFrame:
+    def encode(self, documents: DataFrame, dictionary: int = 1 << 18) -> DataFrame:
         """`documents` with `ids`, the token ids of the text (an empty array for null).
 
         The most frequent distinct words of all texts, `dictionary` at most, are merged
