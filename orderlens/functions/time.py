@@ -17,9 +17,6 @@ def ntz(value: str | _dt.datetime | _dt.date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def date_lit(value: str | _dt.date) -> Column:
-    return F.lit(str(value)).cast("date")
-
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """``later - earlier`` in seconds as double (NULL if either is NULL)."""

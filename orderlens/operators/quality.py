@@ -16,7 +16,6 @@ from orderlens import schemas
 from orderlens.functions.time import ntz, seconds_between
 from orderlens.operators.versions import latest_orders
 
-RULE_REPORT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
 
 
 def _rule_predicate(column: str, rule: str, limit: int | None) -> Column:

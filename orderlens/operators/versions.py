@@ -11,9 +11,7 @@ leading "version is NULL" flag makes an undated version the newest. The
 aggregate runs partially in every map task, so each task sends at most one
 row per key through the shuffle and a key holding a huge share of all
 versions is reduced before it reaches a single task. It sorts on the key
-alone; on a 4-million-row log it ran about 20% faster than ranking with
-``row_number()`` (which also limits per key before the shuffle). The window
-form, :func:`latest_version`, remains for orders mixing directions.
+alone, unlike ranking with ``row_number()``. The window form, :func:`latest_version`, remains for orders mixing directions.
 """
 
 from __future__ import annotations
