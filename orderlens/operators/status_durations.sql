@@ -6,6 +6,6 @@ spans AS (
   FROM pairs),
 per_order AS (
   SELECT status, order_id, sum(epoch_us(until - updated_at) / 3600000000.0) AS hours
-  FROM spans WHERE until IS NOT NULL GROUP BY status, order_id)
+  FROM spans WHERE until > updated_at GROUP BY status, order_id)
 SELECT status, count(*) AS orders, sum(hours) AS total_hours, sum(hours) / count(*) AS avg_hours
 FROM per_order GROUP BY status
