@@ -9,10 +9,12 @@ strings of the characters 0 to 255, which compare and join like bytes.
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import uuid
 import zlib
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,6 @@ WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SLOTS = 1 << 16
 _WORD_SLOTS = 1 << 16
-_NO_RANK = 2147483647
 
 
 def constant(spark: SparkSession, value: str, kind: str) -> Column:
@@ -34,64 +35,124 @@ def constant(spark: SparkSession, value: str, kind: str) -> Column:
 
     Spark keeps a variable's value in its binary row format, which reaches the tasks
     as one block of bytes; a literal made in place would be sent as single objects.
+    Equal values share one variable.
     """
-    name = f"constant_{uuid.uuid4().hex}"
-    spark.sql(f"DECLARE VARIABLE {name} {kind}")
+    name = f"constant_{hashlib.sha256(f'{kind} {value}'.encode()).hexdigest()}"
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {kind}")
     spark.sql(f"SET VARIABLE {name} = (SELECT from_json(:value, '{kind}'))", {"value": value})
     return F.expr(f"session.{name}")
 
 
+def overlaid(rows: dict[int, list[int]], width: int) -> dict[int, int]:
+    """Where each row of a sparse table starts in one array, so that no used cells collide.
+
+    `rows` has the used columns (below `width`) of each row. Long rows are placed first;
+    places are tried at random in an array of twice the used cells, or more if none fits.
+    """
+    size = width + 2 * sum(map(len, rows.values()))
+    used, starts, random = np.zeros(size, bool), {}, np.random.default_rng(0)
+    for row, columns in sorted(rows.items(), key=lambda r: -len(r[1])):
+        columns = np.array(columns)
+        while row not in starts:
+            tried = random.integers(0, len(used) - width, 32)
+            fits = tried[~used[tried[:, None] + columns].any(1)]
+            if len(fits):
+                starts[row] = int(fits[0])
+                used[fits[0] + columns] = True
+            else:
+                used = np.concatenate([used, np.zeros(size // 64 + 1, bool)])
+    return starts
+
+
 class ByteBpe:
-    """Encoder and decoder for a rank file: lines of a base64 token and its rank."""
+    """Encoder and decoder for a rank file: lines of a base64 token and its rank.
+
+    Every single byte must be a token.
+    """
 
     def __init__(self, spark: SparkSession, lines: list[str]):
         pairs = [line.split() for line in lines if line.strip()]
-        tokens = {int(rank): base64.b64decode(token).decode("latin-1") for token, rank in pairs}
-        # Looking a key up in a map reads it from the start, so the ranks are dealt
-        # into many small maps by the checksum of the token.
+        tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        # Looking a key up in a map reads it from the start, so the tokens are dealt
+        # into many small maps by their checksum.
         slots: list[dict[str, int]] = [{} for _ in range(_SLOTS)]
-        for rank, token in tokens.items():
-            slots[zlib.crc32(token.encode()) % _SLOTS][token] = rank
+        by_rank = [None] * (max(tokens.values()) + 1)
+        for token, rank in tokens.items():
+            name = by_rank[rank] = token.decode("latin-1")
+            slots[zlib.crc32(name.encode()) % _SLOTS][name] = rank
         self._ranks = constant(spark, json.dumps(slots), "array<map<string,int>>")
-        self._tokens = constant(
-            spark, json.dumps([tokens.get(i) for i in range(max(tokens, default=-1) + 1)]),
-            "array<string>")
-
-    def _rank(self, piece: Column) -> Column:
-        slot = F.crc32(piece).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
-        return F.coalesce(self._ranks[slot][piece], F.lit(_NO_RANK))
+        self._tokens = constant(spark, json.dumps(by_rank), "array<string>")
+        self._bytes = constant(spark, json.dumps([tokens[bytes([b])] for b in range(256)]), "array<bigint>")
+
+        # The table of merges: row and column are the ranks of two neighbours, a cell
+        # holds its row and the rank of both joined.
+        self._edge = len(by_rank)  # stands before the first and after the last piece
+        self._bits = (self._edge + 1).bit_length()
+        joined: dict[int, dict[int, int]] = {}
+        for token, rank in tokens.items():
+            for cut in range(1, len(token)):
+                left, right = tokens.get(token[:cut]), tokens.get(token[cut:])
+                if left is not None and right is not None:
+                    joined.setdefault(left, {})[right] = rank
+        starts = overlaid({left: list(row) for left, row in joined.items()}, self._edge + 1)
+        nothing = ((1 << self._bits) - 1) << self._bits
+        cells = [nothing] * (max(starts.values(), default=0) + self._edge + 1)
+        for left, row in joined.items():
+            for right, rank in row.items():
+                cells[starts[left] + right] = left << self._bits | rank
+        self._starts = constant(spark, json.dumps([starts.get(i, 0) for i in range(self._edge + 1)]),
+                                "array<int>")
+        self._cells = constant(spark, json.dumps(cells), "array<bigint>")
+
+    def _pair(self, left: Column, right: Column) -> Column:
+        """Rank of two neighbours joined; the highest number of `_bits` if they can't be."""
+        cell = self._cells[self._starts[left.cast("int")] + right.cast("int")]
+        # Only the own row leaves a number without higher bits.
+        return F.least(cell.bitwiseXOR(F.shiftleft(left, self._bits)), F.lit((1 << self._bits) - 1))
 
     def word_ids(self, word: Column) -> Column:
         """Token ids of one word."""
-        text = F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-        return F.when(self._rank(text) < _NO_RANK, F.array(self._rank(text))).otherwise(
-            F.transform(self._merged(F.split(text, "")), self._rank))
+        def ids(text: Column) -> Column:
+            slot = F.crc32(text).bitwiseAND(F.lit(_SLOTS - 1)).cast("int")
+            return let(self._ranks[slot][text], lambda rank: F.when(rank.isNotNull(), F.array(rank))
+                       .otherwise(self._merged(F.split(text, ""))))
 
-    def _merged(self, pieces: Column) -> Column:
+        return let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), ids)
+
+    def _merged(self, letters: Column) -> Column:
         """Fold: join the leftmost pair of the lowest rank until no pair has a rank.
 
-        The fold carries the pieces `p` and the rank `r` of each piece with its next,
-        so that a merge looks up only the two pairs that it changes.
+        Each piece is one number: from the highest bits on, the rank of the piece joined
+        with its next, its place in the word, and its own rank. So the smallest number is
+        the next merge, and a merge looks up only the two pairs that it changes.
         """
-        def merge(state: Column, _: Column) -> Column:
-            at = F.array_position(state["r"], F.array_min(state["r"])).cast("int")
-            return F.when(F.array_min(state["r"]) == _NO_RANK, state).otherwise(
-                let(at, lambda at: let(
-                    F.concat(state["p"][at - 1], state["p"][at]), lambda new: F.struct(
-                        F.concat(F.slice(state["p"], 1, at - 1), F.array(new),
-                                 F.slice(state["p"], at + 2, F.size(state["p"]))).alias("p"),
-                        F.concat(F.slice(state["r"], 1, F.greatest(at - 2, F.lit(0))),
-                                 F.transform(F.filter(F.array(
-                                     F.concat(F.get(state["p"], at - 2), new),
-                                     F.concat(new, F.get(state["p"], at + 1))),
-                                     lambda pair: pair.isNotNull()), self._rank),
-                                 F.slice(state["r"], at + 2, F.size(state["p"]))).alias("r")))))
-
-        pairs = F.zip_with(F.slice(pieces, 1, F.size(pieces) - 1), F.slice(pieces, 2, F.size(pieces)),
-                           lambda left, right: self._rank(F.concat(left, right)))
-        start = F.struct(pieces.alias("p"), pairs.alias("r"))
-        steps = F.sequence(F.lit(1), F.size(pieces))
-        return F.aggregate(steps, start, merge, lambda state: state["p"])
+        high = 63 - self._bits
+        own, rest = F.lit((1 << self._bits) - 1), F.lit((1 << high) - 1)
+        place = F.lit((1 << high) - (1 << self._bits))
+        done = F.lit(((1 << self._bits) - 1) << high)
+
+        def merge(pieces: Column, _: Column) -> Column:
+            return let(F.array_min(pieces), lambda least: F.when(least >= done, pieces).otherwise(
+                let(F.size(F.filter(pieces, lambda p: p.bitwiseAND(place) <= least.bitwiseAND(place))),
+                    lambda at: join(pieces, least, at))))
+
+        def join(pieces: Column, least: Column, at: Column) -> Column:
+            new, before = F.shiftright(least, high), pieces[at - 2]
+            return F.flatten(F.array(  # much faster than concat
+                F.slice(pieces, F.lit(1), at - 2),
+                F.array(F.shiftleft(self._pair(before.bitwiseAND(own), new), high)
+                        .bitwiseOR(before.bitwiseAND(rest)),
+                        F.shiftleft(self._pair(new, pieces[at + 1].bitwiseAND(own)), high)
+                        .bitwiseOR(least.bitwiseAND(place)).bitwiseOR(new)),
+                F.slice(pieces, at + 2, F.size(pieces))))
+
+        edge = F.array(F.lit(self._edge).cast("long"))
+        ranks = F.concat(edge, F.transform(letters, lambda c: self._bytes[F.ascii(c)]), edge)
+        start = let(ranks, lambda ranks: F.transform(ranks, lambda rank, i: F.shiftleft(
+            self._pair(rank, F.coalesce(F.get(ranks, i + 1), F.lit(self._edge))), high)
+            .bitwiseOR(F.shiftleft(i.cast("long"), self._bits)).bitwiseOR(rank)))
+        return F.aggregate(F.sequence(F.lit(2), F.size(letters)), start, merge, lambda pieces: F.transform(
+            F.slice(pieces, F.lit(2), F.size(pieces) - 2), lambda piece: piece.bitwiseAND(own).cast("int")))
 
     def encode(self, documents: DataFrame, dictionary: int = 1 << 18) -> DataFrame:
         """`documents` with `ids`, the token ids of the text (an empty array for null).
@@ -108,12 +169,16 @@ class ByteBpe:
         least = as_many.where(F.col("so_far") <= dictionary).agg(F.min("n")).first()[0]
         known = (counts.where(F.col("n") >= F.lit(least)).repartition("word")
                  .select("word", self.word_ids(F.col("word")).alias("ids")))
-        found = _table(stored(known, "word-ids"))
+        name = _table(stored(known, "word-ids"))
+        found = F.expr(f"session.{name}")
 
         def ids(word: Column) -> Column:
             return F.coalesce(found[_word_slot(word)][word], self.word_ids(word))
 
-        return documents.withColumn("ids", F.flatten(F.transform(words, ids)))
+        coded = documents.withColumn("ids", F.flatten(F.transform(words, ids)))
+        coded.schema  # resolves the plan, which keeps the value from here on
+        documents.sparkSession.sql(f"DROP TEMPORARY VARIABLE {name}")
+        return coded
 
     def decode(self, ids: Column) -> Column:
         """The bytes of token ids; text in UTF-8 if they came from one."""
@@ -125,8 +190,8 @@ def _word_slot(word: Column) -> Column:
     return F.hash(word).bitwiseAND(F.lit(_WORD_SLOTS - 1))
 
 
-def _table(entries: DataFrame) -> Column:
-    """A literal array of maps from `word` to `ids`, indexed by the word's slot."""
+def _table(entries: DataFrame) -> str:
+    """Name of a new variable: an array of maps from `word` to `ids`, indexed by the word's slot."""
     spark = entries.sparkSession
     view, name = f"entries_{uuid.uuid4().hex}", f"dictionary_{uuid.uuid4().hex}"
     slots = entries.groupBy(_word_slot(F.col("word")).alias("slot")).agg(
@@ -138,4 +203,4 @@ def _table(entries: DataFrame) -> Column:
     spark.sql(f"DECLARE VARIABLE {name} ARRAY<MAP<STRING, ARRAY<INT>>>")
     spark.sql(f"SET VARIABLE {name} = (SELECT value FROM {view})")
     spark.catalog.dropTempView(view)
-    return F.expr(f"session.{name}")
+    return name
