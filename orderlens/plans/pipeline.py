@@ -31,6 +31,9 @@ REPORT_TABLES = {
     "top_customers": "customer_pending_orders_agg",
 }
 
+# Versions of the three tables that each refresh wrote.
+REFRESHES = "refreshes"
+
 REPORT_SCHEMAS = {
     "open_orders": StructType([
         StructField("delivery_date", DateType()), StructField("status", StringType()),
@@ -80,7 +83,8 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
 
     The current orders are computed once and kept (memory, spilling to disk)
     for both order-based aggregates; a lost block is recomputed from lineage.
-    The three writes are submitted together. Returns ``(table_name, rows_written)``.
+    The three writes are submitted together; when all are done, their versions are
+    recorded as one set for the exports. Returns ``(table_name, rows_written)``.
     """
     current = latest_orders(staged_orders, ["order_id", "delivery_date", "customer_id", "status"])
     # Both order-based aggregates need only open orders, a small part of all.
@@ -99,17 +103,30 @@ def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_ite
         def write(table: str, df: DataFrame):
             def task():
                 path = warehouse.analytics(table).write(df)
-                return table, spark.read.parquet(path).count()
+                return table, path.rsplit("/", 1)[-1], spark.read.parquet(path).count()
             return task
 
-        rows = run_together([write(table, df) for table, df in built.items()])
+        written = run_together([write(table, df) for table, df in built.items()])
     finally:
         current.unpersist()
-    return _summary(spark, rows, "table_name string, rows_written bigint")
+    versions = [(table, version) for table, version, _ in written]
+    warehouse.analytics(REFRESHES).write(
+        spark.createDataFrame(versions, "table_name string, version string").coalesce(1))
+    return _summary(spark, [(table, count) for table, _, count in written],
+                    "table_name string, rows_written bigint")
 
 
 def stored_aggregates(warehouse: Warehouse, names: list[str] | None = None) -> dict[str, str]:
-    """Pin the current version path of stored aggregates (one consistent set)."""
+    """Paths of stored aggregates by report name.
+
+    Without ``names``, all three as the newest complete refresh wrote them, so that a
+    refresh running meanwhile can't mix in; with ``names``, the newest version of each.
+    """
+    refreshes = warehouse.analytics(REFRESHES)
+    if names is None and refreshes.exists():
+        versions = {r["table_name"]: r["version"] for r in refreshes.read().collect()}
+        return {report: f"{warehouse.analytics(table).root}/{versions[table]}"
+                for report, table in REPORT_TABLES.items()}
     pinned = {}
     for report in names or list(REPORT_TABLES):
         table = REPORT_TABLES[report]

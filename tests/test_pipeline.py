@@ -81,6 +81,20 @@ def test_refresh_replaces_tables_even_when_empty_and_exports_header_only(spark,
     assert export_all is out
 
 
+def test_exports_never_mix_two_refreshes(spark, scratch, small_dir):
+    t = TableSource(spark, small_dir)
+    wh = Warehouse(spark, scratch)
+    summary = dict(rows(pipeline.refresh_aggregates(spark, t.staged_orders, t.staged_order_items,
+                                                    t.src_orders, t.src_customers, wh)))
+    # A second refresh has stored only its first table so far.
+    wh.analytics("open_orders_agg").write(
+        spark.createDataFrame([], pipeline.REPORT_SCHEMAS["open_orders"]))
+    counts = dict(rows(pipeline.export_all_reports(spark, wh, f"{scratch}/exports", NOW)))
+    assert counts["open_orders"] == summary["open_orders_agg"] > 0
+    assert counts["top_customers"] == summary["customer_pending_orders_agg"]
+    assert pipeline.read_report(spark, wh, "open_orders").count() == 0
+
+
 def test_unknown_report_name_raises(spark, scratch):
     with pytest.raises(KeyError):
         pipeline.read_report(spark, Warehouse(spark, scratch), "nope")
