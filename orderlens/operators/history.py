@@ -96,6 +96,32 @@ def order_fulfilment_time(staged_orders: DataFrame) -> DataFrame:
                     hours_between("completed_at", "created_at").alias("hours_to_complete")))
 
 
+def on_time_delivery_report(staged_orders: DataFrame) -> DataFrame:
+    """Per delivery month: orders completed by their delivery date, late, or not at all.
+
+    An order counts as completed when it first was, even if it was reopened later; its
+    delivery date is that of its newest version. Both come from one aggregate per order.
+    Orders without a delivery date are left out.
+    """
+    newest = F.max(F.struct(F.col("updated_at").isNull(), "updated_at", "extract_timestamp",
+                            "status", "delivery_date", "customer_id"))
+    completed = F.min(F.when(F.col("status") == "COMPLETED", F.col("updated_at")))
+    per_order = (staged_orders.groupBy("order_id")
+                 .agg(newest.alias("newest"), completed.alias("completed_at"))
+                 .select(F.col("newest.delivery_date").alias("delivery_date"),
+                         F.datediff("completed_at", "newest.delivery_date").alias("days_late"))
+                 .where(F.col("delivery_date").isNotNull()))
+    late = F.col("days_late") > 0
+    return (per_order.groupBy(month_start("delivery_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("due"),
+                 F.count_if(F.col("days_late") <= 0).alias("on_time"),
+                 F.count_if(late).alias("late"),
+                 F.count_if(F.col("days_late").isNull()).alias("not_completed"),
+                 F.avg(F.when(late, F.col("days_late"))).alias("mean_days_late"))
+            .select("month", "due", "on_time", "late", "not_completed",
+                    (F.col("on_time") / F.col("due")).alias("on_time_share"), "mean_days_late"))
+
+
 def fulfilment_time_quantiles(fulfilment: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of hours to complete per month of completion.
 

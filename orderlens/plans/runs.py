@@ -562,6 +562,11 @@ def run_order_fulfilment_time(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.order_fulfilment_time(_src(spark, tables_dir).staged_orders)
 
 
+def run_on_time_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders completed on time, late or not at all, per delivery month."""
+    return history.on_time_delivery_report(_src(spark, tables_dir).staged_orders)
+
+
 def run_fulfilment_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of fulfilment hours per month."""
     return history.fulfilment_time_quantiles(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import schemas
-from orderlens.operators import quality, reports, star
+from orderlens.operators import history, quality, reports, star
 from orderlens.operators.versions import latest_orders
 from orderlens.sources.extract import (
     changed_since,
@@ -194,3 +194,22 @@ def test_foreign_key_ignores_nulls(spark):
     parent = spark.createDataFrame([(1,)], "order_id long")
     got = rows(quality.dangling(child, parent, "order_id", "order_id", "order_item_id"))
     assert got == [(2, "order_id", 99)]
+
+
+def test_on_time_delivery_report(spark):
+    log = spark.createDataFrame([
+        (1, "2025-03-10", "COMPLETED", "2025-03-10 23:59:00"),  # on its last day
+        (2, "2025-03-10", "COMPLETED", "2025-03-14 00:00:00"),  # four days late, then reopened
+        (2, "2025-03-10", "PENDING", "2025-03-20 00:00:00"),
+        (3, "2025-03-31", "PENDING", "2025-03-01 00:00:00"),
+        (4, None, "COMPLETED", "2025-03-01 00:00:00"),
+        (5, "2025-04-01", "COMPLETED", None),  # completed at an unknown time
+    ], "order_id long, day string, status string, at string").select(
+        "order_id", F.col("day").cast("date").alias("delivery_date"), "status",
+        F.col("at").cast("timestamp_ntz").alias("updated_at"),
+        F.lit("2025-05-01").cast("timestamp_ntz").alias("extract_timestamp"),
+        F.lit(7).cast("long").alias("customer_id"))
+    found = history.on_time_delivery_report(log.union(log)).orderBy("month").collect()
+    assert [(str(r[0]), *r[1:5], r[6]) for r in found] == [
+        ("2025-03-01", 3, 1, 1, 1, 4.0), ("2025-04-01", 1, 0, 0, 1, None)]
+    assert found[0]["on_time_share"] == 1 / 3
