@@ -5,6 +5,8 @@ shingle's weight; each arrival falls on one of the text's registers, and a regis
 keeps the shingle that reached it first. Two texts agree in a register with the
 probability of their weighted (probability) Jaccard similarity. Drawing stops early,
 at the time by which nearly all registers are filled; texts with a gap draw on.
+A text with repeated shingles has a second set of registers, drawn with equal weights,
+since texts that differ by a line repeated many times are alike only without weights.
 
 Texts that agree in all registers of a band are candidates. In each band value the
 text with the most candidates leads: the others are compared with it by exact Jaccard
@@ -26,7 +28,7 @@ from orderlens.llm.words import PUNCTUATION, mix, text_blocks, word_hashes
 
 SHINGLE = 5
 SIMILAR = 0.8
-#: 32 bands of 7 registers: a pair at 0.8 shares no band in 5 of 10,000 cases.
+#: 32 bands of 7 registers with equal weights: a pair at 0.8 shares none in 5 of 10,000 cases.
 BANDS, ROWS = 32, 7
 _STEPS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -85,20 +87,37 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     return kept
 
 
+def _band_hashes(registers: np.ndarray) -> np.ndarray:
+    """One hash for each band of each text's registers (texts x bands)."""
+    registers = registers.reshape(-1, BANDS, ROWS)
+    band = np.zeros((len(registers), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    for row in range(ROWS):
+        band = mix(band * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, row])
+    return band
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _bands(texts: pa.Array) -> pa.Array:
-    """One hash for each band of a text's registers; none for a text without words."""
+    """Distinct hashes of the bands of a text's registers; none for a text without words.
+
+    Without repeated shingles all weights are 1, and both sets of registers are the same.
+    """
     values, lengths = [], []
     for _, _, data, offsets in text_blocks(texts):
         text, shingle, times = shingles(data, offsets)
         count = len(offsets) - 1
-        registers = signatures(text, shingle, 1 + np.log(times), count).reshape(count, BANDS, ROWS)
-        band = np.zeros((count, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for row in range(ROWS):
-            band = mix(band * np.uint64(0x9E3779B97F4A7C15) + registers[:, :, row])
+        even = _band_hashes(signatures(text, shingle, np.ones(len(text)), count))
         some = np.bincount(text, minlength=count) > 0
-        values.append(band[some].ravel().view(np.int64))
-        lengths.append(some * BANDS)
+        repeats = np.bincount(text, times > 1, minlength=count) > 0
+        own = repeats[text]
+        weighted = _band_hashes(signatures((np.cumsum(repeats) - 1)[text[own]], shingle[own],
+                                           1 + np.log(times[own]), int(repeats.sum())))
+        both = np.concatenate([even, even], 1)
+        both[repeats, BANDS:] = weighted
+        used = np.repeat(some[:, None], 2 * BANDS, 1)
+        used[:, BANDS:] &= both[:, BANDS:] != even
+        values.append(both[used].view(np.int64))
+        lengths.append(used.sum(1))
     ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values)))
 
