@@ -12,7 +12,9 @@ Texts that agree in all registers of a band are candidates. In each band value t
 text with the most candidates leads: the others are compared with it by exact Jaccard
 similarity, and those unlike it get new leaders among themselves until none is left
 uncompared. So a group of thousands of copies costs about one comparison for each.
-Linked texts form classes.
+Linked texts form classes. A text unlike a leader can still be like a text that the leader
+settled. By the triangle inequality for Jaccard distances, only those far enough from the
+leader come into question; the text is compared with them unless its class has the leader.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from orderlens.llm.words import PUNCTUATION, mix, text_blocks, word_hashes
 
 SHINGLE = 5
 SIMILAR = 0.8
+ROUNDING = 1e-9
 #: 32 bands of 7 registers with equal weights: a pair at 0.8 shares none in 5 of 10,000 cases.
 BANDS, ROWS = 32, 7
 _STEPS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -134,15 +137,37 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values)))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (`node`, `leader`) whose shingle sets are alike."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (`node`, `leader`) with the `likeness` of their shingle sets and whether
+    they are `alike`; pairs too far apart to have a common neighbour are left out."""
     both = (pairs.join(sets.withColumnRenamed("set", "own"), "node")
             .join(sets.select(F.col("node").alias("leader"), F.col("set").alias("other")), "leader"))
     common = F.size(F.array_intersect("own", "other"))
     return (both.select("node", "leader", common.alias("common"),
                         (F.size("own") + F.size("other")).alias("sizes"))
-            .where(F.col("common") >= SIMILAR * (F.col("sizes") - F.col("common")))
-            .select("node", "leader"))
+            .select("node", "leader", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("likeness"),
+                    (F.col("common") >= SIMILAR * (F.col("sizes") - F.col("common"))).alias("alike"))
+            .where(F.col("likeness") >= 2 * SIMILAR - 1 - ROUNDING))
+
+
+def _missed_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (`node`, `leader`) between texts unlike a leader and texts like it.
+
+    Only texts whose class (`classes`) lacks the leader are compared.
+    """
+    def class_of(name: str) -> DataFrame:
+        return classes.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+
+    apart = (compared.where("not alike").join(class_of("node"), "node", "left")
+             .join(class_of("leader"), "leader")
+             .where(~F.col("node_root").eqNullSafe(F.col("leader_root")))
+             .select("leader", "node", "likeness"))
+    near = compared.where("alike").select("leader", F.col("node").alias("settled"),
+                                          F.col("likeness").alias("nearness"))
+    pairs = (stored(apart, "apart").join(near, "leader")
+             .where(F.col("nearness") <= F.col("likeness") + (1 - SIMILAR + ROUNDING))
+             .select("node", F.col("settled").alias("leader")).distinct())
+    return _compared(stored(pairs, "pairs"), sets).where("alike").select("node", "leader")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -200,7 +225,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(texts.join(first, ["node", "id"], "left_semi")
                   .select("node", _shingle_set("text").alias("set")).dropDuplicates(["node"]), "shingles")
 
-    links, leaders = left.select("node", F.col("node").alias("leader")).limit(0), 1
+    compared, leaders = None, 1
     while not left.isEmpty():
         order = Window.partitionBy("band").orderBy(F.desc("fame"), "node")
         leading = stored(left.withColumn("rank", F.row_number().over(order))
@@ -208,20 +233,30 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                          .select("band", F.col("node").alias("leader")), "leaders")
         pairs = stored(left.join(leading, "band").where("node <> leader")
                        .select("band", "node", "leader"), "pairs")
-        alike = stored(_similar(pairs.select("node", "leader").distinct(), sets), "alike")
-        links = links.union(alike)
+        found = stored(_compared(pairs.select("node", "leader").distinct(), sets), "compared")
+        compared = found if compared is None else compared.union(found)
         # Settled in a band: its leaders, and all that are like one of them.
-        settled = (pairs.join(alike, ["node", "leader"], "left_semi").select("band", "node")
+        settled = (pairs.join(found.where("alike"), ["node", "leader"], "left_semi").select("band", "node")
                    .union(leading.select("band", "leader")).distinct())
         rest = stored(left.join(settled, ["band", "node"], "left_anti"), "candidates")
         more = rest.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
         left = stored(rest.join(stored(more, "open-bands"), "band", "left_semi"), "candidates")
         leaders *= 2
-    links = stored(links.select(F.greatest("node", "leader").alias("a"),
-                                F.least("node", "leader").alias("b")).distinct(), "links")
+    if compared is None:
+        compared = _compared(left.select("node", F.col("node").alias("leader")), sets)
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
+
+    links = stored(ordered(compared.where("alike")).distinct(), "links")
+    classes = connected(links)
+    missed = stored(ordered(_missed_links(compared, classes, sets)).distinct(), "missed-links")
+    if not missed.isEmpty():
+        links = links.union(missed)
+        classes = connected(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
     degree = (links.select(F.explode(F.array("a", "b")).alias("node"))
               .groupBy("node").agg(F.count("*").alias("links")))
-    roots = stored(connected(links).join(degree, "node", "left"), "classes")
+    roots = stored(classes.join(degree, "node", "left"), "classes")
     placed = stored(rows.drop("bands").join(roots, "node", "left")
                     .withColumn("root", F.coalesce("root", "node")), "placed-documents")
     groups = stored(placed.groupBy("root").agg(
