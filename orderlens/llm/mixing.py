@@ -17,14 +17,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.storage import stored
+from orderlens.llm.storage import stored, text_digest
 
 FEATURES = 1 << 15
 
 
 def predict_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
                     most_labelled: int = 20_000) -> DataFrame:
-    """`doc_id`, `tokens` (words) and `shares`, a probability for each of `domains`.
+    """`doc_id`, `digest` of the text, `tokens` (words) and `shares`, one for each of `domains`.
 
     `labels` has `doc_id` and `domain`. The classifier learns from `most_labelled` of its
     rows at most, picked by a hash of `doc_id`; it then reads every whole text. A domain
@@ -39,21 +39,22 @@ def predict_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
     label = F.coalesce(*(F.when(F.col("domain") == d, F.lit(float(i))) for d, i in number.items()))
     known = stored(documents.select("doc_id", text.alias("text"))
                    .join(F.broadcast(sample), "doc_id").select("text", label.alias("label")), "labelled")
-    rows = documents.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row"))
+    rows = documents.select("doc_id", text.alias("text"), text_digest(text).alias("digest"),
+                            F.monotonically_increasing_id().alias("row"))
     seen = sorted(r[0] for r in known.select("label").distinct().collect())
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}]+")
     terms = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     if len(seen) < 2:
         fixed = F.array(*(F.lit(1.0 if seen == [float(i)] else 0.0) for i in range(len(domains))))
-        return stored(words.transform(rows).select("doc_id", "row", F.size("words").alias("tokens"),
+        return stored(words.transform(rows).select("doc_id", "digest", "row", F.size("words").alias("tokens"),
                                                    fixed.alias("shares")), "domain-shares")
     model = Pipeline(stages=[words, terms, LogisticRegression(
         maxIter=30, regParam=0.001, standardization=False, family="multinomial")]).fit(known)
     shares = vector_to_array("probability")
     all_shares = F.array(*(F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)) for i in range(len(domains))))
     return stored(model.transform(rows)
-                  .select("doc_id", "row", F.size("words").alias("tokens"), shares.alias("p"))
-                  .select("doc_id", "row", "tokens", all_shares.alias("shares")), "domain-shares")
+                  .select("doc_id", "digest", "row", F.size("words").alias("tokens"), shares.alias("p"))
+                  .select("doc_id", "digest", "row", "tokens", all_shares.alias("shares")), "domain-shares")
 
 
 def totals(documents: DataFrame, domains: int, rate: Column | float = 1.0) -> np.ndarray:
@@ -105,5 +106,8 @@ def without_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
     bad = likeliest.isin([domains.index(d) for d in unwanted])
     wanted = totals(scored, len(domains), F.when(bad, 0.0).otherwise(1.0))
     dropped = stored(fit_rates(scored, list(wanted)).where("rate < 0.5").select(
-        F.col("doc_id").alias("dropped_id")).distinct(), "dropped-documents")
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+        F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct(),
+        "dropped-documents")
+    # Ids can be null or repeated, so the text has to be the same too.
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id"))
+                          & (text_digest(F.col("text")) == F.col("dropped_digest")), "left_anti")
