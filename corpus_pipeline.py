@@ -15,8 +15,14 @@ from orderlens.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told."""
-    found = language_mix.language_of(F.col("text"), language_mix.learn(docs))
+    """Keep the documents whose language can be told.
+
+    If no document names its language, none can be learnt: every text with a letter stays.
+    """
+    models = language_mix.learn(docs)
+    if not models.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_mix.language_of(F.col("text"), models)
     return docs.where(found["lang_pred"] != language_mix.UNDETERMINED)
 
 
