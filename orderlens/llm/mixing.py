@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 from orderlens.llm.storage import stored, text_digest
 
 FEATURES = 1 << 15
+MOST_LABELLED = 20_000
+
+
+def _sample(labels: DataFrame, domains: list[str], most_labelled: int) -> DataFrame:
+    """The labelled documents to learn from, each with one of `domains`."""
+    return (labels.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
+            .groupBy("doc_id").agg(F.min("domain").alias("domain"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
 
 
 def predict_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
-                    most_labelled: int = 20_000) -> DataFrame:
+                    most_labelled: int = MOST_LABELLED) -> DataFrame:
     """`doc_id`, `digest` of the text, `tokens` (words) and `shares`, one for each of `domains`.
 
     `labels` has `doc_id` and `domain`. The classifier learns from `most_labelled` of its
@@ -33,9 +41,7 @@ def predict_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     number = {name: i for i, name in enumerate(domains)}
-    sample = (labels.where(F.col("domain").isin(domains) & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.min("domain").alias("domain"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
+    sample = _sample(labels, domains, most_labelled)
     label = F.coalesce(*(F.when(F.col("domain") == d, F.lit(float(i))) for d, i in number.items()))
     known = stored(documents.select("doc_id", text.alias("text"))
                    .join(F.broadcast(sample), "doc_id").select("text", label.alias("label")), "labelled")
@@ -99,8 +105,14 @@ def without_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
     """`documents`, all columns, mixed so that the `unwanted` domains fall away.
 
     The targets are the totals of the documents whose likeliest domain is wanted. A
-    document stays if its rate is nearer to 1 than to 0; none is repeated.
+    document stays if its rate is nearer to 1 than to 0; none is repeated. With labels of
+    fewer than two domains nothing can be learnt: only documents labelled as unwanted go.
     """
+    seen = (_sample(labels, domains, MOST_LABELLED).join(documents.select("doc_id"), "doc_id", "left_semi")
+            .select("domain").distinct())
+    if seen.count() < 2:
+        named = labels.where(F.col("domain").isin(unwanted)).select(F.col("doc_id").alias("dropped_id"))
+        return documents.join(named, F.col("doc_id") == F.col("dropped_id"), "left_anti")
     scored = predict_domains(documents, labels, domains)
     likeliest = F.array_position("shares", F.array_max("shares")) - 1
     bad = likeliest.isin([domains.index(d) for d in unwanted])
