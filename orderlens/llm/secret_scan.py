@@ -27,8 +27,13 @@ FORMS = [
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 RANDOM = "random"
-#: Runs that may be keys: long, with a letter and a digit.
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+#: Runs that may be keys: 20 characters with a letter and a digit, or 16 with capitals, small
+#: letters and digits.
+MAY_BE_KEY = r"^(?:(?=.{20})(?=.*[0-9])(?=.*[A-Za-z])|(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z]))"
+#: Without a digit, 20 characters of which capitals and small letters each make up this share:
+#: names joined from capitalised words have fewer capitals.
+BOTH_CASES = 0.3
 _DIGITS, _LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 #: Alphabets of encodings; a string has the first that holds all its characters.
 ALPHABETS = [
@@ -111,6 +116,12 @@ def randomness(value: Column) -> Column:
     return let(F.struct(places.alias("v"), size.alias("k")), tests)
 
 
+def _may_be_key(span: Column) -> Column:
+    value, length = span["value"], span["length"]
+    capitals, small = (F.length(F.regexp_replace(value, f"[^{c}]", "")) for c in ("A-Z", "a-z"))
+    return value.rlike(MAY_BE_KEY) | ((length >= 20) & (F.least(capitals, small) >= BOTH_CASES * length))
+
+
 def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """`documents` without `text`, with `secrets`: the spans found in every whole text.
 
@@ -122,8 +133,7 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> Da
     text = F.coalesce(F.col("text"), F.lit(""))
     known = F.concat(*(_in_order(_spans(text, *form), i) for i, form in enumerate(FORMS)))
     maybe = F.transform(
-        F.filter(_spans(text, RANDOM, CANDIDATE, 0, 20),
-                 lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")),
+        F.filter(_spans(text, RANDOM, CANDIDATE, 0, 16), _may_be_key),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"),
                            F.floor(F.log2(s["length"])).cast("int").alias("class"),
                            F.greatest(randomness(s["value"]), F.lit(1e-300)).alias("p")))
