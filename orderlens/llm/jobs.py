@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (byte_bpe, class_model, digest_index, language_mix, mixing,
-                           near_duplicates, secret_scan, shards, token_counts)
+from orderlens.llm import (byte_bpe, class_model, digest_index, fill_in_middle, hard_negatives,
+                           language_mix, mixing, near_duplicates, phrase_index, secret_scan, shards,
+                           token_counts)
 
 #: Domains by the labels of documents, and the share of all tokens that each should have.
 DOMAIN_WEIGHTS = {"good": 0.85, "plain": 0.13, "toxic": 0.02}
@@ -115,3 +116,37 @@ def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of all documents, and which one of each stays."""
     return near_duplicates.near_duplicates(read_documents(spark, tables_dir)).drop("digest")
+
+
+def gap_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All texts with their middle moved to the end, and digests of what they restore to."""
+    moved = fill_in_middle.fill_in_middle(read_documents(spark, tables_dir).select("doc_id", "text"))
+    cut = F.col("fim.form") != "plain"
+    return moved.select(
+        "doc_id", F.col("fim.tokens").alias("n"), "fim.form",
+        F.when(cut, F.col("fim.start")).alias("prefix_chars"),
+        F.when(cut, F.col("fim.stop") - F.col("fim.start")).alias("middle_chars"),
+        F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and passages that each document shares with the benchmark."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = phrase_index.contamination(read_documents(spark, tables_dir), items)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, with one label in seven moved on by one.
+
+    Components are compared as whole numbers of 1/256.
+    """
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vector = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+    return hard_negatives.hard_negatives(
+        rows.select("vec_id", label.alias("label"), vector.alias("vector")), F.col("vec_id") % 100 == 0)
