@@ -170,7 +170,9 @@ def _in_reach(anchors: DataFrame, zones: DataFrame, strip: Column) -> DataFrame:
     sent = anchors.withColumn("strip", strip).withColumn(
         "zone_strip", F.explode(F.sequence(F.lit(0), F.lit(zone_strips))))
     strips = sent.agg(F.max("strip")).first()[0] or 0
-    bounds = zones.withColumn("zone_strip", F.pmod(F.hash("block"), F.lit(zone_strips + 1))).withColumn(
+    # Blocks that are read together stay together, so an anchor comes to a slice only once.
+    together = F.hash(F.shiftright("block", SLICE - BLOCK))
+    bounds = zones.withColumn("zone_strip", F.pmod(together, F.lit(zone_strips + 1))).withColumn(
         "strip", F.explode(F.sequence(F.lit(0), F.lit(strips))))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in anchors.schema.fields)
     found = (sent.groupBy("zone_strip", "strip").cogroup(bounds.groupBy("zone_strip", "strip"))

@@ -19,6 +19,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def for_join(table: DataFrame, rows: int = 1 << 18) -> DataFrame:
+    """A stored table as one side of a join: sent whole to every task if it has few rows."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text in UTF-8 as 32 bytes; a null text counts as empty."""
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
