@@ -1,4 +1,7 @@
--- One change event per seq: the earliest-received copy.
-SELECT seq, op, order_id, commit_ts, received_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at, commit_ts, op, order_id) AS rn
-  FROM order_change_feed) t WHERE rn = 1
+-- One change event per seq: the copy received first.
+WITH events AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at, op NULLS FIRST, order_id NULLS FIRST,
+                                 commit_ts NULLS FIRST, before NULLS FIRST, after NULLS FIRST) AS rn
+    FROM order_change_feed) copies WHERE rn = 1)
+SELECT * FROM events

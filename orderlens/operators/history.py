@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.status import PENDING
 from orderlens.functions.time import hours_between, month_start
-from orderlens.functions.versions import ORDER_VERSION_ORDER
+from orderlens.functions.versions import ITEM_VERSION_ORDER, ORDER_VERSION_ORDER
 from orderlens.operators.versions import newest_per_key
 
 
@@ -201,3 +202,68 @@ def customer_reorder_interval(current_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_days"),
         F.avg("gap").alias("mean_days_between"),
         F.max("order_date").alias("last_order_date"))
+
+
+def order_state_history(staged_orders: DataFrame) -> DataFrame:
+    """Every state that an order was in, with its start and end (NULL for the present one).
+
+    A state is a run of versions with the same customer, delivery date and status. Undated
+    versions are ignored; of several at one moment the usual version order picks one. At any
+    moment ``t`` the rows with ``valid_from <= t`` and ``valid_to > t`` or NULL hold each
+    order once, as it stood then.
+    """
+    state = F.struct("customer_id", "delivery_date", "status")
+    order = Window.partitionBy("order_id").orderBy("updated_at", F.struct(
+        "extract_timestamp", "status", "delivery_date", "customer_id"))
+    last = F.lead("updated_at").over(order).eqNullSafe(F.col("updated_at"))
+    by_time = Window.partitionBy("order_id").orderBy("updated_at")
+    # All windows share one shuffle by order.
+    return (staged_orders.where(F.col("updated_at").isNotNull())
+            .select("order_id", "updated_at", "extract_timestamp", "status", "delivery_date", "customer_id")
+            .withColumn("replaced", last).where("not replaced")
+            .withColumn("state", state).withColumn("before", F.lag("state").over(by_time))
+            .where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state")))
+            .select("order_id", "state.*", F.col("updated_at").alias("valid_from"),
+                    F.lead("updated_at").over(by_time).alias("valid_to")))
+
+
+def _daily_intervals(log: DataFrame, key: str, ties: list[str], last_day: Column) -> DataFrame:
+    """State of each ``key`` at the end of days: valid from day ``start`` up to before ``end``."""
+    dated = log.where(F.col("updated_at").cast("date") <= last_day).withColumn(
+        "start", F.col("updated_at").cast("date"))
+    of_day = newest_per_key(dated, [key, "start"], "updated_at", ties)
+    after = F.lead("start").over(Window.partitionBy(key).orderBy("start"))
+    return of_day.withColumn("end", F.coalesce(after, F.date_add(last_day, 1)))
+
+
+def product_pending_backlog_history(staged_orders: DataFrame, staged_items: DataFrame,
+                                    first_day, last_day) -> DataFrame:
+    """Pending lines and units per product at the end of each day of a range.
+
+    An item is pending while its own interval on an order overlaps an interval in which that
+    order is pending. Each overlap adds its line on its first day and takes it back after its
+    last one; the sums so far are the backlog. So an order that stays pending for a year costs
+    two rows, not one for each day, until the days are filled in per product.
+    """
+    first, last = (F.lit(str(day)).cast("date") for day in (first_day, last_day))
+    orders = _daily_intervals(staged_orders.select("order_id", "updated_at", "extract_timestamp", "status",
+                                                   "delivery_date", "customer_id"),
+                              "order_id", ORDER_VERSION_ORDER, last).where(F.col("status") == PENDING)
+    items = _daily_intervals(staged_items.select("order_item_id", "updated_at", "extract_timestamp",
+                                                 "product_id", "order_id", "quanity"),
+                             "order_item_id", ITEM_VERSION_ORDER, last)
+    spans = items.alias("i").join(orders.alias("o"), "order_id").select(
+        "product_id", F.coalesce("quanity", F.lit(0)).cast("long").alias("units"),
+        F.greatest("i.start", "o.start", first).alias("start"), F.least("i.end", "o.end").alias("end"))
+    turns = F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(F.col("end").alias("day"), F.lit(-1).alias("sign")))
+    changes = (spans.where("start < end").select("product_id", "units", F.inline(turns))
+               .groupBy("product_id", "day")
+               .agg(F.sum("sign").alias("lines"), F.sum(F.col("units") * F.col("sign")).alias("units")))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    levels = changes.select(
+        "product_id", F.sum("units").over(by_day).alias("pending_units"),
+        F.sum("lines").over(by_day).alias("pending_lines"), "day",
+        F.date_sub(F.coalesce(F.lead("day").over(by_day), F.date_add(last, 1)), 1).alias("until"))
+    return levels.where((F.col("pending_lines") > 0) & (F.col("day") <= last)).select(
+        F.explode(F.sequence("day", "until")).alias("day"), "product_id", "pending_units", "pending_lines")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.status import is_open
-from orderlens.operators.versions import latest_version, overlay_newest
+from orderlens.operators.versions import overlay_newest
 
 CUSTOMER_COLUMNS = [f.name for f in schemas.CUSTOMERS.fields]
 PRODUCT_COLUMNS = [f.name for f in schemas.PRODUCTS.fields]
@@ -109,6 +109,34 @@ def upsert_products(products: DataFrame, changes: DataFrame) -> DataFrame:
                           "product_name", fields, update, insert, PRODUCT_COLUMNS)
 
 
+def duplicate_customers(customers: DataFrame) -> DataFrame:
+    """Which customer stays for each one: ``customer_id`` and ``kept_id``, the lowest id.
+
+    Two customers are the same if their names are equal in upper case without blanks at both
+    ends. A name of blanks only is like no other.
+    """
+    name = F.upper(F.trim("customer_name"))
+    # A blank name is replaced by the id, which no trimmed name in this form can be.
+    match = F.when(name == "", F.concat(F.lit(" "), F.col("customer_id").cast("string"))).otherwise(name)
+    named = customers.select("customer_id", match.alias("match"))
+    kept = named.groupBy("match").agg(F.min("customer_id").alias("kept_id"))
+    return named.join(kept, "match").select("customer_id", "kept_id")
+
+
+def pending_orders_of_merged(customers: DataFrame, kept: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Per customer that stays: its name, the customers merged into it, their pending orders.
+
+    Orders are counted per customer before they are added up, so a customer with very many
+    orders is reduced first.
+    """
+    pending = (current_orders.where(F.col("status") == "PENDING").groupBy("customer_id")
+               .agg(F.count(F.lit(1)).alias("orders")))
+    groups = kept.join(pending, "customer_id", "left").groupBy(F.col("kept_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("orders"), F.lit(0)).alias("pending_orders"))
+    return groups.join(customers.select("customer_id", "customer_name"), "customer_id").select(
+        "customer_id", "customer_name", "customers", "pending_orders")
+
+
 def apply_order_requests(orders: DataFrame, requests: DataFrame,
                          delivery_days: int = schemas.DELIVERY_DAYS) -> DataFrame:
     """Apply order status requests (M3).
@@ -151,57 +179,56 @@ def apply_order_requests(orders: DataFrame, requests: DataFrame,
     return changed.unionByName(opened)
 
 
-# --- change feed -----------------------------------------------------------------
+# --- change feeds ----------------------------------------------------------------
+#
+# A feed has one event per ``seq``, sent once or more. The functions below serve the feeds
+# of orders and of order items; ``key`` names the column with the row's id.
 
-STATE_COLUMNS = ["order_id", "seq", "deleted"] + [c for c in IMAGE_COLUMNS if c != "order_id"]
 
+def first_copies(feed: DataFrame) -> DataFrame:
+    """One row per ``seq``: the copy that was received first, whole."""
+    rest = [c for c in feed.columns if c != "seq"]
+    return (feed.groupBy("seq")
+            .agg(F.min_by(F.struct(*rest), F.struct("received_at", *[c for c in rest if c != "received_at"]))
+                 .alias("first"))
+            .select("seq", "first.*").select(*feed.columns))
 
-def dedup_change_feed(feed: DataFrame) -> DataFrame:
-    """One row per ``seq``: the copy that arrived first (earliest ``received_at``)."""
-    return latest_version(feed, "seq", [F.col("received_at").asc_nulls_last(),
-                                        F.col("commit_ts").asc_nulls_last(),
-                                        F.col("op").asc_nulls_last(),
-                                        F.col("order_id").asc_nulls_last()])
 
+def image_columns(feed: DataFrame, key: str) -> list[str]:
+    return [name for name in feed.schema["after"].dataType.names if name != key]
 
-def snapshot_state(snapshot: DataFrame) -> DataFrame:
-    """Change-feed state of a plain snapshot: no sequence number, nothing deleted."""
-    return snapshot.select("order_id", F.lit(None).cast("bigint").alias("seq"),
-                           F.lit(False).alias("deleted"),
-                           *[c for c in IMAGE_COLUMNS if c != "order_id"])
 
-
-def event_rank() -> Column:
-    """Orders change events: a greater ``seq`` first, of its copies the earliest received."""
-    return F.struct("seq", -F.unix_micros(F.col("received_at").cast("timestamp")))
+def snapshot_state(snapshot: DataFrame, key: str = "order_id",
+                   columns: list[str] | None = None) -> DataFrame:
+    """Change-feed state of a plain snapshot: no sequence number, nothing deleted."""
+    return snapshot.select(key, F.lit(None).cast("bigint").alias("seq"), F.lit(False).alias("deleted"),
+                           *[c for c in columns or IMAGE_COLUMNS if c != key])
 
 
-def feed_state(feed: DataFrame) -> DataFrame:
-    """Latest event per order as state rows; deletes are kept as markers with their ``seq``."""
-    last = (feed.groupBy("order_id")
-            .agg(F.max_by(F.struct("op", "after"), event_rank()).alias("e"), F.max("seq").alias("seq")))
-    return last.select(
-        "order_id", "seq", (F.col("e.op") == "D").alias("deleted"),
-        *[F.when(F.col("e.op") != "D", F.col(f"e.after.{c}")).alias(c)
-          for c in IMAGE_COLUMNS if c != "order_id"])
+def feed_state(feed: DataFrame, key: str = "order_id") -> DataFrame:
+    """Latest event per row id as state rows; deletes are kept as markers with their ``seq``."""
+    last = (first_copies(feed).groupBy(key)
+            .agg(F.max_by(F.struct("op", "after"), "seq").alias("e"), F.max("seq").alias("seq")))
+    return last.select(key, "seq", (F.col("e.op") == "D").alias("deleted"),
+                       *[F.when(F.col("e.op") != "D", F.col(f"e.after.{c}")).alias(c)
+                         for c in image_columns(feed, key)])
 
 
-def fold_changes(state: DataFrame, feed: DataFrame) -> DataFrame:
-    """Fold change events into a state; per order the greatest ``seq`` decides (R3).
+def fold_changes(state: DataFrame, feed: DataFrame, key: str = "order_id") -> DataFrame:
+    """Fold change events into a state; per row id the greatest ``seq`` decides (R3).
 
-    Snapshot rows carry a NULL ``seq`` and lose to any event. Redelivered events
-    (same ``seq``) are the same event. Delete markers stay in the state with
+    Snapshot rows carry a NULL ``seq`` and lose to any event. Copies of an event are merged
+    first, also if they name different rows. Delete markers stay in the state with
     their ``seq``, so a smaller-``seq`` update arriving later cannot revive the
     row. Folding is associative, so the feed may be applied in batches.
 
-    Only orders the feed touches are re-ranked: the rest of the state passes
+    Only rows the feed touches are re-ranked: the rest of the state passes
     through an anti-join (map-side when the touched ids are small enough for
     Spark to broadcast), so a small feed never re-aggregates a large state.
     """
-    return overlay_newest(state, feed_state(feed), "order_id", "seq", ["deleted"],
-                          undated_newest=False)
+    return overlay_newest(state, feed_state(feed, key), key, "seq", ["deleted"], undated_newest=False)
 
 
 def live_rows(state: DataFrame) -> DataFrame:
-    """Rows of a change-feed state that are not deleted, in the order image's columns."""
-    return state.where(~F.col("deleted")).select(*IMAGE_COLUMNS)
+    """Rows of a change-feed state that are not deleted."""
+    return state.where(~F.col("deleted")).drop("seq", "deleted")

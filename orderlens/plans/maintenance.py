@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.functions.time import ntz
 from orderlens.operators import merge, quality
-from orderlens.operators.versions import compact_version_log, latest_orders, merge_current, split_at
+from orderlens.operators.versions import (
+    compact_version_log,
+    latest_order_items,
+    latest_orders,
+    merge_current,
+    split_at,
+)
 from orderlens.plans.concurrency import run_together
 from orderlens.sources.tables import SnapshotTable, VersionLog
+from orderlens.streaming.change_feed import current_rows, event_batches
 
 
 def write_and_read(table: SnapshotTable, df: DataFrame) -> DataFrame:
@@ -35,7 +42,34 @@ def apply_change_feed(snapshot: DataFrame, feed: DataFrame, state: SnapshotTable
     """
     base = state.read() if state.exists() else merge.snapshot_state(snapshot)
     stored = write_and_read(state, merge.fold_changes(base, feed))
-    return merge.live_rows(stored)
+    return merge.live_rows(stored).select(*merge.IMAGE_COLUMNS)
+
+
+def stage_item_changes(feed: DataFrame, events: SnapshotTable) -> int:
+    """Store the events of an item change feed, deletes included, and return how many are new.
+
+    An event that is stored already, or a later copy of it, is left out, so a load can be
+    repeated. A copy that was received before the stored one is added and counts from then on.
+    """
+    new = merge.first_copies(feed)
+    known = event_batches(events).read()
+    if known is not None:
+        new = new.join(known.select("seq", F.col("received_at").alias("known_at")), "seq", "left").where(
+            F.col("known_at").isNull() | (F.col("received_at") < F.col("known_at"))).drop("known_at")
+    new = new.persist()
+    try:
+        count = new.count()
+        if count:
+            events.write(new)
+    finally:
+        new.unpersist()
+    return count
+
+
+def current_items(staged_items: DataFrame, events: DataFrame) -> DataFrame:
+    """Current items of the staged log after the staged changes: deleted items are gone."""
+    columns = ["order_item_id", *merge.image_columns(events, "order_item_id")]
+    return current_rows(latest_order_items(staged_items, columns), events, "order_item_id")
 
 
 def replay_daily_customer_updates(spark: SparkSession, customers: DataFrame, changes: DataFrame,

@@ -11,16 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens import schemas
-from orderlens.operators import approx, history, merge, models, quality, reports, star, versions
+from orderlens.operators import approx, baskets, history, merge, models, quality, reports, star, versions
 from orderlens.plans import defaults as D
 from orderlens.plans.maintenance import (
     apply_change_feed,
     build_current_state,
     compact_log,
+    current_items,
     historic_current_union,
     merge_delta_into_current,
     quarantine_versions,
     replay_daily_customer_updates,
+    stage_item_changes,
     validate_and_store,
     write_and_read,
 )
@@ -57,12 +59,12 @@ from orderlens.streaming.aggregates import (
     stream_refresh_aggregates,
 )
 from orderlens.streaming.change_feed import (
-    current_orders_from_changes,
-    read_commits_per_hour,
-    stream_apply_change_feed,
-    stream_commits_per_hour,
-    stream_dedup_change_feed,
+    commits_per_hour,
+    current_rows,
+    stored_events,
+    stream_change_events,
 )
+from orderlens.streaming.pending_items import PendingItems, stream_pending_items
 from orderlens.streaming.staging import (
     read_latest_items,
     stream_latest_items,
@@ -506,8 +508,27 @@ def run_apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dedup_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change events once per seq, the earliest-received copy."""
-    return merge.dedup_change_feed(_src(spark, tables_dir).order_change_feed).select(
-        "seq", "op", "order_id", "commit_ts", "received_at")
+    return merge.first_copies(_src(spark, tables_dir).order_change_feed)
+
+
+def run_stage_item_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current items after staging the item change feed: deleted items are gone."""
+    t = _src(spark, tables_dir)
+    events = _warehouse(spark, "stage_item_changes").state_table("order_item_events")
+    stage_item_changes(t.order_item_change_feed, events)
+    stored = stored_events(events, schemas.ORDER_ITEM_CHANGE_FEED)
+    return current_items(t.staged_order_items, stored).select(
+        "order_item_id", "order_id", "product_id", "quanity", "updated_at")
+
+
+def run_merge_duplicate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers entered twice counted as one, with their pending orders."""
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "merge_duplicate_customers")
+    customers = write_and_read(wh.staging("customers"), merge.upsert_customers(t.src_customers, t.customer_updates))
+    kept = write_and_read(wh.analytics("kept_customers"), merge.duplicate_customers(customers))
+    current = versions.latest_orders(t.staged_orders, ["order_id", "customer_id", "status"])
+    return merge.pending_orders_of_merged(customers, kept, current)
 
 
 def run_replay_daily_customer_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -552,6 +573,24 @@ def run_daily_open_orders_history(spark: SparkSession, tables_dir: str) -> DataF
                                              D.FIRST_DAY, D.LAST_DAY)
 
 
+def run_order_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every order with its start and end, stored."""
+    wh = _warehouse(spark, "order_state_history")
+    return write_and_read(wh.analytics("order_state_history"),
+                          history.order_state_history(_src(spark, tables_dir).staged_orders))
+
+
+def run_product_pending_backlog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending units and lines per product at the end of each day of 2025."""
+    t = _src(spark, tables_dir)
+    return history.product_pending_backlog_history(t.staged_orders, t.staged_order_items, D.FIRST_DAY, D.LAST_DAY)
+
+
+def run_products_ordered_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products held together by two or more orders."""
+    return baskets.products_ordered_together(_src(spark, tables_dir).staged_order_items)
+
+
 def run_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of status changes between consecutive versions."""
     return history.status_transitions(_src(spark, tables_dir).staged_orders)
@@ -636,35 +675,38 @@ def run_stream_refresh_aggregates(spark: SparkSession, tables_dir: str) -> DataF
     return read_open_orders(open_orders)
 
 
+def _streamed_order_events(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    wh = _warehouse(spark, label)
+    events = wh.state_table("order_events")
+    _await(stream_change_events(spark, _src(spark, tables_dir).stream_path("order_change_feed"), events,
+                                wh.state("order_events_checkpoint"), trigger=CATCH_UP))
+    return stored_events(events)
+
+
 def run_stream_apply_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current orders kept by a stream over the change feed."""
-    t = _src(spark, tables_dir)
-    wh = _warehouse(spark, "stream_apply_change_feed")
-    changes = wh.state_table("order_changes")
-    _await(stream_apply_change_feed(spark, t.stream_path("order_change_feed"), changes,
-                                    wh.state("change_feed_checkpoint"), trigger=CATCH_UP))
-    return current_orders_from_changes(spark, t.src_orders, changes)
+    """Current orders from the live snapshot and the streamed change feed."""
+    events = _streamed_order_events(spark, tables_dir, "stream_apply_change_feed")
+    return current_rows(_src(spark, tables_dir).src_orders, events).select(*merge.IMAGE_COLUMNS)
 
 
 def run_stream_dedup_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Change events streamed once per seq."""
-    t = _src(spark, tables_dir)
-    wh = _warehouse(spark, "stream_dedup_change_feed")
-    out = wh.state("unique_events")
-    _await(stream_dedup_change_feed(spark, t.stream_path("order_change_feed"), out,
-                                    wh.state("dedup_checkpoint"), trigger=CATCH_UP))
-    return spark.read.schema(schemas.ORDER_CHANGE_FEED).parquet(out).select(
-        "seq", "op", "order_id", "commit_ts", "received_at")
+    """Change events streamed into a table, each once."""
+    return _streamed_order_events(spark, tables_dir, "stream_dedup_change_feed")
 
 
 def run_stream_commits_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct change events per commit hour and operation, from a stream."""
+    """Change events per commit hour and operation, from a stream."""
+    return commits_per_hour(_streamed_order_events(spark, tables_dir, "stream_commits_per_hour"))
+
+
+def run_stream_pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending item lines per product, from streams of item versions and order changes."""
     t = _src(spark, tables_dir)
-    wh = _warehouse(spark, "stream_commits_per_hour")
-    table = wh.state_table("commits_per_hour")
-    _await(stream_commits_per_hour(spark, t.stream_path("order_change_feed"), table,
-                                   wh.state("commits_checkpoint"), trigger=CATCH_UP))
-    return read_commits_per_hour(table)
+    wh = _warehouse(spark, "stream_pending_items")
+    table = PendingItems(wh, t.src_orders)
+    _await(stream_pending_items(spark, t.stream_path("staged_order_items"), t.stream_path("order_change_feed"),
+                                table, wh.state("pending_items_checkpoint"), trigger=CATCH_UP))
+    return table.read()
 
 
 def run_stream_extract_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,6 +111,29 @@ ORDER_CHANGE_FEED = StructType(
     )
 )
 
+ORDER_ITEM_IMAGE = StructType(
+    _fields(
+        ("order_item_id", LongType()),
+        ("order_id", LongType()),
+        ("product_id", LongType()),
+        ("quanity", IntegerType()),
+        ("updated_at", TS),
+        ("created_at", TS),
+    )
+)
+
+ORDER_ITEM_CHANGE_FEED = StructType(
+    _fields(
+        ("seq", LongType()),
+        ("op", StringType()),
+        ("order_item_id", LongType()),
+        ("commit_ts", TS),
+        ("received_at", TS),
+        ("before", ORDER_ITEM_IMAGE),
+        ("after", ORDER_ITEM_IMAGE),
+    )
+)
+
 CUSTOMER_UPDATES = StructType(
     _fields(
         ("update_id", LongType()),
@@ -156,6 +179,7 @@ DECLARED = {
     "staged_orders": STAGED_ORDERS,
     "staged_order_items": STAGED_ORDER_ITEMS,
     "order_change_feed": ORDER_CHANGE_FEED,
+    "order_item_change_feed": ORDER_ITEM_CHANGE_FEED,
     "customer_updates": CUSTOMER_UPDATES,
     "product_updates": PRODUCT_UPDATES,
     "order_requests": ORDER_REQUESTS,

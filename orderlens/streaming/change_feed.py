@@ -1,198 +1,64 @@
-"""Streaming consumers of the order change feed.
-
-* :func:`stream_dedup_change_feed` passes events through once per ``seq``:
-  the earliest-received copy is kept and its ``seq`` remembered in a map
-  state, so later copies are dropped however late they come.
-* :func:`stream_apply_change_feed` keeps the latest event per order
-  (greatest ``seq``, delete markers included) in the state store and writes
-  the orders each batch touched; the current table is the starting snapshot
-  with those states folded in.
-* :func:`stream_commits_per_hour` counts distinct events per commit hour
-  and operation.
+"""Streaming consumers of change feeds.
+
+One job, :func:`stream_change_events`, appends arriving events to a stored table. It needs
+no stream state: copies of an event are merged when the table is read, and every so many
+batches in storage, so a copy counts as one however late it comes. From the stored events
+follow the deduplicated feed, current rows (with a snapshot to start from) and the number of
+changes per hour.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from orderlens import schemas
 from orderlens.functions.time import hour_start
 from orderlens.operators import merge
-from orderlens.operators.versions import newest_per_key, overlay_newest
 from orderlens.sources.tables import SnapshotTable
-from orderlens.streaming.common import (
-    ChangeBatches,
-    file_stream,
-    previous_version,
-    read_latest,
-    start,
-    state_buckets,
-)
+from orderlens.streaming.common import ChangeBatches, file_stream, start
 
 EVERY_MINUTE = {"processingTime": "60 seconds"}
 
-COMMITS_SCHEMA = StructType([
-    StructField("window_start", TimestampNTZType()), StructField("op", StringType()),
-    StructField("changes", LongType())])
-
-EVENT_COLUMNS = ["seq", "op", "order_id", "commit_ts", "received_at"]
-EVENT_SCHEMA = ("seq long, op string, order_id long, commit_ts timestamp_ntz, "
-                "received_at timestamp_ntz, before_json string, after_json string")
-
-
-SEQ_KEY_SCHEMA = StructType([StructField("seq", LongType())])
-SEEN_SCHEMA = StructType([StructField("received_at", StringType())])
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class FirstCopyFilter(StatefulProcessor):
-    """Passes each ``seq`` once: the earliest-received copy in the batch where
-    it first appears; later copies, however late, find it in the map state."""
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", SEQ_KEY_SCHEMA, SEEN_SCHEMA)
+def event_batches(events: SnapshotTable) -> ChangeBatches:
+    return ChangeBatches(events, merge.first_copies)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        frames = [f for f in rows if len(f)]
-        if not frames:
-            return
-        copies = pd.concat(frames, ignore_index=True)
-        first = copies.sort_values(["seq", "received_at", "commit_ts", "op", "order_id"],
-                                   na_position="last", kind="mergesort").drop_duplicates("seq")
-        known = self.seen.exists()
-        keep = []
-        for i, (seq, received) in enumerate(first[["seq", "received_at"]].itertuples(index=False,
-                                                                                     name=None)):
-            if known and self.seen.containsKey((int(seq),)):
-                continue
-            self.seen.updateValue((int(seq),), (str(received),))
-            keep.append(i)
-        if keep:
-            yield first.iloc[keep][list(EVENT_FIELDS)]
 
-    def close(self) -> None:
-        pass
+def stream_change_events(spark: SparkSession, feed_path: str, events: SnapshotTable, checkpoint: str,
+                         schema: StructType = schemas.ORDER_CHANGE_FEED, trigger: dict = EVERY_MINUTE,
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = 100) -> StreamingQuery:
+    """Append the events of a change feed to ``events``, one version per micro-batch.
 
-
-#: Microseconds are kept; the default format has milliseconds only.
-JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-EVENT_FIELDS = ["seq", "op", "order_id", "commit_ts", "received_at", "before_json", "after_json"]
-
-
-def deduplicated_events(stream: DataFrame, buckets: int) -> DataFrame:
-    """Change events once per ``seq``, images carried as JSON through the state step.
-
-    Grouping is by hash bucket of ``seq`` (fixed for a checkpoint), so one
-    call handles a bucket's share of the micro-batch.
+    A retried batch writes the same version again, of which readers take one.
     """
-    flat = stream.select(F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("bucket"),
-                         *EVENT_COLUMNS, F.to_json("before", JSON_TIMES).alias("before_json"),
-                         F.to_json("after", JSON_TIMES).alias("after_json"))
-    unique = flat.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=FirstCopyFilter(), outputStructType=EVENT_SCHEMA,
-        outputMode="Append", timeMode="None")
-    image = schemas.ORDER_IMAGE
-    return unique.select(*EVENT_COLUMNS,
-                         F.from_json("before_json", image, JSON_TIMES).alias("before"),
-                         F.from_json("after_json", image, JSON_TIMES).alias("after"))
-
-
-def stream_dedup_change_feed(spark: SparkSession, feed_path: str, out_path: str, checkpoint: str,
-                             trigger: dict = EVERY_MINUTE,
-                             max_files_per_trigger: int | None = None,
-                             buckets: int | None = None) -> StreamingQuery:
-    """Append each distinct event once to ``out_path`` (exactly once via the file sink)."""
-    # The seen sequence numbers live in a map state, which needs the RocksDB store.
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
-    unique = deduplicated_events(stream, state_buckets(spark, checkpoint, buckets))
-    writer = (unique.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    return start(writer, trigger)
-
-
-def _latest_state(rows: DataFrame) -> DataFrame:
-    return newest_per_key(rows.select(*merge.STATE_COLUMNS), "order_id", "seq", ["deleted"],
-                          undated_newest=False)
-
-
-def stream_apply_change_feed(spark: SparkSession, feed_path: str, changes: SnapshotTable,
-                             checkpoint: str, trigger: dict = EVERY_MINUTE,
-                             max_files_per_trigger: int | None = None,
-                             compact_every: int = 100) -> StreamingQuery:
-    """Keep the latest event per order in state; write touched orders per batch.
-
-    The aggregate is a ``max_by`` on ``seq`` per order, so redelivered events
-    change nothing and a smaller ``seq`` arriving late never replaces a
-    greater one, including a delete. Every ``compact_every`` batches the
-    written batches are folded into one compacted version.
-    """
-    stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
-    latest = (stream.groupBy("order_id")
-              .agg(F.max_by(F.struct("op", "after"), merge.event_rank()).alias("e"), F.max("seq").alias("seq")))
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        state_rows = batch.select(
-            "order_id", "seq", (F.col("e.op") == "D").alias("deleted"),
-            *[F.when(F.col("e.op") != "D", F.col(f"e.after.{c}")).alias(c)
-              for c in merge.IMAGE_COLUMNS if c != "order_id"])
-        changes.write_version(state_rows, batch_id + 1)
+        events.write_version(merge.first_copies(batch), batch_id + 1)
         if compact_every and (batch_id + 1) % compact_every == 0:
-            batches.compact(batch_id + 1)
+            event_batches(events).compact(batch_id + 1)
 
-    batches = ChangeBatches(changes, _latest_state)
-
-    writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    writer = (file_stream(spark, feed_path, schema, max_files_per_trigger).writeStream
+              .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
     return start(writer, trigger)
 
 
-def current_orders_from_changes(spark: SparkSession, snapshot: DataFrame,
-                                changes: SnapshotTable) -> DataFrame:
-    """The snapshot with every committed change batch folded in; deletes hidden."""
-    state = merge.snapshot_state(snapshot)
-    stored = ChangeBatches(changes, _latest_state).read()
-    if stored is not None:
-        state = overlay_newest(state, stored.select(*merge.STATE_COLUMNS), "order_id", "seq",
-                               ["deleted"], undated_newest=False)
-    return merge.live_rows(state)
-
-
-def stream_commits_per_hour(spark: SparkSession, feed_path: str, table: SnapshotTable,
-                            checkpoint: str, trigger: dict = EVERY_MINUTE,
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Distinct events per commit hour and operation, late arrivals included.
+def stored_events(events: SnapshotTable, schema: StructType = schemas.ORDER_CHANGE_FEED,
+                  upto: int | None = None) -> DataFrame:
+    """Every stored event once, whole, as the copy that was received first."""
+    found = event_batches(events).read(upto)
+    return events.spark.createDataFrame([], schema) if found is None else found
 
-    A ``seq`` counts once per (hour, operation): redeliveries are dropped in
-    the state store before counting. The update-mode rows carry each touched
-    group's full count, which replaces the group in the previous version of
-    ``table``.
-    """
-    stream = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
-    counted = (stream.withColumn("window_start", hour_start("commit_ts"))
-               .dropDuplicates(["seq", "window_start", "op"])
-               .groupBy("window_start", "op")
-               .agg(F.count(F.lit(1)).alias("changes")))
-    out_schema = COMMITS_SCHEMA
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = previous_version(table, batch_id, out_schema)
-        merged = batch if previous is None else (
-            previous.join(batch.select("window_start", "op"), ["window_start", "op"], "left_anti")
-            .unionByName(batch))
-        table.write_version(merged, batch_id + 1)
-
-    writer = (counted.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    return start(writer, trigger)
+def current_rows(snapshot: DataFrame, events: DataFrame, key: str = "order_id") -> DataFrame:
+    """The rows of a snapshot after the changes in ``events``; deleted ones are left out."""
+    state = merge.snapshot_state(snapshot, key, merge.image_columns(events, key))
+    return merge.live_rows(merge.fold_changes(state, events, key))
 
 
-def read_commits_per_hour(table: SnapshotTable) -> DataFrame:
-    return read_latest(table, COMMITS_SCHEMA)
+def commits_per_hour(events: DataFrame) -> DataFrame:
+    """Changes per hour of commit and operation."""
+    return (events.groupBy(hour_start("commit_ts").alias("window_start"), "op")
+            .agg(F.count(F.lit(1)).alias("changes")))

@@ -86,9 +86,10 @@ class ChangeBatches:
                   if upto is None or n <= upto]
         return paths
 
-    def read(self) -> DataFrame | None:
-        """One row per key over everything committed so far (None if nothing yet)."""
-        paths = self._paths()
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """One row per key over all batches committed so far, or over those up to ``upto``
+        (None if there are none)."""
+        paths = self._paths(upto)
         if not paths:
             return None
         return self.fold(self.table.spark.read.parquet(*paths))

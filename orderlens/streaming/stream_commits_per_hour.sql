@@ -1,3 +1,7 @@
--- Distinct change events per commit hour and operation.
-SELECT date_trunc('hour', commit_ts) AS window_start, op, count(DISTINCT seq) AS changes
-FROM order_change_feed GROUP BY 1, 2
+-- Change events per commit hour and operation; copies count as one.
+WITH events AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at, op NULLS FIRST, order_id NULLS FIRST,
+                                 commit_ts NULLS FIRST, before NULLS FIRST, after NULLS FIRST) AS rn
+    FROM order_change_feed) copies WHERE rn = 1)
+SELECT date_trunc('hour', commit_ts) AS window_start, op, count(*) AS changes FROM events GROUP BY 1, 2

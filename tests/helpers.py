@@ -39,8 +39,8 @@ def _norm(v):
         return (1, float(v))
     if hasattr(v, "isoformat"):
         return (2, v.isoformat())
-    if isinstance(v, dict):
-        return (3, str(sorted(v.items())))
+    if isinstance(v, (dict, tuple, list)):  # structs are rows in Spark and dicts in DuckDB
+        return (3, str([_norm(x) for x in (v.values() if isinstance(v, dict) else v)]))
     return (4, str(v))
 
 

@@ -13,7 +13,7 @@ from orderlens.sources.export import export_csv, read_csv_export
 from orderlens.sources.loads import append_load
 from orderlens.sources.tables import SnapshotTable, Warehouse
 from orderlens.streaming.aggregates import order_group_deltas
-from orderlens.streaming.change_feed import stream_dedup_change_feed
+from orderlens.streaming.change_feed import stored_events, stream_change_events
 from orderlens.streaming.staging import stream_to_staging
 
 
@@ -112,6 +112,7 @@ def test_change_images_keep_microseconds(spark, scratch):
     event = {"seq": 1, "op": "I", "order_id": 7, "commit_ts": moment, "received_at": moment, "after": image}
     row = tuple(event.get(f.name) for f in schemas.ORDER_CHANGE_FEED.fields)
     spark.createDataFrame([row], schemas.ORDER_CHANGE_FEED).write.parquet(f"{scratch}/in")
-    stream_dedup_change_feed(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state",
-                             {"availableNow": True}).awaitTermination()
-    assert spark.read.parquet(f"{scratch}/out").first().after.updated_at == moment
+    events = SnapshotTable(spark, f"{scratch}/events")
+    stream_change_events(spark, f"{scratch}/in", events, f"{scratch}/state",
+                         trigger={"availableNow": True}).awaitTermination()
+    assert stored_events(events).first().after.updated_at == moment

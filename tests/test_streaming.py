@@ -1,5 +1,6 @@
 """Streams equal their batch counterparts, also across a stop and restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from orderlens import schemas
 from orderlens.operators import merge, reports
 from orderlens.operators.versions import latest_order_items
-from orderlens.sources.tables import SnapshotTable, TableSource
-from orderlens.streaming import aggregates, change_feed, staging
-from tests.helpers import rows, same_rows
+from orderlens.sources.tables import SnapshotTable, TableSource, Warehouse
+from orderlens.streaming import aggregates, change_feed, pending_items, staging
+from tests.helpers import make, rows, same_rows
 
 CATCH_UP = {"availableNow": True}
 
@@ -76,7 +77,6 @@ def test_refresh_aggregates_stream_equals_batch_after_restart(spark, staged_file
 
 def test_group_that_empties_out_disappears(spark, scratch):
     import datetime as dt
-    from tests.helpers import make
     base = dt.datetime(2025, 4, 10, 9, 0)
     d = dt.date(2025, 4, 20)
     inbox = f"{scratch}/inbox"
@@ -107,28 +107,61 @@ def test_change_feed_streams_equal_batch(spark, small_dir, scratch):
     parts = split_into_files(feed, f"{scratch}/parts", 3, "received_at")
     inbox = f"{scratch}/inbox"
     os.makedirs(inbox)
-    changes = SnapshotTable(spark, f"{scratch}/changes")
-    hourly = SnapshotTable(spark, f"{scratch}/hourly")
-    unique = f"{scratch}/unique"
+    events = SnapshotTable(spark, f"{scratch}/events")
     for i, part in enumerate(parts):
         os.rename(part, f"{inbox}/p{i}")
-        run(change_feed.stream_apply_change_feed(spark, f"{inbox}/*", changes,
-                                                 f"{scratch}/ck1", CATCH_UP, compact_every=2))
-        run(change_feed.stream_dedup_change_feed(spark, f"{inbox}/*", unique,
-                                                 f"{scratch}/ck2", CATCH_UP))
-        run(change_feed.stream_commits_per_hour(spark, f"{inbox}/*", hourly,
-                                                f"{scratch}/ck3", CATCH_UP))
-    assert any(n.startswith("compacted-000002") for n in os.listdir(f"{scratch}/changes"))
-    current = change_feed.current_orders_from_changes(spark, t.src_orders, changes)
+        run(change_feed.stream_change_events(spark, f"{inbox}/*", events, f"{scratch}/checkpoint",
+                                             trigger=CATCH_UP, compact_every=2))
+    assert any(n.startswith("compacted-000002") for n in os.listdir(f"{scratch}/events"))
+    stored = change_feed.stored_events(events)
+    assert same_rows(rows(stored), rows(merge.first_copies(feed).select(*stored.columns)))
+    current = change_feed.current_rows(t.src_orders, stored)
     batch = merge.live_rows(merge.fold_changes(merge.snapshot_state(t.src_orders), feed))
     assert same_rows(rows(current), rows(batch))
-    deduped = spark.read.parquet(unique).select(*change_feed.EVENT_COLUMNS)
-    assert same_rows(rows(deduped), rows(merge.dedup_change_feed(feed).select(*change_feed.EVENT_COLUMNS)))
-    expected = (feed.withColumn("h", F.date_trunc("hour", "commit_ts"))
-                .groupBy("h", "op").agg(F.count_distinct("seq")))
-    got = change_feed.read_commits_per_hour(hourly)
-    assert same_rows([(r[0], r[1], r[2]) for r in rows(got)],
-                     [(r[0].replace(tzinfo=None) if r[0] else None, r[1], r[2]) for r in rows(expected)])
+    hourly = rows(change_feed.commits_per_hour(stored))
+    assert sum(r[2] for r in hourly) == feed.select("seq").distinct().count()
+
+
+def event(seq, op, order_id, received, status="PENDING", hour=1):
+    image = tuple({"order_id": order_id, "status": status}.get(f.name) for f in schemas.ORDER_IMAGE.fields)
+    at = dt.datetime(2025, 3, 1, hour)
+    return seq, op, order_id, at, dt.datetime(2025, 3, 2, 0, received), None, None if op == "D" else image
+
+
+def test_copies_of_an_event_that_differ_are_one_event(spark, scratch):
+    """Copies name other orders, hours and operations; the one received first counts, also if it comes last."""
+    batches = [[event(1, "U", 1, 5, "COMPLETED"), event(2, "D", 2, 6, hour=2)],
+               [event(2, "D", 3, 7, hour=3), event(1, "D", 4, 9)],
+               [event(2, "U", 5, 1, "PENDING", hour=4)]]
+    events, inbox = SnapshotTable(spark, f"{scratch}/events"), f"{scratch}/inbox"
+    for number, batch in enumerate(batches):
+        make(spark, schemas.ORDER_CHANGE_FEED, batch).write.parquet(f"{inbox}/{number}")
+        run(change_feed.stream_change_events(spark, f"{inbox}/*", events, f"{scratch}/checkpoint", trigger=CATCH_UP))
+    stored = change_feed.stored_events(events)
+    orders = make(spark, schemas.ORDERS, [tuple({"order_id": i, "status": "PENDING"}.get(f.name)
+                                                for f in schemas.ORDERS.fields) for i in range(1, 5)])
+    current = change_feed.current_rows(orders, stored).select("order_id", "status")
+    assert sorted(rows(current)) == [(1, "COMPLETED"), (2, "PENDING"), (3, "PENDING"), (4, "PENDING"), (5, "PENDING")]
+    assert sorted((r.window_start.hour, r.op, r.changes) for r in change_feed.commits_per_hour(stored).collect()) \
+        == [(1, "U", 1), (4, "U", 1)]
+
+
+@pytest.mark.parametrize("order_first", [True, False])
+def test_pending_items_stream_equals_the_report(spark, small_dir, scratch, order_first):
+    """Both feeds arrive in parts, in either order, with a restart after each part."""
+    t = TableSource(spark, small_dir)
+    items = split_into_files(t.staged_order_items, f"{scratch}/items", 3, F.col("updated_at").desc_nulls_first())
+    events = split_into_files(t.order_change_feed, f"{scratch}/feed", 3, "received_at")
+    for name in ("items", "feed"):
+        os.makedirs(f"{scratch}/in/{name}")
+    table = pending_items.PendingItems(Warehouse(spark, f"{scratch}/wh"), t.src_orders)
+    moves = [("items", p) for p in items] + [("feed", p) for p in events]
+    for i, (name, part) in enumerate(moves[::-1] if order_first else moves):
+        os.rename(part, f"{scratch}/in/{name}/p{i}")
+        run(pending_items.stream_pending_items(spark, f"{scratch}/in/items/*", f"{scratch}/in/feed/*", table,
+                                               f"{scratch}/checkpoint", trigger=CATCH_UP, compact_every=3))
+    live = change_feed.current_rows(t.src_orders, t.order_change_feed)
+    assert same_rows(rows(table.read()), rows(reports.order_items_pending_agg(t.staged_order_items, live)))
 
 
 def test_latest_items_stream_ignores_older_late_versions(spark, small_dir, scratch):
