@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens import schemas
 from orderlens.operators import approx, baskets, history, merge, models, quality, reports, star, versions
 from orderlens.plans import defaults as D
+from orderlens.plans.archive import archive_finished_orders
 from orderlens.plans.maintenance import (
     apply_change_feed,
     build_current_state,
@@ -565,6 +566,14 @@ def run_compact_version_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact_log(wh.log("orders", segments=[_src(spark, tables_dir).path("staged_orders")]))
 
 
+def run_archive_finished_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders finished before 2025 moved to the archive, with the rows that moved."""
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "archive_finished_orders")
+    return archive_finished_orders(wh, wh.log("orders", [t.path("staged_orders")]),
+                                   wh.log("order_items", [t.path("staged_order_items")]), D.AS_OF)
+
+
 # --- history, approximations, samples ----------------------------------------------------
 
 def run_daily_open_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:

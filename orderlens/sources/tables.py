@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from orderlens import schemas
 from orderlens.sources import fs
@@ -135,10 +135,18 @@ class SnapshotTable:
         """Folder of committed version ``number`` (or where a first write of it goes)."""
         return self._newest(lambda own: own == number) or f"{self.root}/version-{number:06d}"
 
+    @staticmethod
+    def number_of(path: str) -> int:
+        return int(_VERSION.match(path.rsplit("/", 1)[-1]).group(1))
+
     def current_number(self) -> int:
         """Number of the newest committed version, 0 if there is none."""
         path = self.current_path()
-        return int(_VERSION.match(path.rsplit("/", 1)[-1]).group(1)) if path else 0
+        return self.number_of(path) if path else 0
+
+    def next_number(self) -> int:
+        """The number after all versions written so far, committed or not."""
+        return max((number for number, _ in self._attempts()), default=0) + 1
 
     def current_path(self) -> str | None:
         return self._newest()
@@ -165,8 +173,7 @@ class SnapshotTable:
         few partition folders. The new version becomes visible to readers only
         once Spark has committed it.
         """
-        last = next((number for number, _ in self._attempts()), 0)
-        path = f"{self.root}/version-{last + 1:06d}"
+        path = f"{self.root}/version-{self.next_number():06d}"
         out = df
         if partition_by:
             out = out.repartitionByRange(*[F.col(c) for c in partition_by + (cluster_by or [])])
@@ -191,110 +198,138 @@ class SnapshotTable:
         return self._newest(lambda own: own < number)
 
 
+class LogBases:
+    """The stored files that each log starts from, and the last batch that they cover.
+
+    Several logs share the table. A change writes all entries anew as one version, so
+    readers see a change of several logs as a whole or not at all. It takes the number after
+    the newest version known when it was prepared: of two changes prepared at the same time
+    the second fails and has to be prepared again.
+    """
+
+    SCHEMA = StructType([StructField("log", StringType()), StructField("path", StringType()),
+                         StructField("batch", LongType())])
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._table = SnapshotTable(spark, root)
+
+    def read(self) -> tuple[int, dict[str, tuple[list[str], int]]]:
+        """The number for the next change, and paths and last batch by log."""
+        entries: dict[str, tuple[list[str], int]] = {}
+        number = self._table.next_number()
+        if self._table.exists():
+            for row in self._table.read(self.SCHEMA).orderBy("path").collect():
+                entries.setdefault(row["log"], ([], row["batch"]))[0].append(row["path"])
+        return number, entries
+
+    def replace(self, number: int, entries: dict[str, tuple[list[str], int]]) -> None:
+        """Make ``entries`` the present state, as version ``number`` from :meth:`read`."""
+        rows = [(log, path, batch) for log, (paths, batch) in entries.items() for path in paths]
+        (self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self._table.root}/version-{number:06d}"))
+
+
 class VersionLog:
     """An append-only version log: existing segments, batch folders and streamed rows.
 
     Each load appends one immutable, numbered folder under ``root/batches``;
     a stream appends to ``root/stream``. Readers see the existing segments,
-    every committed batch and all that the stream has committed.
-    :meth:`compact` rewrites the segments and the batches so far; from then on
-    readers take its result and the later batches.
-    An existing log elsewhere is used in place as the first segment, never
-    copied.
-
-    The extract cursor (largest ``updated_at``) is kept incrementally: each
-    batch gets a one-row cursor table holding its own maximum, and the
-    existing segments get one computed once (again if the segments change).
-    The log's cursor is the maximum over these small tables, so an extract
-    cycle never rescans the whole log. A cursor missing after a crash is
-    recomputed from its batch.
+    every committed batch and all that the stream has committed. An existing log
+    elsewhere is used in place as the first segment, never copied.
+    :meth:`compact` rewrites the segments and the batches so far; ``bases`` then names its
+    result as what readers take in their place.
+
+    The extract cursor (largest ``updated_at``) is kept as a running maximum, one
+    small table for each batch, so an extract cycle reads only the newest of them,
+    however many batches there are. It never moves back when rows leave the log. Maxima
+    missing after a crash, or after other segments are named, are worked out from the rows.
     """
 
     CURSOR_SCHEMA = StructType([StructField("max_updated_at", TimestampNTZType()),
-                                StructField("source", StringType())])
+                                StructField("segments", StringType())])
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 segments: list[str] | None = None):
+                 segments: list[str] | None = None, bases: LogBases | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.segments = list(segments or [])
         self.stream_path = f"{self.root}/stream"
+        self.bases = bases or LogBases(spark, f"{self.root}/bases")
         self._batches = SnapshotTable(spark, f"{self.root}/batches")
-        # Version n + 1 holds the segments and the batches up to n.
-        self._compacted = SnapshotTable(spark, f"{self.root}/compacted")
+        # Version n + 1 has the maximum of the segments and the batches up to n.
+        self._cursors = SnapshotTable(spark, f"{self.root}/cursors")
 
     def batch_paths(self) -> list[str]:
         return list(self._batches.paths_after(0).values())
 
-    def _streamed(self) -> DataFrame | None:
+    def _rows(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return read_declared(self.spark, paths, self.schema)
+
+    def streamed(self) -> DataFrame:
         """Rows that a stream has committed (its sink keeps a list of them)."""
         if not fs.exists(self.spark, f"{self.stream_path}/_spark_metadata"):
-            return None
+            return self._rows([])
         return self.spark.read.schema(self.schema).parquet(self.stream_path)
 
-    def _stored(self) -> DataFrame:
-        """Rows of the newest compaction, or else the segments, and of the later batches."""
-        compacted = self._compacted.current_path()
-        paths = [compacted] if compacted else list(self.segments)
-        paths += self._batches.paths_after(max(self._compacted.current_number() - 1, 0)).values()
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return read_declared(self.spark, paths, self.schema)
+    def stored(self, entries: dict[str, tuple[list[str], int]] | None = None) -> tuple[DataFrame, int]:
+        """All rows but the streamed ones, and the number of the last batch among them."""
+        entries = self.bases.read()[1] if entries is None else entries
+        paths, last = entries.get(self.root, (self.segments, 0))
+        batches = self._batches.paths_after(last)
+        return self._rows([*paths, *batches.values()]), max(batches, default=last)
 
     def read(self) -> DataFrame:
-        streamed = self._streamed()
-        return self._stored() if streamed is None else self._stored().unionByName(streamed)
+        rows = self.stored()[0]
+        if not fs.exists(self.spark, f"{self.stream_path}/_spark_metadata"):
+            return rows
+        return rows.unionByName(self.streamed())
 
     def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> None:
-        """Store ``reduce`` of the segments and batches so far and switch readers to it."""
-        last = self._batches.current_number()
-        self._compacted.write_version(reduce(self._stored()), last + 1)
+        """Store ``reduce`` of the segments and batches so far and switch readers to it.
+
+        Batches that arrive meanwhile are read beside it.
+        """
+        number, entries = self.bases.read()
+        rows, last = self.stored(entries)
+        path = f"{self.root}/compacted/{uuid.uuid4().hex}"
+        reduce(rows).write.mode("errorifexists").parquet(path)
+        self.bases.replace(number, entries | {self.root: ([path], last)})
 
     def append(self, df: DataFrame) -> str:
         """Write ``df`` as the next batch folder (and its cursor); return the batch path."""
         path = self._batches.write(df)
-        self._write_cursor(path)
+        self._stored_cursor()
         return path
 
-    def _cursors(self, source: str) -> SnapshotTable:
-        name = source.rstrip("/").rsplit("/", 1)[-1] if source != "segments" else "segments"
-        return SnapshotTable(self.spark, f"{self.root}/cursors/{name}")
-
-    def _cursor_path(self, source: str) -> str:
-        return self._cursors(source).current_path()
-
-    def _write_cursor(self, source: str) -> None:
-        paths = self.segments if source == "segments" else [source]
-        data = self.spark.read.schema(self.schema).parquet(*paths)
-        self._cursors(source).write(data.agg(F.max("updated_at").alias("max_updated_at"))
-                                    .withColumn("source", F.lit("|".join(paths))).coalesce(1))
-
-    def _cursor_ready(self, source: str) -> bool:
-        path = self._cursor_path(source)
-        if path is None:
-            return False
-        if source != "segments":
-            return True
-        recorded = self.spark.read.schema(self.CURSOR_SCHEMA).parquet(path).first()
-        return recorded is not None and recorded["source"] == "|".join(self.segments)
+    def _stored_cursor(self) -> _dt.datetime | None:
+        """Largest ``updated_at`` of the segments and batches, brought up to date if need be."""
+        segments, last, covered, largest = "|".join(self.segments), self._batches.current_number(), -1, None
+        newest = self._cursors.current_path()
+        if newest is not None:
+            found = self.spark.read.schema(self.CURSOR_SCHEMA).parquet(newest).first()
+            if found["segments"] == segments:
+                covered, largest = self._cursors.number_of(newest) - 1, found["max_updated_at"]
+        if covered >= last:
+            return largest
+        paths = list(self._batches.paths_after(max(covered, 0)).values())
+        paths += self.segments if covered < 0 else []
+        if paths:
+            new = self._rows(paths).agg(F.max("updated_at")).first()[0]
+            largest = max((t for t in (largest, new) if t is not None), default=None)
+        self._cursors.write_version(self.spark.createDataFrame(
+            [(largest, segments)], self.CURSOR_SCHEMA).coalesce(1), last + 1)
+        return largest
 
     def watermark(self, default=EPOCH):
-        """Largest non-NULL ``updated_at`` in the log (``default`` if none), from the cursor files."""
-        sources = (["segments"] if self.segments else []) + self.batch_paths()
-        for source in sources:
-            if not self._cursor_ready(source):
-                self._write_cursor(source)
-        values = [_dt.datetime.fromisoformat(default)]
-        if sources:
-            values.append(self.spark.read.schema(self.CURSOR_SCHEMA)
-                          .parquet(*[self._cursor_path(s) for s in sources])
-                          .agg(F.max("max_updated_at")).first()[0])
-        streamed = self._streamed()
-        if streamed is not None:
-            values.append(streamed.agg(F.max("updated_at")).first()[0])
-        found = [v for v in values[1:] if v is not None]
-        return max(found) if found else values[0]
+        """Largest non-NULL ``updated_at`` that the log has had (``default`` if none)."""
+        values = [self._stored_cursor() if self.segments or self._batches.exists() else None]
+        if fs.exists(self.spark, f"{self.stream_path}/_spark_metadata"):
+            values.append(self.streamed().agg(F.max("updated_at")).first()[0])
+        return max((v for v in values if v is not None), default=_dt.datetime.fromisoformat(default))
 
 
 class Warehouse:
@@ -318,7 +353,13 @@ class Warehouse:
         """The staged version log ``name`` (``orders`` or ``order_items``);
         ``segments`` are existing log files read in place before its batches."""
         return VersionLog(self.spark, self.log_path(name), schemas.DECLARED[f"staged_{name}"],
-                          segments)
+                          segments, LogBases(self.spark, f"{self.root}/staging/log_bases"))
+
+    def archive(self, name: str) -> VersionLog:
+        """Rows that were moved out of the staged log ``name``."""
+        return VersionLog(self.spark, f"{self.root}/staging/{name}_archive",
+                          schemas.DECLARED[f"staged_{name}"],
+                          bases=LogBases(self.spark, f"{self.root}/staging/log_bases"))
 
     def exports(self) -> str:
         return f"{self.root}/exports"

@@ -6,12 +6,13 @@ import pytest
 
 from orderlens import schemas
 from orderlens.operators.history import status_durations
-from orderlens.plans import maintenance
+from orderlens.operators.reports import open_orders_agg
+from orderlens.plans import archive, maintenance
 from orderlens.plans.runs import run_full_refresh_load
 from orderlens.sources import fs
 from orderlens.sources.export import export_csv, read_csv_export
 from orderlens.sources.loads import append_load
-from orderlens.sources.tables import SnapshotTable, Warehouse
+from orderlens.sources.tables import LogBases, SnapshotTable, Warehouse
 from orderlens.streaming.aggregates import order_group_deltas
 from orderlens.streaming.change_feed import stored_events, stream_change_events
 from orderlens.streaming.staging import stream_to_staging
@@ -66,6 +67,83 @@ def test_finding_a_version_takes_few_checks(spark, scratch, monkeypatch, version
     assert len(checks) == 2
 
 
+@pytest.mark.parametrize("batches", [3, 12])
+def test_a_load_makes_a_fixed_number_of_file_checks(spark, scratch, monkeypatch, batches):
+    log = Warehouse(spark, f"{scratch}/wh").log("orders")
+    for number in range(batches):
+        log.append(orders(spark, order(number, "PENDING", at(1, number))))
+    checks, exists = [], fs.exists
+    monkeypatch.setattr(fs, "exists", lambda s, path: checks.append(path) or exists(s, path))
+    assert log.watermark() == at(1, batches - 1)
+    log.append(orders(spark, order(99, "PENDING", at(2))))
+    assert len(checks) == 7
+    assert log.watermark() == at(2)
+
+
+def test_a_batch_that_arrives_during_a_compaction_is_read_once(spark, scratch):
+    log = Warehouse(spark, f"{scratch}/wh").log("orders")
+    log.append(orders(spark, order(1, "PENDING", at(1))))
+
+    def reduce(rows):
+        log.append(orders(spark, order(2, "PENDING", at(2))))
+        return rows
+
+    log.compact(reduce)
+    assert sorted(r.order_id for r in log.read().collect()) == [1, 2]
+
+
+def test_of_two_changes_prepared_together_the_second_fails(spark, scratch):
+    log = Warehouse(spark, f"{scratch}/wh").log("orders")
+    log.append(orders(spark, order(1, "PENDING", at(1))))
+    with pytest.raises(Exception, match="already exists"):
+        log.compact(lambda rows: log.compact(lambda same: same) or rows)
+    assert log.read().count() == 1
+
+
+def log_rows(*logs):
+    return sorted((tuple(r) for log in logs for r in log.read().collect()), key=str)
+
+
+def test_archiving_survives_a_stop_at_each_step(spark, scratch, small_dir, monkeypatch):
+    wh, before = Warehouse(spark, f"{scratch}/wh"), "2024-01-01 00:00:00"
+    names = ["orders", "order_items"]
+    logs = {name: wh.log(name, [f"{small_dir}/staged_{name}.parquet"]) for name in names}
+    logs["orders"].append(orders(spark, order(-1, "COMPLETED", at(1)), order(-2, "PENDING", None)))
+    rows = {name: log_rows(log) for name, log in logs.items()}
+    report = sorted(map(str, open_orders_agg(logs["orders"].read()).collect()))
+    cursors = [log.watermark() for log in logs.values()]
+    write, replace, steps = archive.write_rows, LogBases.replace, []
+
+    def stops_at(last, action):
+        def step(*args):
+            steps.append(1)
+            if len(steps) == last:
+                raise RuntimeError("stopped for the test")
+            return action(*args)
+        return step
+
+    for last in range(1, 8):  # six folders and the switch
+        steps.clear()
+        monkeypatch.setattr(archive, "write_rows", stops_at(last, write))
+        monkeypatch.setattr(LogBases, "replace", stops_at(last, replace))
+        with pytest.raises(RuntimeError):
+            archive.archive_finished_orders(wh, *logs.values(), before)
+        assert wh.archive("orders").read().count() == 0
+        assert {name: log_rows(log) for name, log in logs.items()} == rows
+    monkeypatch.undo()
+
+    moved = archive.archive_finished_orders(wh, *logs.values(), before).collect()
+    assert 0 < sum(r.order_rows for r in moved) == wh.archive("orders").read().count() < len(rows["orders"])
+    assert sum(r.item_rows for r in moved) == wh.archive("order_items").read().count() > 0
+    assert archive.archive_finished_orders(wh, *logs.values(), before).count() == 0
+    later = archive.archive_finished_orders(wh, *logs.values(), "2025-06-01 00:00:00").count()
+    assert later > 0
+    for name, log in logs.items():
+        assert log_rows(log, wh.archive(name)) == rows[name]
+    assert sorted(map(str, open_orders_agg(logs["orders"].read()).collect())) == report
+    assert [log.watermark() for log in logs.values()] == cursors
+
+
 def test_quarantine_without_a_bad_row(spark, scratch):
     items = spark.createDataFrame([], schemas.DECLARED["staged_order_items"])
     clean, bad = maintenance.quarantine_versions(items, f"{scratch}/checked")

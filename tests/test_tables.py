@@ -98,7 +98,7 @@ def test_log_cursor_is_kept_per_batch(spark, scratch, small_dir):
     # A batch whose cursor was never written (a crash in between) gets one on demand.
     lost = log._batches.write(later.withColumn("updated_at", F.lit("2031-01-01 00:00:00")
                                                .cast("timestamp_ntz")))
-    assert log._cursor_path(lost) is None
+    assert lost in log.batch_paths()
     assert log.watermark() == dt.datetime(2031, 1, 1)
     assert batch in log.batch_paths()
     assert VersionLog(spark, f"{scratch}/none", schemas.STAGED_ORDERS).watermark() == dt.datetime(1970, 1, 1)
