@@ -15,6 +15,7 @@ import uuid
 import zlib
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +36,15 @@ def constant(spark: SparkSession, value: str, kind: str) -> Column:
 
     Spark keeps a variable's value in its binary row format, which reaches the tasks
     as one block of bytes; a literal made in place would be sent as single objects.
-    Equal values share one variable.
+    Equal values share one variable, which is set once a session: plans keep the value that
+    they were made with, so setting it again would leave copies in the driver.
     """
     name = f"constant_{hashlib.sha256(f'{kind} {value}'.encode()).hexdigest()}"
-    spark.sql(f"DECLARE OR REPLACE VARIABLE {name} {kind}")
-    spark.sql(f"SET VARIABLE {name} = (SELECT from_json(:value, '{kind}'))", {"value": value})
+    try:
+        spark.sql(f"SELECT session.{name} IS NULL")  # only resolved, not run
+    except AnalysisException:
+        spark.sql(f"DECLARE VARIABLE {name} {kind}")
+        spark.sql(f"SET VARIABLE {name} = (SELECT from_json(:value, '{kind}'))", {"value": value})
     return F.expr(f"session.{name}")
 
 
