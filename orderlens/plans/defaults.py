@@ -25,3 +25,5 @@ SAMPLE_SEED = 7
 FORECAST_AS_OF = "2025-12-31"
 # Moment at which the completion model is trained and applied.
 MODEL_AS_OF = "2026-01-01 00:00:00"
+# Parts of a log that is stored by key.
+LOG_PARTS = 16

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.time import ntz
-from orderlens.operators import merge, quality
+from orderlens.operators import deletes, merge, quality
 from orderlens.operators.versions import (
     compact_version_log,
     latest_order_items,
@@ -23,7 +23,7 @@ from orderlens.operators.versions import (
     split_at,
 )
 from orderlens.plans.concurrency import run_together
-from orderlens.sources.tables import SnapshotTable, VersionLog
+from orderlens.sources.tables import KeyedLog, SnapshotTable, VersionLog
 from orderlens.streaming.change_feed import current_rows, event_batches
 
 
@@ -72,6 +72,52 @@ def current_items(staged_items: DataFrame, events: DataFrame) -> DataFrame:
     return current_rows(latest_order_items(staged_items, columns), events, "order_item_id")
 
 
+MARKER_SCHEMA = "table_name string, id bigint, last_updated_at timestamp_ntz, deleted_at timestamp_ntz"
+
+
+def delete_markers(markers: SnapshotTable) -> DataFrame:
+    """All stored delete markers."""
+    paths = list(markers.paths_after(0).values())
+    if not paths:
+        return markers.spark.createDataFrame([], MARKER_SCHEMA)
+    return markers.spark.read.schema(MARKER_SCHEMA).parquet(*paths)
+
+
+def stage_source_deletes(tables: dict[str, tuple[DataFrame, DataFrame, str]], markers: SnapshotTable,
+                         now) -> DataFrame:
+    """Mark the keys that the source has deleted, and return all that are deleted now.
+
+    ``tables`` has the staged log, the live table and the key of each table name. A key that is
+    marked already gets a second marker only if it was extracted again in between.
+    """
+    found = None
+    for name, (staged, live, key) in tables.items():
+        gone = deletes.deleted_keys(staged, live, key).withColumn("table_name", F.lit(name))
+        found = gone if found is None else found.union(gone)
+    found = found.persist()
+    try:
+        known = delete_markers(markers).groupBy("table_name", "id").agg(F.max("deleted_at").alias("known_at"))
+        new = (found.join(known, ["table_name", "id"], "left")
+               .where(F.col("known_at").isNull() | (F.col("last_extract") > F.col("known_at")))
+               .select("table_name", "id", "last_updated_at", ntz(now).alias("deleted_at")))
+        if not new.isEmpty():
+            markers.write(new)
+    finally:
+        found.unpersist()
+    return found.select("table_name", "id", "last_updated_at")
+
+
+def store_logs_by_key(logs: dict[str, tuple[DataFrame, str]], root: str, parts: int) -> DataFrame:
+    """Store logs in parts by key; returns ``table_name`` with its stored ``rows`` and ``keys``."""
+    counts = []
+    for name, (rows, key) in logs.items():
+        with KeyedLog(rows.sparkSession, f"{root}/{name}", rows.schema, key, parts) as log:
+            log.append(rows)
+            counts.append((name, *log.read().groupBy(key).count()
+                           .agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()))
+    return rows.sparkSession.createDataFrame(counts, "table_name string, rows bigint, keys bigint")
+
+
 def replay_daily_customer_updates(spark: SparkSession, customers: DataFrame, changes: DataFrame,
                                   table: SnapshotTable) -> DataFrame:
     """Apply customer changes one day at a time, each day's table a new snapshot.

@@ -9,8 +9,10 @@ folder and return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.functions.time import ntz
 from orderlens.operators import approx, baskets, history, merge, models, quality, reports, star, versions
 from orderlens.plans import defaults as D
 from orderlens.plans.archive import archive_finished_orders
@@ -24,6 +26,8 @@ from orderlens.plans.maintenance import (
     quarantine_versions,
     replay_daily_customer_updates,
     stage_item_changes,
+    stage_source_deletes,
+    store_logs_by_key,
     validate_and_store,
     write_and_read,
 )
@@ -35,10 +39,12 @@ from orderlens.plans.pipeline import (
     stage_tables,
 )
 from orderlens.plans.star import (
+    PartitionedFact,
     build_star_schema,
     fact_schema,
     materialize_views,
     partition_counts,
+    refresh_star_schema,
     write_partitioned_fact,
 )
 from orderlens.session import new_run_dir
@@ -574,6 +580,34 @@ def run_archive_finished_orders(spark: SparkSession, tables_dir: str) -> DataFra
                                    wh.log("order_items", [t.path("staged_order_items")]), D.AS_OF)
 
 
+def run_stage_source_deletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and items that the source has deleted, marked in staging."""
+    t = _src(spark, tables_dir)
+    markers = _warehouse(spark, "stage_source_deletes").staging("delete_markers")
+    return stage_source_deletes({"orders": (t.staged_orders, t.src_orders, "order_id"),
+                                 "order_items": (t.staged_order_items, t.src_order_items, "order_item_id")},
+                                markers, D.NOW)
+
+
+def run_store_logs_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both staged logs stored in parts by key; rows and keys of each."""
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "store_logs_by_key")
+    return store_logs_by_key({"orders": (t.staged_orders, "order_id"),
+                              "order_items": (t.staged_order_items, "order_item_id")},
+                             f"{wh.root}/staging/by_key", D.LOG_PARTS)
+
+
+def run_refresh_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions of the fact that loads since 2025 changed, rewritten."""
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "refresh_star_schema")
+    fact = PartitionedFact(spark, f"{wh.root}/analytics/fact_orders_by_year")
+    old = F.col("extract_timestamp") < ntz(D.AS_OF)
+    fact.replace(star.fact_orders(t.staged_orders.where(old), t.staged_order_items.where(old)))
+    return refresh_star_schema(spark, t.staged_orders, t.staged_order_items, t.src_customers, fact, wh, D.AS_OF)
+
+
 # --- history, approximations, samples ----------------------------------------------------
 
 def run_daily_open_orders_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The fact is stored partitioned by delivery year (``delivery_year=2022`` ...
 ``delivery_year=2025``, everything else in ``delivery_year=default``). Rows are
-range-partitioned on (year, delivery date, order id) before writing, so a busy
+dealt to tasks by year, delivery date and eight groups of orders, so a busy
 year or date is split over many tasks, and sorted within each task by status
 and delivery date, so Parquet row-group statistics serve the views' status
 and date filters.
@@ -10,6 +10,8 @@ and date filters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.operators import star
 from orderlens.plans.concurrency import run_together
-from orderlens.sources.tables import SnapshotTable, Warehouse
+from orderlens.functions.time import ntz
+from orderlens.sources import fs
+from orderlens.sources.tables import LogBases, SnapshotTable, Warehouse
 
 PARTITION = "delivery_year"
 
@@ -42,7 +46,7 @@ def write_partitioned_fact(fact: DataFrame, table: SnapshotTable,
                            first_year: int = 2022, last_year: int = 2025) -> str:
     """Write the fact partitioned by delivery year with a 'default' partition (S13)."""
     routed = fact.withColumn(PARTITION, star.delivery_partition("delivery_date", first_year, last_year))
-    return table.write(routed, partition_by=[PARTITION], cluster_by=["delivery_date", "order_id"],
+    return table.write(routed, partition_by=[PARTITION], cluster_by=["delivery_date", F.pmod(F.hash("order_id"), F.lit(8))],
                        sort_within=["status", "delivery_date"])
 
 
@@ -116,3 +120,80 @@ def build_star_schema(spark: SparkSession, customers: DataFrame, products: DataF
     stored_dim = warehouse.analytics("dim_customers").read()
     materialize_views(spark, stored_fact, stored_dim, warehouse)
     return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+class PartitionedFact:
+    """The order fact with each partition in a folder of its own.
+
+    A small table names the folder of every partition. An update writes folders only for the
+    partitions that changed and then names them all anew, so readers see it as a whole.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self._folders = LogBases(spark, f"{root}/partitions")
+
+    def read(self, schema: StructType, names: list[str] | None = None) -> DataFrame:
+        """The stored rows, or those of some partitions."""
+        paths = [path for name, (found, _) in self._folders.read()[1].items() for path in found
+                 if names is None or name in names]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace(self, rows: DataFrame, names: list[str] | None = None) -> None:
+        """Store `rows` in place of the partitions `names` (default: of all)."""
+        number, entries = self._folders.read()
+        folder = f"{self.root}/rows-{uuid.uuid4().hex}"
+        (rows.withColumn(PARTITION, star.delivery_partition())
+         .repartition(PARTITION, "delivery_date", F.pmod(F.hash("order_id"), F.lit(8)))
+         .sortWithinPartitions(PARTITION, "status", "delivery_date")
+         .write.partitionBy(PARTITION).parquet(folder))
+        kept = {name: entry for name, entry in entries.items() if names is not None and name not in names}
+        new = [name for name in fs.list_names(self.spark, folder) if name.startswith(f"{PARTITION}=")]
+        self._folders.replace(number, kept | {
+            name.split("=", 1)[1]: ([f"{folder}/{name}"], 0) for name in new})
+
+
+def _fact_of(orders: DataFrame, staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
+    """Fact rows of some `orders` (`order_id`), from their versions and those of all items that
+    ever named one of them."""
+    items = staged_items.join(orders, "order_id", "left_semi").select("order_item_id").distinct()
+    return star.fact_orders(staged_orders.join(orders, "order_id", "left_semi"),
+                            staged_items.join(items, "order_item_id", "left_semi"))
+
+
+def refresh_star_schema(spark: SparkSession, staged_orders: DataFrame, staged_items: DataFrame,
+                        customers: DataFrame, fact: PartitionedFact, warehouse: Warehouse,
+                        cut) -> DataFrame:
+    """Bring a fact stored before the loads since ``cut`` up to date, and the four views with it.
+
+    Only orders that a new version can touch are worked out again: those with new versions, and
+    those that an item with new versions has ever named. Partitions in which none of their
+    rows differs aren't written. Returns for each other one its name as ``partition``, the
+    ``rows_removed`` and ``rows_added``, and the ``rows`` it holds now.
+    """
+    new = F.col("extract_timestamp") >= ntz(cut)
+    moved = staged_items.join(staged_items.where(new).select("order_item_id").distinct(), "order_item_id", "left_semi")
+    touched = (staged_orders.where(new).select("order_id").union(moved.select("order_id"))
+               .where("order_id is not null").distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    now = _fact_of(touched, staged_orders, staged_items).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        before = fact.read(now.schema)
+        columns = now.columns
+        differing = (before.join(touched, "order_id", "left_semi").select(*columns, F.lit(-1).alias("sign"))
+                     .union(now.select(*columns, F.lit(1).alias("sign")))
+                     .groupBy(*columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
+        changes = {r["partition"]: (r["removed"], r["added"]) for r in differing.groupBy(
+            star.delivery_partition().alias("partition")).agg(
+            F.count_if(F.col("sign") < 0).alias("removed"), F.count_if(F.col("sign") > 0).alias("added")).collect()}
+        names = list(changes)
+        if names:
+            added = now.where(star.delivery_partition().isin(*names))
+            fact.replace(fact.read(now.schema, names).join(touched, "order_id", "left_anti")
+                         .select(*columns).union(added.select(*columns)), names)
+    finally:
+        now.unpersist()
+        touched.unpersist()
+    materialize_views(spark, fact.read(now.schema), star.dim_customers(customers), warehouse)
+    return spark.createDataFrame(
+        [(name, *counts, fact.read(now.schema, [name]).count()) for name, counts in changes.items()],
+        "partition string, rows_removed bigint, rows_added bigint, rows bigint")

@@ -14,7 +14,7 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -164,19 +164,18 @@ class SnapshotTable:
         return reader.parquet(path)
 
     def write(self, df: DataFrame, partition_by: list[str] | None = None,
-              sort_within: list[str] | None = None, cluster_by: list[str] | None = None) -> str:
+              sort_within: list[str] | None = None, cluster_by: list[Column | str] | None = None) -> str:
         """Write ``df`` as the next version and return its path.
 
-        With ``partition_by`` the rows are range-partitioned on the partition
-        columns followed by ``cluster_by``, so a partition value holding many
-        rows is still spread over many write tasks, and each task writes into
-        few partition folders. The new version becomes visible to readers only
+        With ``partition_by`` the rows are dealt to tasks by the partition
+        columns and ``cluster_by``, so a partition value holding many
+        rows is still spread over many write tasks. The new version becomes visible to readers only
         once Spark has committed it.
         """
         path = f"{self.root}/version-{self.next_number():06d}"
         out = df
         if partition_by:
-            out = out.repartitionByRange(*[F.col(c) for c in partition_by + (cluster_by or [])])
+            out = out.repartition(*partition_by, *(cluster_by or []))
         if sort_within:
             out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
         writer = out.write.mode("errorifexists")
@@ -332,6 +331,36 @@ class VersionLog:
         return max((v for v in values if v is not None), default=_dt.datetime.fromisoformat(default))
 
 
+class KeyedLog:
+    """A version log stored in parts by key, so that grouping by the key needs no shuffle.
+
+    All rows of a key lie in one of ``parts`` buckets, those of later loads too. The table is
+    declared in the session's catalog while it is open; closing it keeps the files. A log has
+    to be opened with the number of parts that it was first stored with. Choose it so that a
+    part fits into a task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, parts: int = 64):
+        self.spark, self.key, self.parts = spark, key, parts
+        self._table = f"keyed_log_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {self._table} ({columns}) USING parquet "
+                  f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {parts} BUCKETS LOCATION '{path}'")
+
+    def __enter__(self) -> KeyedLog:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.sql(f"DROP TABLE {self._table}")
+
+    def append(self, rows: DataFrame) -> None:
+        (rows.repartition(self.parts, self.key).write.format("parquet").mode("append")
+         .bucketBy(self.parts, self.key).sortBy(self.key).saveAsTable(self._table))
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self._table)
+
+
 class Warehouse:
     """Folder layout for one deployment: ``staging/``, ``analytics/``, ``exports/``."""
 
