@@ -111,8 +111,8 @@ def without_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
     seen = (_sample(labels, domains, MOST_LABELLED).join(documents.select("doc_id"), "doc_id", "left_semi")
             .select("domain").distinct())
     if seen.count() < 2:
-        named = labels.where(F.col("domain").isin(unwanted)).select(F.col("doc_id").alias("dropped_id"))
-        return documents.join(named, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+        named = labels.where(F.col("domain").isin(unwanted)).select("doc_id")
+        return documents.join(named, "doc_id", "left_anti").select(documents.columns)
     scored = predict_domains(documents, labels, domains)
     likeliest = F.array_position("shares", F.array_max("shares")) - 1
     bad = likeliest.isin([domains.index(d) for d in unwanted])
@@ -121,5 +121,6 @@ def without_domains(documents: DataFrame, labels: DataFrame, domains: list[str],
         F.col("doc_id").alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct(),
         "dropped-documents")
     # Ids can be null or repeated, so the text has to be the same too.
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id"))
-                          & (text_digest(F.col("text")) == F.col("dropped_digest")), "left_anti")
+    return documents.alias("documents").join(
+        dropped.alias("dropped"), F.col("documents.doc_id").eqNullSafe(F.col("dropped.dropped_id"))
+        & (text_digest(F.col("documents.text")) == F.col("dropped.dropped_digest")), "left_anti")
