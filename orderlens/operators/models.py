@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.status import is_open
 from orderlens.functions.time import seconds_between
-from orderlens.operators.versions import latest_order_items, latest_orders
+from orderlens.functions.versions import ITEM_VERSION_ORDER
+from orderlens.operators.versions import ITEM_DECIDING, latest_order_items, latest_orders, newest_per_key
 
 
 def daily_units(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
@@ -66,10 +67,16 @@ FEATURES = ["log_age", "age_unknown", "log_idle", "versions", "is_pending", "is_
             "is_reprocessing", "lines", "units"]
 
 
-def _baskets(staged_items: DataFrame) -> DataFrame:
-    """Lines and units of each order's current items."""
-    items = latest_order_items(staged_items, ["order_item_id", "order_id", "quanity"])
-    return items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+def _baskets(staged_items: DataFrame, moments: Column | None = None) -> DataFrame:
+    """Lines and units of each order's current items, or of those at each of some `moments`."""
+    if moments is None:
+        items = latest_order_items(staged_items, ["order_item_id", "order_id", "quanity"])
+    else:
+        known = (staged_items.select(*ITEM_DECIDING, F.explode(moments).alias("moment"))
+                 .where(F.col("updated_at") <= F.col("moment")))
+        items = newest_per_key(known, ["order_item_id", "moment"], "updated_at", ITEM_VERSION_ORDER)
+    keys = ["order_id"] + (["moment"] if moments is not None else [])
+    return items.where(F.col("order_id").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).cast("double").alias("lines"),
         F.coalesce(F.sum("quanity"), F.lit(0)).cast("double").alias("units"))
 
@@ -83,7 +90,8 @@ def _features(orders: DataFrame, baskets: DataFrame, *keep: str | Column) -> Dat
     def status_is(value: str) -> Column:
         return F.coalesce(F.col("status") == value, F.lit(False)).cast("double")
 
-    return (orders.join(baskets, "order_id", "left").fillna(0.0, ["lines", "units"])
+    keys = [c for c in ("order_id", "moment") if c in baskets.columns]
+    return (orders.join(baskets, keys, "left").fillna(0.0, ["lines", "units"])
             .select("order_id", *keep, days_since("created_at").alias("log_age"),
                     F.col("created_at").isNull().cast("double").alias("age_unknown"),
                     days_since("changed_at").alias("log_idle"),
@@ -98,26 +106,27 @@ def completion_training_set(staged_orders: DataFrame, staged_items: DataFrame, a
     """Orders as they stood at past moments, and whether they completed soon after.
 
     Each order is observed at the moments of ``LOOK_BACKS`` at which it existed and
-    was open. The label is 1 when its first COMPLETED version came within
-    ``within_days`` of that moment; all moments lie at least so long before ``as_of``.
+    was open, with the items it had then. The label is 1 when it completed within
+    ``within_days`` of that moment, for the first time or again; all moments lie at least
+    so long before ``as_of``.
     """
     latest = _dt.datetime.fromisoformat(str(as_of)) - _dt.timedelta(days=within_days)
     moments = F.array(*[F.lit(str(latest - _dt.timedelta(days=d))).cast("timestamp_ntz")
                         for d in LOOK_BACKS])
-    completed = staged_orders.where(F.col("status") == "COMPLETED").groupBy("order_id").agg(
-        F.min("updated_at").alias("completed_at"))
+    past = F.col("updated_at") <= F.col("moment")
+    soon = ~past & (F.col("updated_at") <= F.col("moment") + F.make_dt_interval(F.lit(within_days)))
     seen = (staged_orders.where(F.col("updated_at").isNotNull())
             .select("order_id", "updated_at", "extract_timestamp", "status", "created_at",
                     F.explode(moments).alias("moment"))
-            .where(F.col("updated_at") <= F.col("moment"))
             .groupBy("order_id", "moment")
-            .agg(F.max_by("status", F.struct("updated_at", "extract_timestamp")).alias("status"),
-                 F.min("created_at").alias("created_at"), F.max("updated_at").alias("changed_at"),
-                 F.count_distinct("updated_at").alias("versions"))
-            .where(is_open()).join(completed, "order_id", "left"))
-    soon = F.col("completed_at") <= F.col("moment") + F.make_dt_interval(F.lit(within_days))
-    label = F.coalesce(soon & (F.col("completed_at") > F.col("moment")), F.lit(False))
-    return _features(seen, _baskets(staged_items), label.cast("double").alias("label"))
+            .agg(F.max_by("status", F.when(past, F.struct("updated_at", "extract_timestamp"))).alias("status"),
+                 F.min(F.when(past, F.col("created_at"))).alias("created_at"),
+                 F.max(F.when(past, F.col("updated_at"))).alias("changed_at"),
+                 F.count_distinct(F.when(past, F.col("updated_at"))).alias("versions"),
+                 F.count_if(soon & (F.col("status") == "COMPLETED")).alias("completions"))
+            .where(is_open() & (F.col("versions") > 0)))
+    label = (F.col("completions") > 0).cast("double").alias("label")
+    return _features(seen, _baskets(staged_items, moments), "moment", label)
 
 
 def fit_completion_model(training: DataFrame):

@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import reports
-from orderlens.operators import approx, history, models
+from orderlens import schemas
+from orderlens.operators import approx, history, models, reports
 from orderlens.operators.versions import latest_order_items, latest_orders
 from orderlens.sources.tables import TableSource
+from tests.helpers import ts
 
 
 @pytest.fixture(params=["small", "odd"])
@@ -120,6 +121,25 @@ def test_completion_model_beats_chance_on_held_out_orders(spark, data_root):
     assert scored.count() == open_orders.count()
 
 
+def test_a_reopened_order_is_labelled_by_its_next_completion(spark):
+    """Moments: ten days before 2025-03-11 and earlier; the order completes on Jan 2 and again on Mar 5."""
+    def version(schema, **values):
+        return tuple(values.get(f.name) for f in schema.fields)
+
+    orders = [version(schemas.STAGED_ORDERS, order_id=1, status=status, created_at=ts("2025-01-01"),
+                      updated_at=ts(at), extract_timestamp=ts(at))
+              for status, at in [("PENDING", "2025-01-01"), ("COMPLETED", "2025-01-02"),
+                                 ("PROCESSING", "2025-01-20"), ("COMPLETED", "2025-03-05")]]
+    items = [version(schemas.STAGED_ORDER_ITEMS, order_item_id=1, order_id=1, quanity=quantity,
+                     updated_at=ts(at), extract_timestamp=ts(at))
+             for quantity, at in [(3, "2025-01-01"), (8, "2025-02-20")]]
+    data = models.completion_training_set(spark.createDataFrame(orders, schemas.STAGED_ORDERS),
+                                          spark.createDataFrame(items, schemas.STAGED_ORDER_ITEMS), "2025-03-11")
+    # Open on Mar 1 (completed within ten days) and on Jan 30 (not); with the quantity of each moment.
+    assert sorted((r.moment.date().isoformat(), r.label, r.units) for r in data.collect()) \
+        == [("2025-01-30", 0.0, 3.0), ("2025-03-01", 1.0, 8.0)]
+
+
 def test_every_product_has_a_forecast(spark, data_root):
     t = TableSource(spark, f"{data_root}/sf0.01")
     forecast = models.product_demand_forecast(t.staged_orders, t.staged_order_items, "2025-12-31")
