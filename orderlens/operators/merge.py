@@ -57,7 +57,7 @@ def _merge_by_name(table: DataFrame, changes: DataFrame, key: str, name: str,
 
 
 def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge customer changes by exact name (M1).
+    """Merge customer changes by exact name.
 
     A known name (lowest ``customer_id`` if shared) gets the last change's
     address and active flag; an unknown name is inserted with the first
@@ -85,7 +85,7 @@ def upsert_customers(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_products(products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge product changes by exact name (M2): price and active flag change,
+    """Merge product changes by exact name: price and active flag change,
     the barcode is fixed when the product is inserted."""
     fields = ["new_product_id", "barcode", "unity_price", "is_active", "requested_at"]
     update = {
@@ -139,7 +139,7 @@ def pending_orders_of_merged(customers: DataFrame, kept: DataFrame, current_orde
 
 def apply_order_requests(orders: DataFrame, requests: DataFrame,
                          delivery_days: int = schemas.DELIVERY_DAYS) -> DataFrame:
-    """Apply order status requests (M3).
+    """Apply order status requests.
 
     Per customer and day the latest request applies. If the customer has open
     orders dated that day, the lowest-id one takes the requested status;
@@ -215,7 +215,7 @@ def feed_state(feed: DataFrame, key: str = "order_id") -> DataFrame:
 
 
 def fold_changes(state: DataFrame, feed: DataFrame, key: str = "order_id") -> DataFrame:
-    """Fold change events into a state; per row id the greatest ``seq`` decides (R3).
+    """Fold change events into a state; per row id the greatest ``seq`` decides.
 
     Snapshot rows carry a NULL ``seq`` and lose to any event. Copies of an event are merged
     first, also if they name different rows. Delete markers stay in the state with

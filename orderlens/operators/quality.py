@@ -44,13 +44,13 @@ def column_rules(table: str) -> list[tuple[str, str, Column]]:
 
 
 def check_columns(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """NOT NULL and length violations of the customer and product tables (V1)."""
+    """NOT NULL and length violations of the customer and product tables."""
     return (_count_rules(customers, "src_customers", column_rules("src_customers"))
             .unionByName(_count_rules(products, "src_products", column_rules("src_products"))))
 
 
 def check_primary_key(log: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Key values held by two or more rows, with their row count (V2).
+    """Key values held by two or more rows, with their row count.
 
     Grouping treats NULLs as equal, so NULL ``updated_at`` values collide.
     """
@@ -61,7 +61,7 @@ def check_primary_key(log: DataFrame, key: list[str] | None = None) -> DataFrame
 
 def dangling(child: DataFrame, parent: DataFrame, column: str, parent_key: str,
              child_key: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` has no parent: ``(child_key, column_name, missing_id)`` (V3)."""
+    """Child rows whose non-NULL ``column`` has no parent: ``(child_key, column_name, missing_id)``."""
     parents = parent.select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull())
     return (child.where(F.col(column).isNotNull())
             .join(parents, column, "left_anti")
@@ -75,7 +75,7 @@ def check_foreign_key(items: DataFrame, orders: DataFrame, products: DataFrame)
 
 
 def order_item_coverage(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Every order beside the order id seen on its items (NULL when it has none) (J4)."""
+    """Every order beside the order id seen on its items (NULL when it has none)."""
     seen = items.where(F.col("order_id").isNotNull()).select("order_id").distinct() \
         .withColumn("item_order_id", F.col("order_id"))
     return orders.select("order_id").join(seen, "order_id", "left") \
@@ -83,7 +83,7 @@ def order_item_coverage(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders that no item refers to (J5)."""
+    """Orders that no item refers to."""
     return (orders.join(items.where(F.col("order_id").isNotNull()).select("order_id"),
                         "order_id", "left_anti")
             .select("order_id", "customer_id", "delivery_date", "status"))
@@ -194,14 +194,14 @@ def reconcile_staging_with_source(staged_orders: DataFrame, live_orders: DataFra
 
 
 def derive_delivery_date(orders: DataFrame, days: int = schemas.DELIVERY_DAYS) -> DataFrame:
-    """Delivery date as order date plus ``days``, beside the stored one (X2)."""
+    """Delivery date as order date plus ``days``, beside the stored one."""
     return orders.select("order_id", "order_date",
                          F.date_add("order_date", days).alias("derived_delivery_date"),
                          F.col("delivery_date").alias("stored_delivery_date"))
 
 
 def conform_customers(changes: DataFrame, now) -> DataFrame:
-    """Shape a customer change batch into the customer table's schema (P3).
+    """Shape a customer change batch into the customer table's schema.
 
     Columns the batch omits take their table defaults (timestamps = ``now``,
     ``*_by`` NULL); explicit NULLs stay NULL; text is neither trimmed nor recased.

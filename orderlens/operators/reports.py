@@ -16,7 +16,7 @@ ranking; both orders of operation are part of the reports' meaning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import status as st
@@ -42,7 +42,7 @@ def filter_pending(staged_orders: DataFrame) -> DataFrame:
 # --- open orders ------------------------------------------------------------
 
 def with_group_total(counts: DataFrame, partition: str, value: str, name: str) -> DataFrame:
-    """Repeat the sum of ``value`` over each ``partition`` group on its rows (W3).
+    """Repeat the sum of ``value`` over each ``partition`` group on its rows.
 
     The input is already aggregated (a handful of rows per group), so the
     window's shuffle moves little data.
@@ -72,6 +72,37 @@ def open_orders_as_of(staged_orders: DataFrame, as_of) -> DataFrame:
     return open_orders_agg(visible)
 
 
+def open_orders_changes(staged_orders: DataFrame, since, until) -> DataFrame:
+    """How the open-orders report changed between two moments, per delivery date and status.
+
+    Orders were opened, closed, or moved to another date or status; changes undone in
+    between don't count. Both states of an order come from one pass over the log.
+    """
+    state = F.struct("updated_at", "extract_timestamp", "status", "delivery_date", "customer_id")
+    orders = (staged_orders.where(F.col("updated_at") <= ntz(until)).groupBy("order_id")
+              .agg(F.max(F.when(F.col("updated_at") <= ntz(since), state)).alias("old"),
+                   F.max(state).alias("new")))
+
+    def group(name: str) -> Column:
+        return F.when(st.is_open(F.col(f"{name}.status")),
+                      F.struct(F.col(f"{name}.delivery_date"), F.col(f"{name}.status")))
+
+    def side(own: str, other: str, before: bool) -> Column:
+        return F.struct(group(own).alias("own"), group(other).alias("other"), F.lit(before).alias("before"))
+
+    sides = (orders.select(F.inline(F.array(side("old", "new", True), side("new", "old", False))))
+             .where("own is not null"))
+    alone = F.col("other").isNull()
+    moved = ~alone & ~F.col("own").eqNullSafe(F.col("other"))
+    return sides.groupBy("own.delivery_date", "own.status").agg(
+        F.count_if("before").alias("open_before"),
+        F.count_if(~F.col("before") & alone).alias("opened"),
+        F.count_if(~F.col("before") & moved).alias("moved_in"),
+        F.count_if(F.col("before") & alone).alias("closed"),
+        F.count_if(F.col("before") & moved).alias("moved_out"),
+        F.count_if(~F.col("before")).alias("open_after"))
+
+
 def top_dates(open_orders: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` delivery dates with the *lowest* average ``total_open``."""
     return (open_orders.groupBy("delivery_date")
@@ -124,7 +155,7 @@ def pending_order_ids(live_orders: DataFrame) -> DataFrame:
 
 
 def items_of_pending_orders(staged_items: DataFrame, live_orders: DataFrame) -> DataFrame:
-    """All staged item versions whose order is pending in the live table (J1).
+    """All staged item versions whose order is pending in the live table.
 
     A left-semi join never repeats an item row even if the right side had
     repeated ids, and NULL order ids never match.
@@ -134,7 +165,7 @@ def items_of_pending_orders(staged_items: DataFrame, live_orders: DataFrame) ->
 
 
 def latest_pending_items(staged_items: DataFrame, live_orders: DataFrame) -> DataFrame:
-    """Newest version per item among the versions that point at a pending order (W2)."""
+    """Newest version per item among the versions that point at a pending order."""
     joined = items_of_pending_orders(staged_items, live_orders)
     return newest_per_key(joined, "order_item_id", "updated_at", ITEM_VERSION_ORDER)
 
@@ -191,7 +222,7 @@ def top_customers_ranked(customer_agg: DataFrame, k: int = 3) -> DataFrame:
 
 
 def orders_with_customer(staged_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Current orders with the customer's name; unknown customers get NULL (J2).
+    """Current orders with the customer's name; unknown customers get NULL.
 
     A left join keyed on ``customer_id``: with adaptive execution on, a
     customer owning a large share of the orders is split across tasks by the

@@ -32,8 +32,19 @@ def dim_products(products: DataFrame) -> DataFrame:
                            "is_active", "updated_at")
 
 
+def fact_of_current(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Order fact of orders and items that are current already."""
+    per_product = (items.where(F.col("order_id").isNotNull())
+                   .groupBy("order_id", "product_id")
+                   .agg(F.sum("quanity").alias("quantity")))
+    return (orders.join(per_product, "order_id", "left")
+            .select("order_id", "order_date", "delivery_date", "customer_id", "product_id",
+                    "status", F.coalesce(F.col("quantity"), F.lit(0)).cast("int").alias("quantity"),
+                    "updated_at"))
+
+
 def fact_orders(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
-    """Order fact from the current orders and current items (J6).
+    """Order fact from the current orders and current items.
 
     Items are summed per (order, product) before the join, so the join sees
     at most one row per order and product; a product found on a large share of
@@ -42,13 +53,7 @@ def fact_orders(staged_orders: DataFrame, staged_items: DataFrame) -> DataFrame:
     orders = latest_orders(staged_orders, ["order_id", "order_date", "delivery_date",
                                            "customer_id", "status", "updated_at"])
     items = latest_order_items(staged_items, ["order_item_id", "order_id", "product_id", "quanity"])
-    per_product = (items.where(F.col("order_id").isNotNull())
-                   .groupBy("order_id", "product_id")
-                   .agg(F.sum("quanity").alias("quantity")))
-    return (orders.join(per_product, "order_id", "left")
-            .select("order_id", "order_date", "delivery_date", "customer_id", "product_id",
-                    "status", F.coalesce(F.col("quantity"), F.lit(0)).cast("int").alias("quantity"),
-                    "updated_at"))
+    return fact_of_current(orders, items)
 
 
 def filter_in_flight(fact: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def filter_in_flight(fact: DataFrame) -> DataFrame:
 
 
 def fact_with_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """Fact rows with the customer's name; unknown and NULL customers are dropped (J3)."""
+    """Fact rows with the customer's name; unknown and NULL customers are dropped."""
     return (fact.join(customers_dim.select("customer_id", "customer_name"), "customer_id", "inner")
             .select("order_id", "product_id", "customer_id", "customer_name", "status",
                     "delivery_date", "quantity"))

@@ -46,7 +46,7 @@ def latest_version(log: DataFrame, key: str | list[str], order: list[Column]) ->
 
 def newest_per_key(log: DataFrame, key: str | list[str], version: str, ties: list[str],
                    undated_newest: bool = True) -> DataFrame:
-    """One row per ``key``: the newest version (W1).
+    """One row per ``key``: the newest version.
 
     Newest means greatest ``version``, then greatest value of each tie column
     in turn, NULL lowest everywhere, except that a NULL ``version`` is the

@@ -54,7 +54,7 @@ def _summary(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse,
                  now, logs: dict[str, VersionLog] | None = None) -> DataFrame:
-    """One extract cycle (S8): products, customers, orders, then order items.
+    """One extract cycle: products, customers, orders, then order items.
 
     ``sources`` maps ``products``, ``customers``, ``orders`` and
     ``order_items`` to the live tables, read with their declared schemas;
@@ -79,7 +79,7 @@ def stage_tables(spark: SparkSession, sources: dict[str, DataFrame], warehouse:
 def refresh_aggregates(spark: SparkSession, staged_orders: DataFrame, staged_items: DataFrame,
                        live_orders: DataFrame, customers: DataFrame,
                        warehouse: Warehouse) -> DataFrame:
-    """Rebuild and replace the three stored aggregates (S9), also when empty.
+    """Rebuild and replace the three stored aggregates, also when empty.
 
     The current orders are computed once and kept (memory, spilling to disk)
     for both order-based aggregates; a lost block is recomputed from lineage.
@@ -139,7 +139,7 @@ def stored_aggregates(warehouse: Warehouse, names: list[str] | None = None) -> d
 
 def read_report(spark: SparkSession, warehouse: Warehouse, report: str,
                 pinned: dict[str, str] | None = None) -> DataFrame:
-    """A stored report by name (S10); ``top_dates`` is ranked over stored open orders.
+    """A stored report by name; ``top_dates`` is ranked over stored open orders.
 
     Stored tables are returned as stored: every row, no sort, no limit.
     """
@@ -153,7 +153,7 @@ def read_report(spark: SparkSession, warehouse: Warehouse, report: str,
 
 
 def export_all_reports(spark: SparkSession, warehouse: Warehouse, folder: str, now) -> DataFrame:
-    """Export the four reports as CSV from one pinned set of stored aggregates (S12).
+    """Export the four reports as CSV from one pinned set of stored aggregates.
 
     Returns ``(report, rows)``: data rows written per report.
     """

@@ -13,7 +13,20 @@ from pyspark.sql import functions as F
 
 from orderlens import schemas
 from orderlens.functions.time import ntz
-from orderlens.operators import approx, baskets, history, merge, models, quality, reports, star, versions
+from orderlens.operators import (
+    approx,
+    baskets,
+    deliveries,
+    feed_checks,
+    history,
+    merge,
+    models,
+    quality,
+    reports,
+    sales,
+    star,
+    versions,
+)
 from orderlens.plans import defaults as D
 from orderlens.plans.archive import archive_finished_orders
 from orderlens.plans.maintenance import (
@@ -71,6 +84,7 @@ from orderlens.streaming.change_feed import (
     stored_events,
     stream_change_events,
 )
+from orderlens.streaming.order_fact import StreamedOrderFact, stream_order_fact
 from orderlens.streaming.pending_items import PendingItems, stream_pending_items
 from orderlens.streaming.staging import (
     read_latest_items,
@@ -752,6 +766,16 @@ def run_stream_pending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def run_stream_order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order fact kept current by a stream over the change feeds of orders and items."""
+    t = _src(spark, tables_dir)
+    wh = _warehouse(spark, "stream_order_fact")
+    fact = StreamedOrderFact(wh, t.src_orders, t.src_order_items)
+    _await(stream_order_fact(spark, t.stream_path("order_change_feed"), t.stream_path("order_item_change_feed"),
+                             fact, wh.state("order_fact_checkpoint"), trigger=CATCH_UP))
+    return fact.read()
+
+
 def run_stream_extract_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions and load delays per load hour, from a stream over the staged order log."""
     t = _src(spark, tables_dir)
@@ -803,3 +827,36 @@ def run_customer_reorder_interval(spark: SparkSession, tables_dir: str) -> DataF
     current = versions.latest_orders(_src(spark, tables_dir).staged_orders,
                                      ["order_id", "customer_id", "order_date"])
     return history.customer_reorder_interval(current)
+
+
+def run_delivery_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery notes of all open orders, one per date and customer."""
+    t = _src(spark, tables_dir)
+    return deliveries.delivery_notes(t.staged_orders, t.staged_order_items, t.src_customers, t.src_products)
+
+
+def run_open_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of the goods still to deliver, per delivery date."""
+    t = _src(spark, tables_dir)
+    return deliveries.open_order_value(t.staged_orders, t.staged_order_items, t.src_products)
+
+
+def run_open_orders_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of the open-orders report between the start and the middle of 2025."""
+    return reports.open_orders_changes(_src(spark, tables_dir).staged_orders, D.AS_OF, D.REPORT_AS_OF)
+
+
+def run_product_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and value ordered per month and product, at the prices of the time."""
+    t = _src(spark, tables_dir)
+    return sales.product_sales_by_month(t.src_order_items, t.src_products, t.product_updates)
+
+
+def run_verify_change_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and items whose change events are broken or disagree with the live tables."""
+    t = _src(spark, tables_dir)
+    feeds = {"orders": (t.order_change_feed, t.src_orders, "order_id"),
+             "order_items": (t.order_item_change_feed, t.src_order_items, "order_item_id")}
+    found = [feed_checks.verify_change_feed(feed, live, key, D.NOW).select(F.lit(name).alias("table_name"), "*")
+             for name, (feed, live, key) in feeds.items()]
+    return found[0].union(found[1])

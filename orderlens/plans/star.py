@@ -44,7 +44,7 @@ def fact_schema(fact: DataFrame) -> StructType:
 
 def write_partitioned_fact(fact: DataFrame, table: SnapshotTable,
                            first_year: int = 2022, last_year: int = 2025) -> str:
-    """Write the fact partitioned by delivery year with a 'default' partition (S13)."""
+    """Write the fact partitioned by delivery year with a 'default' partition."""
     routed = fact.withColumn(PARTITION, star.delivery_partition("delivery_date", first_year, last_year))
     return table.write(routed, partition_by=[PARTITION], cluster_by=["delivery_date", F.pmod(F.hash("order_id"), F.lit(8))],
                        sort_within=["status", "delivery_date"])
@@ -68,7 +68,7 @@ def partition_counts(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def materialize_views(spark: SparkSession, fact: DataFrame, customers_dim: DataFrame,
                       warehouse: Warehouse) -> DataFrame:
-    """Compute and store the four views from one fact (S14); returns ``(view_name, rows)``.
+    """Compute and store the four views from one fact; returns ``(view_name, rows)``.
 
     The fact is cached once and the four writes are submitted together. Each
     view is written as a new version of its table, so a rebuild replaces it

@@ -34,7 +34,7 @@ def high_watermark(log: DataFrame) -> _dt.datetime:
 
 
 def high_watermarks(logs: dict[str, DataFrame]) -> DataFrame:
-    """One row per log: ``table_name`` and its ``watermark`` (S2)."""
+    """One row per log: ``table_name`` and its ``watermark``."""
     frames = [log.agg(watermark_column(log).alias("watermark"))
               .select(F.lit(name).alias("table_name"), "watermark")
               for name, log in logs.items()]
@@ -54,7 +54,7 @@ def changed_since(source: DataFrame, cursor) -> DataFrame:
 
 
 def incremental_extract(source: DataFrame, staged_log: DataFrame) -> DataFrame:
-    """Source rows changed or created after the staged log's cursor (S3)."""
+    """Source rows changed or created after the staged log's cursor."""
     return changed_since(source, high_watermark(staged_log))
 
 
@@ -66,7 +66,7 @@ def _minus_minutes(value, minutes: int) -> _dt.datetime:
 
 def lookback_extract(source: DataFrame, staged_log: DataFrame, key: str = "order_id",
                      lookback_minutes: int = 5) -> DataFrame:
-    """S3 with the cursor moved back, skipping versions that are already staged (S4).
+    """An incremental extract with the cursor moved back, skipping versions that are already staged.
 
     Re-reading the last minutes catches commits that landed late near the
     cursor; a null-safe anti-join on (key, ``updated_at``) drops candidates
@@ -86,7 +86,7 @@ def lookback_extract(source: DataFrame, staged_log: DataFrame, key: str = "order
 def ingest_time_extract(source: DataFrame, staged_log: DataFrame, now,
                         lookback_minutes: int = 5) -> DataFrame:
     """Extract by load time: cursor = last ``extract_timestamp`` (or ``now`` - 1 hour)
-    moved back ``lookback_minutes`` (S5)."""
+    moved back ``lookback_minutes``."""
     default = _minus_minutes(now, 60)
     last = staged_log.agg(F.max("extract_timestamp").alias("e")).first()["e"]
     cursor = _minus_minutes(last if last is not None else default, lookback_minutes)
@@ -94,5 +94,5 @@ def ingest_time_extract(source: DataFrame, staged_log: DataFrame, now,
 
 
 def stamp_extract_time(batch: DataFrame, now) -> DataFrame:
-    """Add one load timestamp (``timestamp_ntz``) to every row of a batch (X1)."""
+    """Add one load timestamp (``timestamp_ntz``) to every row of a batch."""
     return batch.withColumn("extract_timestamp", ntz(now))

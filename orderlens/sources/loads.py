@@ -21,7 +21,7 @@ def _write_counted(df: DataFrame, write) -> int:
 
 
 def full_refresh_load(source: DataFrame, target: SnapshotTable, now) -> int:
-    """Replace a staged snapshot with the whole source, stamped with ``now`` (S6).
+    """Replace a staged snapshot with the whole source, stamped with ``now``.
 
     An empty source leaves the previous snapshot untouched and returns 0.
     """
@@ -32,7 +32,7 @@ def full_refresh_load(source: DataFrame, target: SnapshotTable, now) -> int:
 
 def append_load(delta: DataFrame, log: VersionLog, now) -> int:
     """Append a stamped delta to a version log as one new batch folder, without
-    merging or deduplicating (S7). An empty delta writes nothing at all."""
+    merging or deduplicating. An empty delta writes nothing at all."""
     if delta.isEmpty():
         return 0
     return _write_counted(stamp_extract_time(delta, now), log.append)

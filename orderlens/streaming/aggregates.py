@@ -192,7 +192,7 @@ def stream_refresh_aggregates(spark: SparkSession, staged_path: str, customers:
                               checkpoint: str, trigger: dict = EVERY_MINUTE,
                               max_files_per_trigger: int | None = None,
                               buckets: int | None = None) -> StreamingQuery:
-    """Keep ``open_orders_agg`` and ``customer_pending_orders_agg`` current (R2)."""
+    """Keep ``open_orders_agg`` and ``customer_pending_orders_agg`` current."""
     # The per-order state lives in a map state, which needs the RocksDB store.
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = file_stream(spark, staged_path, schemas.STAGED_ORDERS, max_files_per_trigger)

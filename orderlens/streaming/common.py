@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,14 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def paired(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two streams as one: each row is a struct in `left` or in `right`, the other is NULL."""
+    sides = {"left": left, "right": right}
+    parts = [rows.select(*[(F.struct(*rows.columns) if name == own else F.lit(None).cast(other.schema)).alias(name)
+                           for name, other in sides.items()]) for own, rows in sides.items()]
+    return parts[0].union(parts[1])
+
+
 def start(writer, trigger: dict) -> StreamingQuery:
     """Start a stream writer with a trigger given as keyword arguments
     (``{"processingTime": "60 seconds"}`` or ``{"availableNow": True}``)."""

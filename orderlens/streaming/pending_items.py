@@ -21,7 +21,7 @@ from orderlens.operators import merge, reports
 from orderlens.operators.versions import newest_per_key
 from orderlens.sources.tables import SnapshotTable, Warehouse
 from orderlens.streaming.change_feed import EVERY_MINUTE, current_rows, event_batches, stored_events
-from orderlens.streaming.common import ChangeBatches, file_stream, previous_version, read_latest, start
+from orderlens.streaming.common import ChangeBatches, file_stream, paired, previous_version, read_latest, start
 
 REPORT_SCHEMA = StructType([StructField("product_id", LongType()), StructField("count", LongType())])
 VERSION_COLUMNS = ["order_item_id", "order_id", "product_id", "updated_at", "extract_timestamp"]
@@ -99,15 +99,12 @@ def stream_pending_items(spark: SparkSession, items_path: str, feed_path: str, t
     """Keep ``table`` current while staged item versions and order changes arrive."""
     items = file_stream(spark, items_path, schemas.STAGED_ORDER_ITEMS, max_files_per_trigger)
     feed = file_stream(spark, feed_path, schemas.ORDER_CHANGE_FEED, max_files_per_trigger)
-    item, event = F.struct(*items.columns), F.struct(*feed.columns)
-    no_item, no_event = (F.lit(None).cast(s) for s in (schemas.STAGED_ORDER_ITEMS, schemas.ORDER_CHANGE_FEED))
-    both = items.select(item.alias("item"), no_event.alias("event")).union(
-        feed.select(no_item.alias("item"), event.alias("event")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch.where("item is not null").select("item.*"),
-                    batch.where("event is not null").select("event.*"), batch_id + 1)
+        table.apply(batch.where("left is not null").select("left.*"),
+                    batch.where("right is not null").select("right.*"), batch_id + 1)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(batch_id + 1)
 
-    return start(both.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
+    return start(paired(items, feed).writeStream.foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint), trigger)

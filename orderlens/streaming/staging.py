@@ -28,7 +28,7 @@ EVERY_30_SECONDS = {"processingTime": "30 seconds"}
 def stream_to_staging(spark: SparkSession, source_path: str, schema: StructType, log_path: str,
                       checkpoint: str, trigger: dict = EVERY_30_SECONDS,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append arriving versions to ``log_path`` with ``extract_timestamp`` = batch time (R1)."""
+    """Append arriving versions to ``log_path`` with ``extract_timestamp`` = batch time."""
     stamped = (file_stream(spark, source_path, schema, max_files_per_trigger)
                .withColumn("extract_timestamp", F.localtimestamp()))
     writer = (stamped.writeStream.format("parquet").outputMode("append")

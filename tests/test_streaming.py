@@ -11,7 +11,7 @@ from orderlens import schemas
 from orderlens.operators import merge, reports
 from orderlens.operators.versions import latest_order_items
 from orderlens.sources.tables import SnapshotTable, TableSource, Warehouse
-from orderlens.streaming import aggregates, change_feed, pending_items, staging
+from orderlens.streaming import aggregates, change_feed, order_fact, pending_items, staging
 from tests.helpers import make, rows, same_rows
 
 CATCH_UP = {"availableNow": True}
@@ -179,3 +179,43 @@ def test_latest_items_stream_ignores_older_late_versions(spark, small_dir, scrat
     got = staging.read_latest_items(spark, table).select(*items.columns)
     assert any(n.startswith("compacted-000002") for n in os.listdir(f"{scratch}/items"))
     assert same_rows(rows(got), rows(latest_order_items(items)))
+
+
+def test_streamed_order_fact_follows_moves_deletes_and_late_copies(spark, scratch):
+    """Each batch is checked by hand; the second stop is followed by a compaction."""
+    at = dt.datetime(2025, 4, 1)
+    date = at.date()
+
+    def order(order_id, status):
+        return (order_id, date, date, 1, status, at, at)
+
+    def item(item_id, order_id, product_id, quantity):
+        return (item_id, order_id, product_id, quantity, at, at)
+
+    def event(seq, op, row_id, after, received=0):
+        return (seq, op, row_id, at, at + dt.timedelta(hours=received), None, after)
+
+    live_orders = make(spark, schemas.ORDERS, [(i, date, date, 1, "PENDING", at, 1, at, 1) for i in (1, 2)])
+    live_items = make(spark, schemas.ORDER_ITEMS, [(10, 1, 5, 3, at, 1, at, 1), (11, 1, 5, 4, at, 1, at, 1)])
+    batches = [
+        # An item moves to order 2; one arrives for an order that isn't known yet.
+        ([], [event(1, "U", 11, item(11, 2, 6, 4)), event(2, "I", 12, item(12, 3, 7, 1))],
+         [(1, 5, 3, "PENDING"), (2, 6, 4, "PENDING")]),
+        # The order arrives, another one is deleted.
+        ([event(1, "I", 3, order(3, "PENDING")), event(3, "D", 1, None)], [],
+         [(2, 6, 4, "PENDING"), (3, 7, 1, "PENDING")]),
+        # A late smaller seq revives nothing; an item goes and leaves its order empty.
+        ([event(2, "U", 1, order(1, "LATE"))], [event(4, "D", 11, None)],
+         [(2, None, 0, "PENDING"), (3, 7, 1, "PENDING")]),
+        # An earlier copy turns up: event 3 was about order 2, so order 1 is back as of event 2.
+        ([event(3, "D", 2, None, received=-1)], [], [(1, 5, 3, "LATE"), (3, 7, 1, "PENDING")]),
+    ]
+    fact = order_fact.StreamedOrderFact(Warehouse(spark, f"{scratch}/wh"), live_orders, live_items)
+    for folder in ("orders", "items"):
+        os.makedirs(f"{scratch}/in/{folder}")
+    for n, (orders, items, expected) in enumerate(batches):
+        make(spark, schemas.ORDER_CHANGE_FEED, orders).coalesce(1).write.parquet(f"{scratch}/in/orders/{n}")
+        make(spark, schemas.ORDER_ITEM_CHANGE_FEED, items).coalesce(1).write.parquet(f"{scratch}/in/items/{n}")
+        run(order_fact.stream_order_fact(spark, f"{scratch}/in/orders/*", f"{scratch}/in/items/*", fact,
+                                         f"{scratch}/ckpt", CATCH_UP, compact_every=2))
+        assert same_rows(rows(fact.read().select("order_id", "product_id", "quantity", "status")), expected), n
