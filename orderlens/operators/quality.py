@@ -126,13 +126,14 @@ def validation_rules(customers: DataFrame, products: DataFrame, orders: DataFram
     ]
 
 
-def data_quality_report(rules) -> DataFrame:
-    """Violations per rule over the live tables, zero counts included."""
-    out = None
-    for table, frame, preds in rules:
-        part = _count_rules(frame, table, preds)
-        out = part if out is None else out.unionByName(part)
-    return out
+def data_quality_report(violations: DataFrame, rules) -> DataFrame:
+    """Violations per rule, zero counts included, from the :func:`violating_rows`."""
+    every = [(table, column, rule, 0) for table, _, preds in rules for column, rule, _ in preds]
+    keys = ["table_name", "column_name", "rule"]
+    none = violations.sparkSession.createDataFrame(
+        every, "table_name string, column_name string, rule string, violations bigint")
+    found = violations.groupBy(*keys).agg(F.count(F.lit(1)).alias("violations"))
+    return none.unionByName(found).groupBy(*keys).agg(F.sum("violations").alias("violations"))
 
 
 def violating_rows(rules) -> DataFrame:

@@ -44,6 +44,14 @@ def latest_version(log: DataFrame, key: str | list[str], order: list[Column]) ->
             .drop("__rank"))
 
 
+def _ranked(log: DataFrame, keys: list[str], version: str, ties: list[str], undated_newest: bool) -> Column:
+    """All columns but the keys as a struct that is greatest for the newest version."""
+    named = [c for c in ties if c in log.columns and c not in keys and c != version]
+    rest = [c for c in log.columns if c not in keys and c != version and c not in named]
+    undated = [F.col(version).isNull().alias("__undated")] if undated_newest else []
+    return F.struct(*undated, *[F.col(c) for c in [version] + named + rest])
+
+
 def newest_per_key(log: DataFrame, key: str | list[str], version: str, ties: list[str],
                    undated_newest: bool = True) -> DataFrame:
     """One row per ``key``: the newest version.
@@ -54,11 +62,8 @@ def newest_per_key(log: DataFrame, key: str | list[str], version: str, ties: lis
     the choice is total and does not depend on input order.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    named = [c for c in ties if c in log.columns and c not in keys and c != version]
-    rest = [c for c in log.columns if c not in keys and c != version and c not in named]
-    fields = ([F.col(version).isNull().alias("__undated")] if undated_newest else []) \
-        + [F.col(c) for c in [version] + named + rest]
-    return (log.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("__newest"))
+    ranked = _ranked(log, keys, version, ties, undated_newest)
+    return (log.groupBy(*keys).agg(F.max(ranked).alias("__newest"))
             .select(*keys, "__newest.*")
             .select(*log.columns))
 
@@ -116,16 +121,19 @@ def overlay_newest(state: DataFrame, delta: DataFrame, key: str, version: str,
                    ties: list[str], undated_newest: bool = True) -> DataFrame:
     """Newest row per ``key`` over a state (one row per key) plus new rows.
 
-    Only keys present in ``delta`` are re-ranked; the rest of the state passes
-    through an anti-join, which Spark runs map-side when the delta's keys are
-    small enough to broadcast. Choosing the newest row is associative, so the
-    result equals ranking the state and the delta together.
+    The new rows are reduced to one per key, which is then compared with the state's row:
+    choosing the newest is associative, so the result equals ranking everything together.
+    Spark sends the reduced rows to the state when they are small enough. Both joins
+    use them in the same form, so they are worked out once; a join on plain equality would
+    filter NULL keys from one of the two.
     """
-    keys = delta.select(key)
-    untouched = state.join(keys, key, "left_anti")
-    affected = state.join(keys, key, "left_semi").unionByName(delta)
-    changed = newest_per_key(affected, key, version, ties, undated_newest)
-    return untouched.unionByName(changed.select(*state.columns))
+    new = newest_per_key(delta.select(*state.columns), key, version, ties, undated_newest)
+    new = new.select(F.col(key).alias("__key"), _ranked(new, [key], version, ties, undated_newest).alias("__new"))
+    old = state.select(key, _ranked(state, [key], version, ties, undated_newest).alias("__old"))
+    same = F.col(key).eqNullSafe(F.col("__key"))
+    kept = old.join(new, same, "left").select(key, F.greatest("__old", "__new").alias("__row"))
+    added = new.join(state.select(key), same, "left_anti").select("__key", "__new")
+    return kept.union(added).select(key, "__row.*").select(*state.columns)
 
 
 def merge_current(state: DataFrame, delta: DataFrame, key: str = "order_id",

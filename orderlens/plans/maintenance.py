@@ -9,6 +9,8 @@ has committed it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,7 +132,9 @@ def replay_daily_customer_updates(spark: SparkSession, customers: DataFrame, cha
             .distinct().orderBy("day").collect()]
     current = customers.select(*merge.CUSTOMER_COLUMNS)
     for day in days:
-        batch = changes.where(F.to_date("requested_at") == F.lit(str(day)).cast("date"))
+        # Bounds on the column itself let the scan skip the files of other days.
+        batch = changes.where((F.col("requested_at") >= ntz(day))
+                              & (F.col("requested_at") < ntz(day + dt.timedelta(days=1))))
         current = write_and_read(table, merge.upsert_customers(current, batch))
     if not days:
         current = write_and_read(table, current)
@@ -187,7 +191,9 @@ def quarantine_versions(staged_items: DataFrame, root: str) -> tuple[str, str]:
 
 
 def validate_and_store(rules, report: SnapshotTable, quarantine: SnapshotTable) -> DataFrame:
-    """Write the rule report and the violating rows together; return the stored report."""
-    run_together([lambda: quarantine.write(quality.violating_rows(rules)),
-                  lambda: report.write(quality.data_quality_report(rules))])
-    return report.read()
+    """Write the violating rows, then the report counted from them; return the stored report.
+
+    The tables are read and joined once.
+    """
+    violations = write_and_read(quarantine, quality.violating_rows(rules))
+    return write_and_read(report, quality.data_quality_report(violations, rules))

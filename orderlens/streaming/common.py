@@ -15,13 +15,16 @@ from orderlens.sources import fs
 from orderlens.sources.tables import SnapshotTable
 
 
+#: Files that a batch of a stream takes unless its caller says otherwise, so that the first
+#: batch over a long log isn't the whole log.
+FILES_PER_BATCH = 1000
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a folder or glob, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    limit = str(max_files_per_trigger or FILES_PER_BATCH)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
 
 
 def paired(left: DataFrame, right: DataFrame) -> DataFrame:

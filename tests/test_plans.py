@@ -1,7 +1,10 @@
 """Physical plans: filters reach the scan, ranking is limited before the
 shuffle, and no Python evaluation sits in the batch report plans."""
 
+from pyspark.sql import functions as F
+
 from orderlens.operators import reports
+from orderlens.operators.versions import merge_current
 from orderlens.sources.extract import changed_since
 from orderlens.sources.tables import TableSource
 
@@ -73,3 +76,11 @@ def test_pairs_are_counted_per_key_before_joining(spark, small_dir):
     join = text.index("SortMergeJoin")
     assert text.index("HashAggregate(keys=[order_id", join) > join
     assert text.count("Exchange hashpartitioning(order_id") == 2
+
+
+def test_new_versions_are_reduced_once_for_a_merge(spark, small_dir):
+    t = TableSource(spark, small_dir)
+    state = t.src_orders.withColumn("extract_timestamp", F.lit(None).cast("timestamp_ntz"))
+    text = _sort_merge_plan(spark, merge_current(state, t.staged_orders))
+    assert "ReusedExchange" in text
+    assert text.count("FileScan") == 3  # the state's rows, its keys, and the new versions once
