@@ -98,13 +98,16 @@ class ChangeBatches:
                   if upto is None or n <= upto]
         return paths
 
+    def unfolded(self, upto: int | None = None) -> DataFrame | None:
+        """The stored rows that :meth:`read` folds (None if there are none)."""
+        paths = self._paths(upto)
+        return self.table.spark.read.parquet(*paths) if paths else None
+
     def read(self, upto: int | None = None) -> DataFrame | None:
         """One row per key over all batches committed so far, or over those up to ``upto``
         (None if there are none)."""
-        paths = self._paths(upto)
-        if not paths:
-            return None
-        return self.fold(self.table.spark.read.parquet(*paths))
+        rows = self.unfolded(upto)
+        return None if rows is None else self.fold(rows)
 
     def compact(self, upto: int) -> str:
         """Fold the batches up to ``upto`` into a new ``compacted-<upto>-<id>``

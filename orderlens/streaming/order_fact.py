@@ -2,7 +2,7 @@
 
 The fact starts as that of the live tables. Every event is stored, so copies, late events and
 deletes are settled whenever they come. A batch writes anew only the orders it can affect:
-those that its order events name, and those that its items were on before or are on now.
+those that its order events name, and those that its items have ever been on.
 Readers take each order's rows from the newest batch that has it.
 """
 
@@ -16,7 +16,7 @@ from orderlens import schemas
 from orderlens.operators import merge
 from orderlens.operators.star import FACT_COLUMNS, fact_of_current
 from orderlens.sources.tables import SnapshotTable, Warehouse
-from orderlens.streaming.change_feed import EVERY_MINUTE, current_rows, event_batches, stored_events
+from orderlens.streaming.change_feed import EVERY_MINUTE, current_rows, event_batches
 from orderlens.streaming.common import ChangeBatches, file_stream, paired, start
 
 
@@ -35,20 +35,20 @@ class _ChangedTable:
     def add(self, events: DataFrame, number: int) -> None:
         self.events.write_version(merge.first_copies(events), number)
 
+    def copies(self, upto: int) -> DataFrame:
+        """The stored events up to batch ``upto``, with copies that came in different batches."""
+        return event_batches(self.events).unfolded(upto)
+
     def named(self, number: int) -> DataFrame:
         """Ids that the events of batch ``number`` name, or that earlier copies of them named."""
         new = self.live.sparkSession.read.schema(self.schema).parquet(self.events.version_path(number))
-        earlier = stored_events(self.events, self.schema, number - 1).join(new, "seq", "left_semi")
-        return new.select(self.key).union(earlier.select(self.key)).distinct()
+        return self.copies(number).join(new.select("seq"), "seq", "left_semi").select(self.key).distinct()
 
     def rows(self, upto: int, ids: DataFrame, column: str | None = None) -> DataFrame:
         """Live rows after the batches up to ``upto`` whose key (or ``column``) is in ``ids``."""
         column = column or self.key
-        events = stored_events(self.events, self.schema, upto)
-        if column == self.key:
-            events = events.join(ids, column, "left_semi")
         live = self.live.join(ids, column, "left_semi")
-        return current_rows(live, events, self.key).join(ids, column, "left_semi")
+        return current_rows(live, self.copies(upto), self.key).join(ids, column, "left_semi")
 
 
 class StreamedOrderFact:
@@ -59,6 +59,7 @@ class StreamedOrderFact:
                                     schemas.ORDER_CHANGE_FEED, "order_id")
         self.items = _ChangedTable(live_items, warehouse.state_table("fact_item_events"),
                                    schemas.ORDER_ITEM_CHANGE_FEED, "order_item_id")
+        self.warehouse = warehouse
         self.table = warehouse.analytics("streamed_fact_orders")
         self.batches = ChangeBatches(self.table, newest_rows)
 
@@ -77,18 +78,22 @@ class StreamedOrderFact:
         """
         self.orders.add(order_events, number)
         self.items.add(item_events, number)
-        items = self.items.named(number).persist()
-        moved = self.items.rows(number - 1, items).union(self.items.rows(number, items)).select("order_id")
-        affected = self.orders.named(number).union(moved.where("order_id is not null")).distinct().persist()
-        try:
-            fact = fact_of_current(self.orders.rows(number, affected),
-                                   self.items.rows(number, affected, "order_id"))
-            # An order without rows is deleted or unknown: its marker hides what was stored before.
-            self._write(affected.join(fact.withColumn("live", F.lit(True)), "order_id", "left")
-                        .withColumn("live", F.col("live").isNotNull()), number)
-        finally:
-            affected.unpersist()
-            items.unpersist()
+        # Ids are stored between the steps: in one plan they would be worked out again for each
+        # use, with hundreds of shuffles to keep in the driver.
+        items = self._ids("fact_changed_items", self.items.named(number), number)
+        moved = (self.items.live.join(items, "order_item_id", "left_semi").select("order_id")
+                 .union(self.items.copies(number).join(items, "order_item_id", "left_semi").select("after.order_id")))
+        affected = self._ids("fact_affected_orders", self.orders.named(number).union(
+            moved.where("order_id is not null")).distinct(), number)
+        fact = fact_of_current(self.orders.rows(number, affected),
+                               self.items.rows(number, affected, "order_id"))
+        # An order without rows is deleted or unknown: its marker hides what was stored before.
+        self._write(affected.join(fact.withColumn("live", F.lit(True)), "order_id", "left")
+                    .withColumn("live", F.col("live").isNotNull()), number)
+
+    def _ids(self, name: str, ids: DataFrame, number: int) -> DataFrame:
+        path = self.warehouse.state_table(name).write_version(ids, number)
+        return ids.sparkSession.read.schema(ids.schema).parquet(path)
 
     def compact(self, number: int) -> None:
         self.batches.compact(number)

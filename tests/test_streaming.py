@@ -219,3 +219,17 @@ def test_streamed_order_fact_follows_moves_deletes_and_late_copies(spark, scratc
         run(order_fact.stream_order_fact(spark, f"{scratch}/in/orders/*", f"{scratch}/in/items/*", fact,
                                          f"{scratch}/ckpt", CATCH_UP, compact_every=2))
         assert same_rows(rows(fact.read().select("order_id", "product_id", "quantity", "status")), expected), n
+
+
+def test_batch_of_the_order_fact_has_few_stages(spark, small_dir, scratch):
+    """Each stage of a plan takes memory in the driver, however few rows it has."""
+    t = TableSource(spark, small_dir)
+    fact = order_fact.StreamedOrderFact(Warehouse(spark, f"{scratch}/wh"), t.src_orders, t.src_order_items)
+    fact.begin()
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(scratch, "one batch")
+    try:
+        fact.apply(t.order_change_feed, t.order_item_change_feed, 2)
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert 0 < len(tracker.getJobIdsForGroup(scratch)) <= 60
