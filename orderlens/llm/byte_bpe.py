@@ -43,8 +43,12 @@ def constant(spark: SparkSession, value: str, kind: str) -> Column:
     try:
         spark.sql(f"SELECT session.{name} IS NULL")  # only resolved, not run
     except AnalysisException:
+        # Read from a row: as a literal, the text would be in all descriptions of the plan,
+        # which the driver keeps.
+        spark.createDataFrame([(value,)], "value string").createOrReplaceTempView(name)
         spark.sql(f"DECLARE VARIABLE {name} {kind}")
-        spark.sql(f"SET VARIABLE {name} = (SELECT from_json(:value, '{kind}'))", {"value": value})
+        spark.sql(f"SET VARIABLE {name} = (SELECT from_json(value, '{kind}') FROM {name})")
+        spark.catalog.dropTempView(name)
     return F.expr(f"session.{name}")
 
 
