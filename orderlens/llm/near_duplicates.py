@@ -9,12 +9,15 @@ A text with repeated shingles has a second set of registers, drawn with equal we
 since texts that differ by a line repeated many times are alike only without weights.
 
 Texts that agree in all registers of a band are candidates. In each band value the
-text with the most candidates leads: the others are compared with it by exact Jaccard
-similarity, and those unlike it get new leaders among themselves until none is left
-uncompared. So a group of thousands of copies costs about one comparison for each.
-Linked texts form classes. A text unlike a leader can still be like a text that the leader
-settled. By the triangle inequality for Jaccard distances, only those far enough from the
-leader come into question; the text is compared with them unless its class has the leader.
+text with the most candidates leads, and the others are compared with it by exact Jaccard
+similarity. So a group of thousands of copies costs about one comparison for each.
+Linked texts form classes.
+
+Two texts of a band can be alike though one of them is unlike the leader. Then both differ
+from the leader in the same way: they lack the same shingles of it, or have the same new
+ones. How many such differences they must share follows from their sizes, so texts are only
+compared if their rarest shared difference leaves enough others. This loses no link, and
+texts that are each unlike the leader in their own way are never paired.
 """
 
 from __future__ import annotations
@@ -30,7 +33,9 @@ from orderlens.llm.words import PUNCTUATION, mix, text_blocks, word_hashes
 
 SHINGLE = 5
 SIMILAR = 0.8
-ROUNDING = 1e-9
+#: Alike texts differ in at most this share of the sum of their sizes.
+APART = (1 - SIMILAR) / (1 + SIMILAR)
+ROUNDING = 1e-6
 #: 32 bands of 7 registers with equal weights: a pair at 0.8 shares none in 5 of 10,000 cases.
 BANDS, ROWS = 32, 7
 _STEPS = mix(np.arange(1, SHINGLE + 1, dtype=np.uint64)) | np.uint64(1)
@@ -137,36 +142,69 @@ def _shingle_set(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(values)))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (`node`, `leader`) with the `likeness` of their shingle sets and whether
-    they are `alike`; pairs too far apart to have a common neighbour are left out."""
-    both = (pairs.join(sets.withColumnRenamed("set", "own"), "node")
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """`pairs` (`node`, `leader`) with the shingle sets of both, `own` and `other`."""
+    return (pairs.join(sets.withColumnRenamed("set", "own"), "node")
             .join(sets.select(F.col("node").alias("leader"), F.col("set").alias("other")), "leader"))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (`node`, `leader`) and whether they are `alike`."""
     common = F.size(F.array_intersect("own", "other"))
-    return (both.select("node", "leader", common.alias("common"),
-                        (F.size("own") + F.size("other")).alias("sizes"))
-            .select("node", "leader", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("likeness"),
-                    (F.col("common") >= SIMILAR * (F.col("sizes") - F.col("common"))).alias("alike"))
-            .where(F.col("likeness") >= 2 * SIMILAR - 1 - ROUNDING))
+    return (_with_sets(pairs, sets)
+            .select("node", "leader", common.alias("common"), (F.size("own") + F.size("other")).alias("sizes"))
+            .select("node", "leader", (F.col("common") >= SIMILAR * (F.col("sizes") - F.col("common"))).alias("alike")))
 
 
-def _missed_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (`node`, `leader`) between texts unlike a leader and texts like it.
+def _differences(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Shingles in which texts differ from their `leader`, if others differ in them too.
 
-    Only texts whose class (`classes`) lacks the leader are compared.
+    Only leaders of texts outside their class (`classes`) are looked at. `left` is the number
+    of differences of the text (`node`, of class `root`) from this one on, the rarest
+    first; `size` is that of its shingle set and `apart` the number of all its differences.
     """
     def class_of(name: str) -> DataFrame:
         return classes.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
 
-    apart = (compared.where("not alike").join(class_of("node"), "node", "left")
-             .join(class_of("leader"), "leader")
-             .where(~F.col("node_root").eqNullSafe(F.col("leader_root")))
-             .select("leader", "node", "likeness"))
-    near = compared.where("alike").select("leader", F.col("node").alias("settled"),
-                                          F.col("likeness").alias("nearness"))
-    pairs = (stored(apart, "apart").join(near, "leader")
-             .where(F.col("nearness") <= F.col("likeness") + (1 - SIMILAR + ROUNDING))
-             .select("node", F.col("settled").alias("leader")).distinct())
+    members = stored(compared.join(class_of("node"), "node", "left").join(class_of("leader"), "leader", "left")
+                     .select("leader", "node", F.coalesce("node_root", "node").alias("root"),
+                             (F.coalesce("node_root", "node") != F.coalesce("leader_root", "leader"))
+                             .alias("outside")), "members")
+    mixed = (members.groupBy("leader").agg(F.count("*").alias("texts"), F.max("outside").alias("any"))
+             .where("any and texts > 1").select("leader"))
+    apart = (_with_sets(members.join(mixed, "leader", "left_semi"), sets)
+             .select("leader", "node", "root", "outside", F.size("own").alias("size"),
+                     F.size("other").alias("leader_size"),
+                     F.concat(F.array_except("own", "other"), F.array_except("other", "own")).alias("shingles"))
+             .withColumn("apart", F.size("shingles")))
+    shingles = apart.select("*", F.explode("shingles").alias("shingle")).drop("shingles")
+    texts = F.count("*").over(Window.partitionBy("leader", "shingle"))
+    common_first = Window.partitionBy("leader", "node").orderBy(F.desc("texts"), "shingle")
+    # What a text shares at least with any text that it can be linked to; one of both is outside.
+    least = F.when(F.col("outside"), F.col("apart") - F.col("size") * (1 - SIMILAR) / SIMILAR).otherwise(
+        (F.col("apart") + (F.col("leader_size") - F.col("size")) * APART) / 2)
+    return (shingles.withColumn("texts", texts).where("texts > 1")
+            .withColumn("left", F.row_number().over(common_first)).where(F.col("left") >= least - ROUNDING)
+            .select("leader", "shingle", "node", "root", "size", "apart", "left"))
+
+
+def _missed_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (`node`, `leader`) between texts of different classes that have a leader in common."""
+    ours = stored(_differences(compared, classes, sets), "differences")
+    # Texts of the main class of a shingle are not paired with each other.
+    main = (ours.groupBy("leader", "shingle", "root").agg(F.count("*").alias("texts"))
+            .groupBy("leader", "shingle")
+            .agg(F.max(F.struct("texts", "root"))["root"].alias("main"), F.count("*").alias("classes"))
+            .where("classes > 1").drop("classes"))
+    others = ours.join(main, ["leader", "shingle"]).where("root <> main").drop("main")
+    theirs = ours.select("leader", "shingle", *(F.col(c).alias(f"their_{c}")
+                                                for c in ("node", "root", "size", "apart", "left")))
+    shared = (F.col("apart") + F.col("their_apart") - (F.col("size") + F.col("their_size")) * APART) / 2
+    pairs = (others.join(theirs, ["leader", "shingle"])
+             .where((F.col("root") != F.col("their_root"))
+                    & (F.least("left", "their_left") >= shared - ROUNDING))
+             .select(F.greatest("node", "their_node").alias("node"), F.least("node", "their_node").alias("leader"))
+             .distinct())
     return _compared(stored(pairs, "pairs"), sets).where("alike").select("node", "leader")
 
 
@@ -180,11 +218,11 @@ def connected(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(large.where("a <> b").distinct(), "links")
         # Now each edge leads from a larger node to a smaller one.
-        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))))
         edges = stored(small.where("a <> b").distinct(), "links")
@@ -215,9 +253,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = stored(members.join(stored(shared, "shared-bands"), "band"), "candidates")
     # The text with the most candidates over all its bands is likely the original.
     fame = shared.groupBy("node").agg(F.sum("texts").alias("fame"))
-    left = stored(shared.join(fame, "node").select("band", "node", "fame"), "candidates")
+    leading = (shared.join(fame, "node").groupBy("band")
+               .agg(F.max(F.struct("fame", "node"))["node"].alias("leader")))
+    pairs = stored(shared.join(leading, "band").where("node <> leader").select("node", "leader").distinct(),
+                   "pairs")
 
-    wanted = left.select("node").distinct()
+    wanted = shared.select("node").distinct()
     first = rows.groupBy("node").agg(F.min(F.struct("row", "doc_id")).alias("first"))
     first = wanted.join(first, "node").select("node", F.coalesce("first.doc_id", F.lit(-1)).alias("id"))
     texts = documents.select(F.xxhash64(text).alias("node"), text.alias("text"),
@@ -225,32 +266,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(texts.join(first, ["node", "id"], "left_semi")
                   .select("node", _shingle_set("text").alias("set")).dropDuplicates(["node"]), "shingles")
 
-    compared, leaders = None, 1
-    while not left.isEmpty():
-        order = Window.partitionBy("band").orderBy(F.desc("fame"), "node")
-        leading = stored(left.withColumn("rank", F.row_number().over(order))
-                         .where(F.col("rank") <= leaders)
-                         .select("band", F.col("node").alias("leader")), "leaders")
-        pairs = stored(left.join(leading, "band").where("node <> leader")
-                       .select("band", "node", "leader"), "pairs")
-        found = stored(_compared(pairs.select("node", "leader").distinct(), sets), "compared")
-        compared = found if compared is None else compared.union(found)
-        # Settled in a band: its leaders, and all that are like one of them.
-        settled = (pairs.join(found.where("alike"), ["node", "leader"], "left_semi").select("band", "node")
-                   .union(leading.select("band", "leader")).distinct())
-        rest = stored(left.join(settled, ["band", "node"], "left_anti"), "candidates")
-        more = rest.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1").select("band")
-        left = stored(rest.join(stored(more, "open-bands"), "band", "left_semi"), "candidates")
-        leaders *= 2
-    if compared is None:
-        compared = _compared(left.select("node", F.col("node").alias("leader")), sets)
+    compared = stored(_compared(pairs, sets), "compared")
 
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b"))
 
-    links = stored(ordered(compared.where("alike")).distinct(), "links")
-    classes = connected(links)
-    missed = stored(ordered(_missed_links(compared, classes, sets)).distinct(), "missed-links")
+    links = ordered(compared.where("alike")).distinct()
+    classes = stored(connected(links), "classes")
+    missed = stored(ordered(_missed_links(compared, classes, sets)), "missed-links")
     if not missed.isEmpty():
         links = links.union(missed)
         classes = connected(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(missed))
