@@ -24,8 +24,8 @@ from orderlens.llm.storage import stored
 
 #: White space as Unicode defines it; Java's \\s knows only that of ASCII.
 _SPACE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-#: How texts are split before merging; no merge crosses these borders.
-WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+#: How texts are split before merging; no merge crosses these borders. The most frequent kind is tried first.
+WORDS = (r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++"
          rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SLOTS = 1 << 16
 _WORD_SLOTS = 1 << 16
@@ -142,8 +142,7 @@ class ByteBpe:
 
         def merge(pieces: Column, _: Column) -> Column:
             return let(F.array_min(pieces), lambda least: F.when(least >= done, pieces).otherwise(
-                let(F.size(F.filter(pieces, lambda p: p.bitwiseAND(place) <= least.bitwiseAND(place))),
-                    lambda at: join(pieces, least, at))))
+                let(F.array_position(pieces, least).cast("int"), lambda at: join(pieces, least, at))))
 
         def join(pieces: Column, least: Column, at: Column) -> Column:
             new, before = F.shiftright(least, high), pieces[at - 2]
