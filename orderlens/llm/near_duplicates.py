@@ -191,6 +191,8 @@ def _differences(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> Da
 def _missed_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (`node`, `leader`) between texts of different classes that have a leader in common."""
     ours = stored(_differences(compared, classes, sets), "differences")
+    if ours.isEmpty():
+        return ours.select("node", "leader")
     # Texts of the main class of a shingle are not paired with each other.
     main = (ours.groupBy("leader", "shingle", "root").agg(F.count("*").alias("texts"))
             .groupBy("leader", "shingle")
@@ -208,6 +210,15 @@ def _missed_links(compared: DataFrame, classes: DataFrame, sets: DataFrame) -> D
     return _compared(stored(pairs, "pairs"), sets).where("alike").select("node", "leader")
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each `a` has one edge and is no other node's `b`."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("upper"), F.lit(0).alias("lower"))
+            .union(edges.select("b", F.lit(0), F.lit(1))))
+    most = (ends.groupBy("node").agg((F.sum("upper") + F.max("lower")).alias("roles"))
+            .agg(F.max("roles")).first()[0])
+    return most is None or most == 1
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Class of each node of a graph (`a`, `b`): `node` and its smallest linked node `root`.
 
@@ -215,7 +226,6 @@ def connected(edges: DataFrame) -> DataFrame:
     one, until only stars are left; long chains take few rounds.
     """
     edges = stored(edges.where("a <> b").distinct(), "links")
-    before = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -226,11 +236,9 @@ def connected(edges: DataFrame) -> DataFrame:
         small = (large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(least.select("a", F.col("m").alias("b"))))
         edges = stored(small.where("a <> b").distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if _only_stars(edges):
             return (edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
                     .union(edges.select("b", "b").distinct()))
-        before = now
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
